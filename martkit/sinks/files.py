@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from martkit.session import path_exists
+
 SAVE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 SECOND_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
@@ -61,10 +63,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet"):
     """Schema of the table at ``path``, or None when there is none (reads metadata only)."""
-    try:
-        return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    return spark.read.format(fmt).load(path).schema
 
 
 def merge_schema_frame(df: DataFrame, old_schema) -> DataFrame:

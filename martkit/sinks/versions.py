@@ -1,0 +1,65 @@
+"""Tables rewritten in full by mutations, kept as numbered versions.
+
+Spark cannot overwrite a Parquet table in the job that reads it, and an
+in-place overwrite that dies half way loses the table.  A versioned table
+is a folder of immutable ``v<NNNNNN>`` data folders plus a small commit log
+(``_commits``, JSON lines of ``version`` and the ``items`` it applied).  A
+new state is written to the next version folder first and becomes current
+only when its commit record is appended, so a job that stops anywhere
+leaves the last committed version intact, and a rerun rewrites the
+uncommitted folder.  Only the commit log (one row per commit) is collected.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martkit.session import path_exists
+
+COMMITS = "_commits"
+COMMIT_SCHEMA = "version bigint, items array<string>"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    path = f"{root}/{COMMITS}"
+    return spark.read.schema(COMMIT_SCHEMA).json(path) if path_exists(spark, path) else None
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the last committed version, or None for a table never written."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    row = commits.agg(F.max("version").alias("v")).first()
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/v{version:06d}"
+
+
+def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
+    """The current state of a versioned table, or None when it has none."""
+    v = current_version(spark, root)
+    return None if v is None else spark.read.format(fmt).load(version_path(root, v))
+
+
+def applied_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item (for example a source file) recorded by any commit, as ``item``."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return spark.createDataFrame([], "item string")
+    return commits.select(F.explode("items").alias("item")).distinct()
+
+
+def commit(spark: SparkSession, root: str, df: DataFrame, items: Iterable[str] = (),
+           fmt: str = "parquet") -> int:
+    """Write ``df`` as the next version and record it; returns the new version number."""
+    v = (current_version(spark, root) or 0) + 1
+    df.write.format(fmt).mode("overwrite").save(version_path(root, v))
+    record = spark.createDataFrame([(v, list(items))], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
+    return v
