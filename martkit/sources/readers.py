@@ -19,8 +19,11 @@ KNOWN_FORMATS = ("csv", "parquet", "orc", "json")
 FORMAT_LABELS = {"csv": "csv", "parquet": "parquet", "orc": "orc", "json": "json", "jsonl": "json",
                  "ndjson": "json", "delta": "delta", "txt": "headerless", "dat": "headerless"}
 
-# How extracts are quoted: RFC 4180 style, a doubled quote inside a quoted field.
-CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
+# How extracts are quoted: RFC 4180 style, a doubled quote inside a quoted field.  An empty
+# unquoted field is null and a quoted empty field ("") is empty text: the null marker is set
+# to a character that never appears in text, so only truly empty fields map to null.
+NULL_MARKER = "\u0000"
+CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": NULL_MARKER}
 
 
 def file_format(path: str) -> str:
@@ -76,9 +79,14 @@ def read_csv_encoded(spark: SparkSession, path: str, schema: StructType | str,
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
-              multi_line: bool = False) -> DataFrame:
-    """JSON lines by default; ``multi_line`` for files holding one document or one array."""
+              multi_line: bool = False, recursive: bool = False) -> DataFrame:
+    """JSON lines by default; ``multi_line`` for files holding one document or one array.
+
+    ``recursive`` reads every file in the folder tree under ``path``.
+    """
     reader = spark.read.option("multiLine", str(multi_line).lower())
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
     if schema is not None:
         reader = reader.schema(schema)
@@ -142,7 +150,7 @@ def read_control_table(spark: SparkSession, path: str) -> DataFrame:
     columns absent from the files are added as nulls.
     """
     df = (spark.read.option("header", "true").option("quote", '"').option("escape", "\\")
-          .option("recursiveFileLookup", "true").csv(path))
+          .option("nullValue", NULL_MARKER).option("recursiveFileLookup", "true").csv(path))
     for c in CONTROL_COLUMNS + CONTROL_OPTIONAL:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
