@@ -159,7 +159,7 @@ def read_control_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Each text file under ``path`` as one value ``content`` with its full path ``file_name``."""
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    return (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")))
 
 
