@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.jobs.reference_sql import CURRENT_CUSTOMERS, CURRENT_LINES, iso_date
+from martkit.jobs.reference_sql import CURRENT_CUSTOMERS, CURRENT_HEADERS, CURRENT_LINES, iso_date
 from martkit.operators import quality
 from martkit.plans import checks
 from martkit.session import work_area
@@ -161,3 +161,21 @@ def column_profile(spark: SparkSession, zone: str) -> DataFrame:
     """Exact non-null and approximate distinct counts of every column of the large raw tables."""
     parts = [quality.column_profile(read_table(spark, zone, t), t) for t in ("invoice_lines", "invoice_headers")]
     return reduce(DataFrame.unionByName, parts)
+
+
+def late_arriving_lines(spark: SparkSession, zone: str, days: int = 3) -> DataFrame:
+    """Invoice lines that landed more than three days after their invoice date."""
+    return checks.late_arriving_lines(read_table(spark, zone, "invoice_lines"),
+                                      read_table(spark, zone, "invoice_headers"), days)
+
+
+_LANDED = ("make_date(CAST(regexp_extract(d.SourceFile, '([0-9]{4})/([0-9]{2})/([0-9]{2})', 1) AS INTEGER), "
+           "CAST(regexp_extract(d.SourceFile, '([0-9]{4})/([0-9]{2})/([0-9]{2})', 2) AS INTEGER), "
+           "CAST(regexp_extract(d.SourceFile, '([0-9]{4})/([0-9]{2})/([0-9]{2})', 3) AS INTEGER))")
+
+LATE_ARRIVING_LINES_SQL = f"""WITH {CURRENT_HEADERS},
+d AS (SELECT DISTINCT * FROM invoice_lines),
+x AS (SELECT d.InvoiceLineID, d.InvoiceID, {iso_date('h.InvoiceDate')} AS invoice_date, {_LANDED} AS landed
+      FROM d JOIN cur_headers h ON d.InvoiceID = h.InvoiceID)
+SELECT InvoiceLineID, InvoiceID, invoice_date, landed, CAST(date_diff('day', invoice_date, landed) AS INTEGER) AS days_late
+FROM x WHERE invoice_date IS NOT NULL AND date_diff('day', invoice_date, landed) > 3"""

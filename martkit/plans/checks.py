@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import strict_iso_date
-from martkit.operators.current import current_customers, current_invoice_lines
+from martkit.operators.current import current_customers, current_invoice_headers, current_invoice_lines
+from martkit.plans.ingest import landed_date
 from martkit.plans.star import customer_geography
 
 
@@ -52,3 +53,22 @@ def split_invoice_dates(headers: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = distinct.where(F.col("_reason").isNull()).drop("_reason")
     bad = distinct.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return good, bad
+
+
+def late_arriving_lines(lines: DataFrame, headers: DataFrame, days: int = 3) -> DataFrame:
+    """Distinct line rows that landed more than ``days`` days after their invoice date.
+
+    ``landed`` is the date of the row's ``yyyy/MM/dd`` landing folder; the
+    invoice date is the current header's strictly valid date.  Lines
+    without a header or a valid date are absent.  The lateness filter runs
+    before the whole-row dedupe, so only late rows are shuffled for it.
+    """
+    dates = (current_invoice_headers(headers)
+             .select(F.col("InvoiceID").alias("_inv"), strict_iso_date("InvoiceDate").alias("invoice_date"))
+             .where(F.col("invoice_date").isNotNull()))
+    late = (lines.join(dates, F.col("InvoiceID") == F.col("_inv"), "inner")
+                 .withColumn("landed", landed_date("SourceFile"))
+                 .withColumn("days_late", F.datediff("landed", "invoice_date"))
+                 .where(F.col("days_late") > days))
+    return (late.dropDuplicates(lines.columns)
+                .select("InvoiceLineID", "InvoiceID", "invoice_date", "landed", "days_late"))

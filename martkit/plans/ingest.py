@@ -90,14 +90,15 @@ def raw_to_trusted(spark: SparkSession, spec: LoadSpec, load_instant: dt.datetim
 def apply_merge(spark: SparkSession, root: str, source: DataFrame, keys: str | Sequence[str],
                 how: str = "upsert", items: Sequence[str] = (), fmt: str = "parquet") -> int:
     """Merge ``source`` into the versioned table at ``root``; a missing target is created from it."""
-    target = versions.read_current(spark, root, fmt)
+    base = versions.current_version(spark, root)
+    target = versions.read_version(spark, root, base, fmt)
     if target is None:
         nxt = source.dropDuplicates() if how == "deleteinsert" else source
     elif how == "upsert":
         nxt = merge.upsert(target, source, keys)
     else:
         nxt = merge.delete_insert(target, source, keys)
-    return versions.commit(spark, root, nxt, items, fmt)
+    return versions.commit(spark, root, nxt, items, fmt, base=base)
 
 
 def control_specs(control: DataFrame, raw_root: str, trusted_root: str) -> list[LoadSpec]:
@@ -166,9 +167,9 @@ def apply_extracts(spark: SparkSession, root: str, extracts: DataFrame, key: str
         chunk = files[start:start + step]
         rows = pending.where(F.col(file_col).isin(chunk)).withColumn("ELT_RawFile", F.col(file_col))
         latest = current_rows(rows, key, order=(file_col, "LastEditedWhen"))
-        target = versions.read_current(spark, root, fmt)
+        target = versions.read_version(spark, root, version, fmt)
         nxt = latest if target is None else merge.upsert(target, latest, key, check=False)
-        version = versions.commit(spark, root, nxt, chunk, fmt)
+        version = versions.commit(spark, root, nxt, chunk, fmt, base=version)
     return version
 
 

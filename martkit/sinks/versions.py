@@ -55,10 +55,19 @@ def applied_items(spark: SparkSession, root: str) -> DataFrame:
     return commits.select(F.explode("items").alias("item")).distinct()
 
 
+def read_version(spark: SparkSession, root: str, version: int | None, fmt: str = "parquet") -> DataFrame | None:
+    """A given version of a versioned table (None for no version)."""
+    return None if version is None else spark.read.format(fmt).load(version_path(root, version))
+
+
 def commit(spark: SparkSession, root: str, df: DataFrame, items: Iterable[str] = (),
-           fmt: str = "parquet") -> int:
-    """Write ``df`` as the next version and record it; returns the new version number."""
-    v = (current_version(spark, root) or 0) + 1
+           fmt: str = "parquet", base: int | None = -1) -> int:
+    """Write ``df`` as the next version and record it; returns the new version number.
+
+    ``base`` is the version ``df`` was derived from when the caller already
+    knows it (None for a first version); by default it is looked up.
+    """
+    v = ((current_version(spark, root) if base == -1 else base) or 0) + 1
     df.write.format(fmt).mode("overwrite").save(version_path(root, v))
     record = spark.createDataFrame([(v, list(items))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")

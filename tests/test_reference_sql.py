@@ -20,7 +20,7 @@ JOBS = [
     (quality, "check_not_null"), (quality, "check_unique"), (quality, "check_report"), (quality, "duplicate_keys"),
     (quality, "trusted_quality_report"), (quality, "orphan_invoice_lines"),
     (quality, "customers_missing_geography"), (quality, "invoice_date_quarantine"),
-    (quality, "extract_row_counts"),
+    (quality, "extract_row_counts"), (quality, "late_arriving_lines"),
     (runlog, "batch_outcomes"), (runlog, "notebook_duration_stats"),
     (ingest, "raw_to_trusted_invoice_lines"), (ingest, "raw_to_trusted_invoice_headers"),
     (ingest, "raw_to_trusted_customers"), (ingest, "upsert_customer_extracts"),
