@@ -9,20 +9,11 @@ the jobs use partial aggregation.
 
 from __future__ import annotations
 
-LINE_COLUMNS = ("InvoiceLineID", "InvoiceID", "StockItemID", "Description", "Quantity", "UnitPrice",
-                "TaxRate", "TaxAmount", "LineProfit", "ExtendedPrice", "LastEditedWhen", "SourceFile")
-HEADER_COLUMNS = ("InvoiceID", "CustomerID", "BillToCustomerID", "OrderID", "DeliveryMethodID",
-                  "SalespersonPersonID", "InvoiceDate", "CustomerPurchaseOrderNumber", "IsCreditNote",
-                  "CreditNoteReason", "Comments", "LastEditedWhen", "SourceFile")
-CUSTOMER_COLUMNS = ("CustomerID", "CustomerName", "BillToCustomerID", "CustomerCategoryID", "BuyingGroupID",
-                    "DeliveryMethodID", "DeliveryCityID", "PostalCityID", "CreditLimit", "AccountOpenedDate",
-                    "StandardDiscountPercentage", "IsOnCreditHold", "PhoneNumber", "WebsiteURL",
-                    "DeliveryAddressLine1", "LastEditedWhen", "SourceFile")
-
-
-def current_cte(name: str, table: str, key: str, columns: tuple[str, ...]) -> str:
-    """CTE ``name``: latest row per ``key`` by edit time, source file, then the whole row."""
-    rest = [c for c in columns if c not in (key, "LastEditedWhen", "SourceFile")]
+from martkit.operators.current import CUSTOMER_RANK, HEADER_RANK, LINE_RANK
+
+def current_cte(name: str, table: str, key: str, rank: tuple[str, ...]) -> str:
+    """CTE ``name``: latest row per ``key`` by edit time, source file, then the ranked columns."""
+    rest = list(rank)
     order = ", ".join(["LastEditedWhen DESC", "SourceFile DESC"] + [f"{c} DESC NULLS LAST" for c in rest])
     return (f"{name} AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
             f"(PARTITION BY {key} ORDER BY {order}) AS _rn FROM {table}) WHERE _rn = 1)")
@@ -44,9 +35,9 @@ def money_sum(expr: str) -> str:
     return f"CAST(SUM(CAST(CASE WHEN NOT isnan({expr}) THEN {expr} END AS DECIMAL(32,6))) AS DOUBLE)"
 
 
-CURRENT_LINES = current_cte("cur_lines", "invoice_lines", "InvoiceLineID", LINE_COLUMNS)
-CURRENT_HEADERS = current_cte("cur_headers", "invoice_headers", "InvoiceID", HEADER_COLUMNS)
-CURRENT_CUSTOMERS = current_cte("cur_customers", "customer_accounts", "CustomerID", CUSTOMER_COLUMNS)
+CURRENT_LINES = current_cte("cur_lines", "invoice_lines", "InvoiceLineID", LINE_RANK)
+CURRENT_HEADERS = current_cte("cur_headers", "invoice_headers", "InvoiceID", HEADER_RANK)
+CURRENT_CUSTOMERS = current_cte("cur_customers", "customer_accounts", "CustomerID", CUSTOMER_RANK)
 
 FACT = f"""fact AS (
   SELECT h.CustomerID AS CustomerKey, h.BillToCustomerID AS BillToCustomerKey,

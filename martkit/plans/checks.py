@@ -16,7 +16,7 @@ def orphan_invoice_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     A left anti join: the header side only contributes its key column.
     """
-    cur = current_invoice_lines(lines).select("InvoiceLineID", "InvoiceID", "StockItemID", "SourceFile")
+    cur = current_invoice_lines(lines, needed=("InvoiceID", "StockItemID", "SourceFile"))
     return cur.join(headers.select("InvoiceID"), "InvoiceID", "left_anti") \
               .select("InvoiceLineID", "InvoiceID", "StockItemID", "SourceFile")
 
@@ -24,7 +24,7 @@ def orphan_invoice_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def customers_missing_geography(customers: DataFrame, cities: DataFrame, provinces: DataFrame,
                                 countries: DataFrame) -> DataFrame:
     """Current customers whose delivery city -> province -> country chain breaks, at its first break."""
-    cur = current_customers(customers).select("CustomerID", "DeliveryCityID")
+    cur = current_customers(customers, needed=("DeliveryCityID",))
     geo = customer_geography(cur, cities, provinces, countries)
     level = (F.when(F.col("DeliveryCityID").isNull(), "no_city_id")
               .when(F.col("_city_found").isNull(), "unknown_city")
@@ -63,7 +63,7 @@ def late_arriving_lines(lines: DataFrame, headers: DataFrame, days: int = 3) ->
     without a header or a valid date are absent.  The lateness filter runs
     before the whole-row dedupe, so only late rows are shuffled for it.
     """
-    dates = (current_invoice_headers(headers)
+    dates = (current_invoice_headers(headers, needed=("InvoiceDate",))
              .select(F.col("InvoiceID").alias("_inv"), strict_iso_date("InvoiceDate").alias("invoice_date"))
              .where(F.col("invoice_date").isNotNull()))
     late = (lines.join(dates, F.col("InvoiceID") == F.col("_inv"), "inner")

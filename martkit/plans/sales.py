@@ -44,7 +44,7 @@ def invoice_totals(lines: DataFrame, keys: Sequence[str] = (), current: bool = T
     still turn NaN.
     """
     if current:
-        lines = current_invoice_lines(lines)
+        lines = current_invoice_lines(lines, needed=("InvoiceID", *keys, "Quantity", "UnitPrice", "LineProfit"))
     return (lines.groupBy("InvoiceID", *keys)
                  .agg(F.count(F.lit(1)).alias("Lines"),
                       F.sum(F.col("Quantity").cast("bigint")).alias("Quantity"),
@@ -60,7 +60,8 @@ def invoice_sales(headers: DataFrame, lines: DataFrame, header_cols: Sequence[st
 
     ``header_filter`` applies after the current header is chosen.
     """
-    h = current_invoice_headers(headers) if current else headers
+    needed = ("InvoiceDate", *header_cols, *(("IsCreditNote",) if header_filter is not None else ()))
+    h = current_invoice_headers(headers, needed=needed) if current else headers
     if header_filter is not None:
         h = h.where(header_filter)
     h = h.select("InvoiceID", *header_cols,
@@ -115,7 +116,7 @@ def sales_by_region_year(headers: DataFrame, lines: DataFrame, customers: DataFr
     measures = ("Lines", "Quantity", "SalesAmount")
     inv = invoice_sales(headers, lines, ["CustomerID"])
     per_day = inv.groupBy("CustomerID", "InvoiceDateKey").agg(*_partials(measures))
-    region = customer_geography(current_customers(customers).select("CustomerID", "DeliveryCityID"),
+    region = customer_geography(current_customers(customers, needed=("DeliveryCityID",)),
                                 cities, provinces, countries).select(F.col("CustomerID").alias("_cust"), "Region")
     years = calendar_years(calendar_dates).withColumnRenamed("DateKey", "_dk")
     return (per_day
@@ -132,7 +133,8 @@ def sales_by_buying_group_month(headers: DataFrame, lines: DataFrame, customers:
     inv = invoice_sales(headers, lines, ["CustomerID"])
     per_customer = (inv.withColumn("InvoiceMonth", month_of_key("InvoiceDateKey"))
                        .groupBy("CustomerID", "InvoiceMonth").agg(*_partials(measures)))
-    groups = (current_customers(customers).select(F.col("CustomerID").alias("_cust"), "BuyingGroupID")
+    groups = (current_customers(customers, needed=("BuyingGroupID",))
+              .select(F.col("CustomerID").alias("_cust"), "BuyingGroupID")
               .join(buying_groups.select(F.col("BuyingGroupID").alias("_bg"), "BuyingGroupName"),
                     F.col("BuyingGroupID") == F.col("_bg"), "left")
               .select("_cust", "BuyingGroupName"))
@@ -177,7 +179,8 @@ def sales_by_category_quarter(headers: DataFrame, lines: DataFrame, customers: D
     per_customer = (inv.withColumns({"Year": year_of_key("InvoiceDateKey"),
                                      "QuarterNo": quarter_no(month)})
                        .groupBy("CustomerID", "Year", "QuarterNo").agg(*_partials(measures)))
-    names = (current_customers(customers).select(F.col("CustomerID").alias("_cust"), "CustomerCategoryID")
+    names = (current_customers(customers, needed=("CustomerCategoryID",))
+             .select(F.col("CustomerID").alias("_cust"), "CustomerCategoryID")
              .join(categories.select(F.col("CustomerCategoryID").alias("_cat"), "CustomerCategoryName"),
                    F.col("CustomerCategoryID") == F.col("_cat"), "left")
              .select("_cust", "CustomerCategoryName"))
@@ -246,7 +249,8 @@ def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: Data
     are taken per invoice first; header-level counts are the invoice's line
     count when the header value is present.
     """
-    cur_lines = current_invoice_lines(lines)
+    cur_lines = current_invoice_lines(lines, needed=("InvoiceID", "StockItemID", "Quantity", "UnitPrice", "TaxRate",
+                                                     "TaxAmount", "LineProfit", "ExtendedPrice"))
     per_invoice = (cur_lines.groupBy("InvoiceID").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count("InvoiceLineID").alias("InvoiceLineID_count"),
@@ -258,7 +262,8 @@ def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: Data
         _money("LineProfit").alias("LineProfit_sum"),
         _money("ExtendedPrice").alias("ExtendedPrice_sum"),
         _money(F.col("Quantity") * F.col("UnitPrice")).alias("SalesAmount_sum")))
-    h = (current_invoice_headers(headers)
+    h = (current_invoice_headers(headers, needed=("CustomerID", "BillToCustomerID", "DeliveryMethodID", "OrderID",
+                                                  "SalespersonPersonID", "CustomerPurchaseOrderNumber", "InvoiceDate"))
          .select("InvoiceID", "CustomerID", "BillToCustomerID", "DeliveryMethodID", "OrderID",
                  "SalespersonPersonID", "CustomerPurchaseOrderNumber",
                  date_key(strict_iso_date("InvoiceDate")).alias("InvoiceDateKey")))
@@ -277,7 +282,7 @@ def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: Data
         F.sum("StockItemKey_count").alias("StockItemKey_count"),
         F.sum(F.col("CustomerPurchaseOrderNumber") * F.col("_lines")).alias("CustomerPurchaseOrderNumber_sum"),
         *[F.sum(f"{m}_sum").alias(f"{m}_sum") for m in SUMMARY_SUMS if m != "CustomerPurchaseOrderNumber"])
-    territory = (current_customers(customers).select("CustomerID", "DeliveryCityID")
+    territory = (current_customers(customers, needed=("DeliveryCityID",))
                  .join(cities.select(F.col("CityID").alias("_city"), F.col("StateProvinceID").alias("_prov")),
                        F.col("DeliveryCityID") == F.col("_city"), "left")
                  .join(provinces.select(F.col("StateProvinceID").alias("_pk"), "SalesTerritory"),

@@ -64,7 +64,8 @@ def dim_customer(customers: DataFrame, categories: DataFrame, buying_groups: Dat
 
     No customer is dropped: every lookup is a left join on a unique id.
     """
-    base = current_customers(customers) if current else customers
+    keep = ("CustomerName", "CustomerCategoryID", "BuyingGroupID", "DeliveryCityID")
+    base = current_customers(customers, needed=keep) if current else customers
     base = base.select("CustomerID", "CustomerName", "CustomerCategoryID", "BuyingGroupID", "DeliveryCityID")
     category = categories.select(F.col("CustomerCategoryID").alias("_cat_id"), "CustomerCategoryName")
     group = buying_groups.select(F.col("BuyingGroupID").alias("_group_id"), "BuyingGroupName")
@@ -116,9 +117,13 @@ def sales_fact(headers: DataFrame, lines: DataFrame, current: bool = True) -> Da
     ``SalesAmount = Quantity * UnitPrice`` (no tax, no rounding; credit notes
     are kept as they are).
     """
+    header_cols = ("CustomerID", "BillToCustomerID", "DeliveryMethodID", "OrderID", "SalespersonPersonID",
+                   "InvoiceDate", "CustomerPurchaseOrderNumber", "IsCreditNote", "CreditNoteReason")
+    line_cols = ("InvoiceID", "StockItemID", "Quantity", "UnitPrice", "TaxRate", "TaxAmount", "LineProfit",
+                 "ExtendedPrice")
     if current:
-        headers = current_invoice_headers(headers)
-        lines = current_invoice_lines(lines)
+        headers = current_invoice_headers(headers, needed=header_cols)
+        lines = current_invoice_lines(lines, needed=line_cols)
     h = headers.select("InvoiceID", "CustomerID", "BillToCustomerID", "DeliveryMethodID", "OrderID",
                        "SalespersonPersonID", "InvoiceDate", "CustomerPurchaseOrderNumber",
                        "IsCreditNote", "CreditNoteReason")
