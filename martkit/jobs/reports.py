@@ -176,3 +176,40 @@ FROM fact f
 LEFT JOIN terr t ON f.CustomerKey = t.CustomerID
 LEFT JOIN cal ON f.InvoiceDateKey = cal.DateKey
 GROUP BY 1, 2"""
+
+
+def top_customers_by_year(spark: SparkSession, zone: str) -> DataFrame:
+    """The ten customers with the largest sales amount in each invoice year."""
+    return sales.top_customers_by_year(_t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+                                       _t(spark, zone, "customer_accounts"))
+
+
+TOP_CUSTOMERS_BY_YEAR_SQL = f"""{FACT_CTES},
+{CURRENT_CUSTOMERS},
+per AS (SELECT CustomerKey, CAST(floor(InvoiceDateKey / 10000) AS INTEGER) AS Year,
+               COUNT(DISTINCT InvoiceID) AS invoices, COUNT(*) AS Lines, {money_sum('SalesAmount')} AS SalesAmount
+        FROM fact WHERE InvoiceDateKey IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Year ORDER BY SalesAmount DESC, CustomerKey) AS rank
+           FROM per WHERE SalesAmount IS NOT NULL)
+SELECT r.Year, CAST(r.rank AS INTEGER) AS rank, r.CustomerKey, c.CustomerName, r.invoices, r.Lines, r.SalesAmount
+FROM ranked r LEFT JOIN cur_customers c ON r.CustomerKey = c.CustomerID WHERE r.rank <= 10"""
+
+
+def sales_year_over_year_by_territory(spark: SparkSession, zone: str) -> DataFrame:
+    """Sales per sales territory and year beside the previous year's amount and the growth."""
+    return sales.sales_year_over_year_by_territory(
+        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"), _t(spark, zone, "customer_accounts"),
+        _t(spark, zone, "cities"), _t(spark, zone, "state_provinces"))
+
+
+SALES_YEAR_OVER_YEAR_BY_TERRITORY_SQL = f"""{FACT_CTES},
+{CURRENT_CUSTOMERS},
+terr AS (SELECT c.CustomerID, sp.SalesTerritory FROM cur_customers c
+         LEFT JOIN cities ci ON c.DeliveryCityID = ci.CityID
+         LEFT JOIN state_provinces sp ON ci.StateProvinceID = sp.StateProvinceID),
+y AS (SELECT t.SalesTerritory, CAST(floor(f.InvoiceDateKey / 10000) AS INTEGER) AS Year, COUNT(*) AS Lines,
+             {money_sum('f.SalesAmount')} AS SalesAmount
+      FROM fact f LEFT JOIN terr t ON f.CustomerKey = t.CustomerID WHERE f.InvoiceDateKey IS NOT NULL GROUP BY 1, 2)
+SELECT y.SalesTerritory, y.Year, y.Lines, y.SalesAmount, p.SalesAmount AS PrevSalesAmount,
+       CASE WHEN p.SalesAmount <> 0 THEN (y.SalesAmount - p.SalesAmount) / p.SalesAmount END AS growth
+FROM y LEFT JOIN y p ON y.SalesTerritory IS NOT DISTINCT FROM p.SalesTerritory AND p.Year = y.Year - 1"""

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import decimal_part
@@ -297,3 +297,63 @@ def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: Data
         out.append((total.cast("bigint") if m in ("CustomerPurchaseOrderNumber", "Quantity")
                     else total.cast("double")).alias(f"{m}_sum"))
     return joined.groupBy("SalesTerritory", F.col("Year").cast("int").alias("Year")).agg(*out)
+
+
+def top_customers_by_year(headers: DataFrame, lines: DataFrame, customers: DataFrame, k: int = 10,
+                          buckets: int = 64) -> DataFrame:
+    """Per invoice year, the ``k`` customers with the largest sales amount, ranked 1..k.
+
+    Ties go to the smaller CustomerKey.  The ranking is two-level so no task
+    ever sorts all customers of a year: customers are first ranked inside
+    (year, hash bucket) groups, keeping ``k`` each, and only those
+    ``k * buckets`` survivors per year are ranked again.  The limit is the
+    report itself; every invoice line still counts toward the totals.
+    """
+    measures = ("Lines", "SalesAmount")
+    inv = invoice_sales(headers, lines, ["CustomerID"])
+    per_customer = (inv.groupBy("CustomerID", year_of_key("InvoiceDateKey").alias("Year"))
+                       .agg(F.count(F.lit(1)).alias("invoices"), *_finals(measures))
+                       .where(F.col("Year").isNotNull() & F.col("SalesAmount").isNotNull()))
+    order = [F.col("SalesAmount").desc(), F.col("CustomerID").asc()]
+    bucket = F.pmod(F.xxhash64("CustomerID"), F.lit(buckets))
+    local = (per_customer.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("Year", "_b").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    ranked = (local.withColumn("rank", F.row_number().over(Window.partitionBy("Year").orderBy(*order)))
+                   .where(F.col("rank") <= k))
+    names = current_customers(customers, needed=("CustomerName",)).select(
+        F.col("CustomerID").alias("_cust"), "CustomerName")
+    return (ranked.join(names, F.col("CustomerID") == F.col("_cust"), "left")
+                  .select("Year", F.col("rank").cast("int").alias("rank"),
+                          F.col("CustomerID").alias("CustomerKey"), "CustomerName", "invoices", "Lines",
+                          "SalesAmount"))
+
+
+def sales_year_over_year_by_territory(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+                                      cities: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Sales amount per sales territory and invoice year beside the territory's previous year.
+
+    ``growth`` is the change over the previous calendar year's amount (null
+    when that year has no sales or a zero amount).  Territory is the
+    current customer's delivery city's province territory, null when
+    missing; invoices without a valid date are left out.
+    """
+    measures = ("Lines", "SalesAmount")
+    inv = invoice_sales(headers, lines, ["CustomerID"])
+    per_customer = (inv.withColumn("Year", year_of_key("InvoiceDateKey")).where(F.col("Year").isNotNull())
+                       .groupBy("CustomerID", "Year").agg(*_partials(measures)))
+    territory = (current_customers(customers, needed=("DeliveryCityID",))
+                 .join(cities.select(F.col("CityID").alias("_city"), F.col("StateProvinceID").alias("_prov")),
+                       F.col("DeliveryCityID") == F.col("_city"), "left")
+                 .join(provinces.select(F.col("StateProvinceID").alias("_pk"), "SalesTerritory"),
+                       F.col("_prov") == F.col("_pk"), "left")
+                 .select(F.col("CustomerID").alias("_cust"), "SalesTerritory"))
+    yearly = (per_customer.join(territory, F.col("CustomerID") == F.col("_cust"), "left")
+                          .groupBy("SalesTerritory", "Year").agg(*_finals(measures)))
+    prev = yearly.select(F.col("SalesTerritory").alias("_pt"), (F.col("Year") + 1).alias("_py"),
+                         F.col("SalesAmount").alias("PrevSalesAmount"))
+    joined = yearly.join(prev, F.col("SalesTerritory").eqNullSafe(F.col("_pt")) & (F.col("Year") == F.col("_py")),
+                         "left")
+    growth = F.when(F.col("PrevSalesAmount") != 0,
+                    (F.col("SalesAmount") - F.col("PrevSalesAmount")) / F.col("PrevSalesAmount"))
+    return joined.select("SalesTerritory", "Year", "Lines", "SalesAmount", "PrevSalesAmount", growth.alias("growth"))

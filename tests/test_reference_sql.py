@@ -11,7 +11,8 @@ JOBS = [
     (reports, "sales_by_region_year"), (reports, "sales_by_buying_group_month"),
     (reports, "sales_by_salesperson_year"), (reports, "sales_by_delivery_method"),
     (reports, "sales_by_category_quarter"), (reports, "sales_by_stock_item"), (reports, "credit_notes_by_reason"),
-    (reports, "date_hierarchy_rollup"), (reports, "sales_summary_defaults"),
+    (reports, "date_hierarchy_rollup"), (reports, "sales_summary_defaults"), (reports, "top_customers_by_year"),
+    (reports, "sales_year_over_year_by_territory"),
     (star, "dim_customer"), (star, "dim_date"), (star, "dim_delivery_method"), (star, "dim_sales_person"),
     (star, "fact_sales"), (star, "star_schema_refresh"),
     (semantic, "distinct_values"), (semantic, "date_attributes"), (semantic, "calendar"),
