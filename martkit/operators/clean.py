@@ -135,7 +135,7 @@ def load_time_text(load_instant: dt.datetime, zone: str) -> Column:
     """
     if load_instant.tzinfo is not None:
         load_instant = load_instant.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    utc = F.lit(load_instant).cast("timestamp_ntz")
+    utc = F.lit(load_instant.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return F.date_format(local, "yyyy-MM-dd HH:mm:ss")
 

@@ -206,7 +206,8 @@ def incremental_append(spark: SparkSession, target_path: str, source: DataFrame,
     """
     mark = spark.read.format(fmt).load(target_path).agg(F.max(edit_col)).first()[0]
     watermark = mark if mark is not None else dt.datetime.fromisoformat(floor)
-    fresh = (source.where(F.col(edit_col) > F.lit(watermark).cast("timestamp_ntz"))
+    mark_text = watermark.strftime("%Y-%m-%d %H:%M:%S.%f")
+    fresh = (source.where(F.col(edit_col) > F.lit(mark_text).cast("timestamp_ntz"))
                    .dropDuplicates()
                    .checkpoint(eager=True))
     write_table(fresh, target_path, fmt, "append")

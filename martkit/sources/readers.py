@@ -65,14 +65,28 @@ def read_csv_headerless(spark: SparkSession, path: str, options: dict[str, str]
     return read_csv(spark, path, header=False, options=options)
 
 
+STANDARD_CHARSETS = ("iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8")
+
+
+def allow_code_page(spark: SparkSession, encoding: str) -> None:
+    """Let the session's file sources use ``encoding``.
+
+    Spark accepts only a few standard charsets unless the Java charsets
+    setting is on; a legacy code page such as windows-1252 switches it on for
+    this session (it only widens the accepted set).
+    """
+    if encoding.lower() not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def read_csv_encoded(spark: SparkSession, path: str, schema: StructType | str,
                      encoding: str = "windows-1252") -> DataFrame:
     """CSV in a legacy code page, first row as header, typed by a declared schema.
 
     Every line break ends a row (no multi-line fields); a field that does not
-    convert to its type becomes null.  Code pages beyond the standard
-    charsets need ``spark.sql.legacy.javaCharsets=true``.
+    convert to its type becomes null.
     """
+    allow_code_page(spark, encoding)
     return read_csv(spark, path, header=True, schema=schema, encoding=encoding,
                     options={"multiLine": "false", "mode": "PERMISSIVE",
                              "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"})
