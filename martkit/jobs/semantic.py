@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martkit.jobs.reference_sql import iso_date
 from martkit.operators.clean import cast_columns as cast_typed
 from martkit.operators.clean import rename_columns as rename
+from martkit.operators.unions import union_all as stack
 from martkit.plans import semantic
 from martkit.sources.tables import read_table
 
@@ -97,7 +98,7 @@ def union_all(spark: SparkSession, zone: str) -> DataFrame:
     """Invoice ids of headers and lines stacked by position, duplicates kept."""
     headers = read_table(spark, zone, "invoice_headers").select("InvoiceID", "CustomerID")
     lines = read_table(spark, zone, "invoice_lines").select("InvoiceID", F.lit(None).alias("CustomerID"))
-    return headers.union(lines)
+    return stack(headers, lines)
 
 
 UNION_ALL_SQL = """SELECT InvoiceID, CustomerID FROM invoice_headers

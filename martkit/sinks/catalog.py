@@ -22,6 +22,16 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name)}{where}")
 
 
+def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Full refresh of a catalog table: replace its rows (and schema) with ``df``."""
+    df.write.format(fmt).mode("overwrite").saveAsTable(name)
+
+
+def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Append ``df`` to a catalog table, creating it when absent."""
+    df.write.format(fmt).mode("append").saveAsTable(name)
+
+
 def materialize_table(spark: SparkSession, name: str, query: str | DataFrame, fmt: str = "parquet") -> DataFrame:
     """Rebuild table ``name`` from a query (CTEs allowed): drop it if present, create it from the result.
 

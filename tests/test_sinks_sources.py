@@ -155,3 +155,24 @@ def test_catalog_models_and_evolution(spark, tmp):
     twice = evolve_table(spark, "unit_models.log", wide.schema)
     assert once.columns == twice.columns == ["x", "y"]
     assert [tuple(r) for r in twice.collect()] == [("a", None)]
+
+
+def test_union_tagged_stacks_by_name(spark):
+    from martkit.operators.unions import union_all, union_tagged
+    a = spark.createDataFrame([("id", "int")], "col_name string, data_type string")
+    b = spark.createDataFrame([("int", "x")], "data_type string, col_name string")
+    out = union_tagged({("raw", "t1"): a, ("raw", "t2"): b})
+    assert sorted(tuple(r) for r in out.collect()) == [("raw", "t1", "id", "int"), ("raw", "t2", "x", "int")]
+    typed = spark.createDataFrame([(1, 2)], "a bigint, b bigint")
+    untyped = spark.createDataFrame([(3,)], "a bigint").selectExpr("a", "NULL AS b")
+    both = union_all(typed, untyped, untyped)
+    assert both.schema["b"].dataType.simpleString() == "bigint" and both.count() == 3
+
+
+def test_overwrite_and_append_catalog_tables(spark, tmp):
+    from martkit.sinks.catalog import append_table, overwrite_table
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS unit_tables LOCATION '{tmp}/db'")
+    overwrite_table(spark.createDataFrame([(1,)], "x int"), "unit_tables.t")
+    append_table(spark.createDataFrame([(2,)], "x int"), "unit_tables.t")
+    overwrite_table(spark.createDataFrame([("a", 3)], "y string, x int"), "unit_tables.t")
+    assert [tuple(r) for r in spark.table("unit_tables.t").collect()] == [("a", 3)]
