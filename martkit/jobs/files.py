@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.unions import union_tagged as stack_tagged
 from martkit.plans.ingest import landed_date
 from martkit.plans.star import dim_sales_person
 from martkit.session import work_area
 from martkit.sinks import files as sinks
+from martkit.sinks.catalog import ensure_database, overwrite_table as refresh
 from martkit.sinks.files import SAVE_MODES, try_write, write_parquet
 from martkit.sources.readers import read_csv, read_json, read_orc
 from martkit.sources.tables import read_table
@@ -105,3 +107,36 @@ OVERWRITE_MERGE_SCHEMA_SQL = """SELECT CAST(NULL AS BIGINT) AS PersonID, FullNam
   CAST(NULL AS VARCHAR) AS PhoneNumber, CAST(NULL AS TIMESTAMP) AS ValidFrom, CAST(NULL AS TIMESTAMP) AS ValidTo,
   PersonID AS SalesPersonKey, DATE '2026-01-01' AS ETL_Curated
 FROM people WHERE IsSalesperson"""
+
+
+def write_parquet(spark: SparkSession, zone: str) -> DataFrame:
+    """Invoice lines written as Parquet to a fresh folder and read back."""
+    path = f"{work_area(spark, 'parquet')}/invoice_lines.parquet"
+    sinks.write_parquet(read_table(spark, zone, "invoice_lines"), path)
+    return spark.read.parquet(path)
+
+
+WRITE_PARQUET_SQL = "SELECT * FROM invoice_lines"
+
+
+def overwrite_table(spark: SparkSession, zone: str) -> DataFrame:
+    """A catalog table fully refreshed twice, ending with the invoice headers."""
+    ensure_database(spark, "trusted_zone", work_area(spark, "trusted_db"))
+    refresh(read_table(spark, zone, "customer_accounts"), "trusted_zone.sales_invoices")
+    refresh(read_table(spark, zone, "invoice_headers"), "trusted_zone.sales_invoices")
+    return spark.table("trusted_zone.sales_invoices")
+
+
+OVERWRITE_TABLE_SQL = "SELECT * FROM invoice_headers"
+
+
+def union_tagged(spark: SparkSession, zone: str) -> DataFrame:
+    """Edit times of the three extract tables stacked by name, tagged with namespace and table."""
+    frames = {("raw_zone", t): read_table(spark, zone, t).select("SourceFile", "LastEditedWhen")
+              for t in ("invoice_lines", "invoice_headers", "customer_accounts")}
+    return stack_tagged(frames)
+
+
+UNION_TAGGED_SQL = " UNION ALL ".join(
+    f"SELECT 'raw_zone' AS namespace, '{t}' AS tableName, SourceFile, LastEditedWhen FROM {t}"
+    for t in ("invoice_lines", "invoice_headers", "customer_accounts"))

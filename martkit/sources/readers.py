@@ -12,7 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 COMPRESSION_SUFFIXES = (".gz", ".gzip", ".bz2", ".snappy", ".zst", ".lz4", ".deflate", ".xz", ".zlib")
 KNOWN_FORMATS = ("csv", "parquet", "orc", "json")
@@ -47,19 +47,30 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema:
     """CSV with (or without) a header, as text columns unless inferred or declared.
 
     Quoted fields may span lines and double their quotes.  Empty unquoted
-    fields read as null.
+    fields read as null.  Inference takes one pass over the files; inferred
+    timestamps are read zone-less.
     """
     opts = {**CSV_READ_OPTIONS, "header": str(header).lower(), **(options or {})}
-    if infer_schema and schema is None:
-        opts["inferSchema"] = "true"
     if encoding:
         opts["encoding"] = encoding
     reader = spark.read.options(**opts)
+    if infer_schema and schema is None:
+        schema = zone_free(spark.read.options(**opts, inferSchema="true").csv(path).schema)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
+def zone_free(schema: StructType) -> StructType:
+    """An inferred schema with its time-zone timestamps replaced by zone-less ones.
+
+    Extract timestamps carry no zone; reading them as session-zone instants
+    would shift wall-clock times that fall in a daylight-saving gap.
+    """
+    return StructType([StructField(f.name, TimestampNTZType(), f.nullable) if isinstance(f.dataType, TimestampType)
+                       else f for f in schema.fields])
+
+
 def read_csv_headerless(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """CSV of unknown layout: text columns ``_c0 ...``, the first line being data."""
     return read_csv(spark, path, header=False, options=options)

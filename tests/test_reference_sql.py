@@ -28,7 +28,8 @@ JOBS = [
     (ingest, "delete_insert_invoice_lines"), (ingest, "incremental_load_since_watermark"),
     (ingest, "append_batch_rows"),
     (files, "write_csv"), (files, "write_orc"), (files, "write_json"), (files, "write_modes"),
-    (files, "overwrite_replace_schema"), (files, "overwrite_merge_schema"),
+    (files, "overwrite_replace_schema"), (files, "overwrite_merge_schema"), (files, "write_parquet"),
+    (files, "overwrite_table"), (files, "union_tagged"),
     (models, "materialize_table"), (models, "materialize_view"), (models, "model_build_and_test"),
 ]
 
