@@ -13,7 +13,7 @@ from martkit.plans.star import dim_sales_person
 from martkit.session import work_area
 from martkit.sinks import files as sinks
 from martkit.sinks.catalog import ensure_database, overwrite_table as refresh
-from martkit.sinks.files import SAVE_MODES, try_write, write_parquet
+from martkit.sinks.files import SAVE_MODES, try_write
 from martkit.sources.readers import read_csv, read_json, read_orc
 from martkit.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def write_modes(spark: SparkSession, zone: str) -> DataFrame:
     rows = []
     for mode in SAVE_MODES:
         target = f"{root}/{mode}"
-        write_parquet(first, target)
+        sinks.write_parquet(first, target)
         outcome = try_write(second, target, mode)
         rows.append((mode, outcome, spark.read.parquet(target).count()))
     return spark.createDataFrame(rows, "mode string, outcome string, row_count bigint")
@@ -85,7 +85,7 @@ UNION ALL SELECT 'errorifexists', 'failed', a FROM n"""
 def overwrite_replace_schema(spark: SparkSession, zone: str) -> DataFrame:
     """A customer table overwritten by invoice headers, whose schema replaces the old one."""
     target = f"{work_area(spark, 'replace')}/target"
-    write_parquet(read_table(spark, zone, "customer_accounts"), target)
+    sinks.write_parquet(read_table(spark, zone, "customer_accounts"), target)
     sinks.overwrite_replace_schema(read_table(spark, zone, "invoice_headers"), target)
     return spark.read.parquet(target)
 
@@ -97,7 +97,7 @@ def overwrite_merge_schema(spark: SparkSession, zone: str, as_of: dt.date = AS_O
     """A people table overwritten by the salesperson dimension, keeping the old columns."""
     people = read_table(spark, zone, "people")
     target = f"{work_area(spark, 'merge')}/target"
-    write_parquet(people, target)
+    sinks.write_parquet(people, target)
     sinks.overwrite_merge_schema(spark, dim_sales_person(people, as_of), target)
     return spark.read.parquet(target)
 
