@@ -213,3 +213,33 @@ y AS (SELECT t.SalesTerritory, CAST(floor(f.InvoiceDateKey / 10000) AS INTEGER)
 SELECT y.SalesTerritory, y.Year, y.Lines, y.SalesAmount, p.SalesAmount AS PrevSalesAmount,
        CASE WHEN p.SalesAmount <> 0 THEN (y.SalesAmount - p.SalesAmount) / p.SalesAmount END AS growth
 FROM y LEFT JOIN y p ON y.SalesTerritory IS NOT DISTINCT FROM p.SalesTerritory AND p.Year = y.Year - 1"""
+
+
+def credit_note_rate_by_customer_category(spark: SparkSession, zone: str) -> DataFrame:
+    """Share of invoices and of sales amount that are credit notes, per customer category and quarter."""
+    return sales.credit_note_rate_by_category(
+        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        _t(spark, zone, "customer_accounts"), _t(spark, zone, "customer_categories"))
+
+
+_DEC = "CAST(CASE WHEN NOT isnan({0}) THEN {0} END AS DECIMAL(32,6))"
+
+CREDIT_NOTE_RATE_BY_CUSTOMER_CATEGORY_SQL = f"""{FACT_CTES},
+{CURRENT_CUSTOMERS},
+inv AS (SELECT InvoiceID, CustomerKey, IsCreditNote, InvoiceDateKey,
+               SUM({_DEC.format('SalesAmount')}) AS amount
+        FROM fact GROUP BY 1, 2, 3, 4),
+g AS (SELECT cc.CustomerCategoryName, CAST(floor(i.InvoiceDateKey / 10000) AS INTEGER) AS Year,
+             CAST(floor((floor(i.InvoiceDateKey % 10000 / 100) + 2) / 3) AS INTEGER) AS QuarterNo,
+             COUNT(*) AS invoices, count_if(i.IsCreditNote) AS credit_notes,
+             CAST(SUM(i.amount) AS DOUBLE) AS SalesAmount,
+             CAST(SUM(CASE WHEN i.IsCreditNote THEN i.amount END) AS DOUBLE) AS credit_amount,
+             CAST(SUM(abs(i.amount)) AS DOUBLE) AS abs_amount
+      FROM inv i
+      LEFT JOIN cur_customers c ON i.CustomerKey = c.CustomerID
+      LEFT JOIN customer_categories cc ON c.CustomerCategoryID = cc.CustomerCategoryID
+      GROUP BY 1, 2, 3)
+SELECT CustomerCategoryName, Year, QuarterNo, invoices, credit_notes, credit_notes / invoices AS credit_note_rate,
+       SalesAmount, credit_amount,
+       CASE WHEN abs_amount <> 0 THEN abs(coalesce(credit_amount, 0.0)) / abs_amount END AS credit_amount_share
+FROM g"""

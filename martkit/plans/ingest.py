@@ -44,6 +44,7 @@ class LoadSpec:
     to_date_columns: str | None = None
     null_conversion_columns: str | None = None
     target_name: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     @property
     def raw_path(self) -> str:
@@ -67,7 +68,8 @@ def raw_to_trusted(spark: SparkSession, spec: LoadSpec, load_instant: dt.datetim
     The count is observed during the write, so the source is scanned once
     (plus a one-row emptiness probe).  ``overwrite`` reruns give the same
     table; ``upsert`` and ``deleteinsert`` merge on ``key_columns`` into a
-    versioned target.
+    versioned target.  ``partition_by`` lays the target out in folders by
+    those columns so later reads prune partitions.
     """
     src = raw if raw is not None else read_raw(spark, spec.raw_path)
     if src.isEmpty():
@@ -83,7 +85,7 @@ def raw_to_trusted(spark: SparkSession, spec: LoadSpec, load_instant: dt.datetim
         apply_merge(spark, spec.target_path, out, spec.key_columns,
                     "upsert" if mode in ("upsert", "merge") else "deleteinsert", fmt=spec.fmt)
     else:
-        write_table(out, spec.target_path, spec.fmt, mode)
+        write_table(out, spec.target_path, spec.fmt, mode, partition_by=spec.partition_by or None)
     return int(seen.get["rows"])
 
 

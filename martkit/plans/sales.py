@@ -357,3 +357,41 @@ def sales_year_over_year_by_territory(headers: DataFrame, lines: DataFrame, cust
     growth = F.when(F.col("PrevSalesAmount") != 0,
                     (F.col("SalesAmount") - F.col("PrevSalesAmount")) / F.col("PrevSalesAmount"))
     return joined.select("SalesTerritory", "Year", "Lines", "SalesAmount", "PrevSalesAmount", growth.alias("growth"))
+
+
+def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+                                 categories: DataFrame) -> DataFrame:
+    """Per customer category and invoice quarter: invoices, credit notes and their share.
+
+    ``credit_note_rate`` is credit notes over invoices; ``credit_amount`` the
+    sales amount on credit notes (refunds carry negative quantities) and
+    ``credit_amount_share`` its share of the absolute sales amount.
+    Invoices without a valid date group under a null year and quarter.
+    """
+    inv = invoice_sales(headers, lines, ["CustomerID", "IsCreditNote"])
+    month = F.floor((F.col("InvoiceDateKey") % 10000) / 100)
+    credit = F.col("IsCreditNote") == F.lit(True)
+    per_customer = (inv.withColumns({"Year": year_of_key("InvoiceDateKey"), "QuarterNo": quarter_no(month)})
+                       .groupBy("CustomerID", "Year", "QuarterNo")
+                       .agg(F.count(F.lit(1)).alias("invoices"), F.count_if(credit).alias("credit_notes"),
+                            F.sum("SalesAmount").alias("SalesAmount"),
+                            F.sum(F.when(credit, F.col("SalesAmount"))).alias("credit_amount"),
+                            F.sum(F.abs("SalesAmount")).alias("_abs")))
+    names = (current_customers(customers, needed=("CustomerCategoryID",))
+             .select(F.col("CustomerID").alias("_cust"), "CustomerCategoryID")
+             .join(categories.select(F.col("CustomerCategoryID").alias("_cat"), "CustomerCategoryName"),
+                   F.col("CustomerCategoryID") == F.col("_cat"), "left")
+             .select("_cust", "CustomerCategoryName"))
+    grouped = (per_customer.join(names, F.col("CustomerID") == F.col("_cust"), "left")
+               .groupBy("CustomerCategoryName", "Year", "QuarterNo")
+               .agg(F.sum("invoices").cast("bigint").alias("invoices"),
+                    F.sum("credit_notes").cast("bigint").alias("credit_notes"),
+                    F.sum("SalesAmount").cast("double").alias("SalesAmount"),
+                    F.sum("credit_amount").cast("double").alias("credit_amount"),
+                    F.sum("_abs").cast("double").alias("_abs")))
+    return grouped.select(
+        "CustomerCategoryName", "Year", "QuarterNo", "invoices", "credit_notes",
+        (F.col("credit_notes") / F.col("invoices")).alias("credit_note_rate"),
+        "SalesAmount", "credit_amount",
+        F.when(F.col("_abs") != 0, F.abs(F.coalesce("credit_amount", F.lit(0.0))) / F.col("_abs"))
+         .alias("credit_amount_share"))
