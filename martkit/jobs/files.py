@@ -74,7 +74,8 @@ def write_modes(spark: SparkSession, zone: str) -> DataFrame:
 
 WRITE_MODES_SQL = """WITH c AS (SELECT CAST(regexp_extract(SourceFile, '([0-9]{4})/[0-9]{2}/[0-9]{2}', 1) AS INTEGER) AS y
                    FROM customer_accounts),
-n AS (SELECT count_if(y IN (2022, 2023)) AS a, count_if(y NOT IN (2022, 2023)) AS b FROM c)
+n AS (SELECT CAST(count_if(y IN (2022, 2023)) AS BIGINT) AS a,
+             CAST(count_if(y NOT IN (2022, 2023)) AS BIGINT) AS b FROM c)
 SELECT 'append' AS mode, 'written' AS outcome, a + b AS row_count FROM n
 UNION ALL SELECT 'overwrite', 'written', b FROM n
 UNION ALL SELECT 'ignore', 'written', a FROM n

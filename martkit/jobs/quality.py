@@ -153,7 +153,7 @@ def extract_row_counts(spark: SparkSession, zone: str) -> DataFrame:
 
 
 EXTRACT_ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"""SELECT '{t}' AS table_name, SourceFile, sum(n) AS rows, count(*) AS distinct_rows
+    f"""SELECT '{t}' AS table_name, SourceFile, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY SourceFile""" for t in EXTRACT_TABLES)
 
 

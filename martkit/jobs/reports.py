@@ -231,7 +231,7 @@ inv AS (SELECT InvoiceID, CustomerKey, IsCreditNote, InvoiceDateKey,
         FROM fact GROUP BY 1, 2, 3, 4),
 g AS (SELECT cc.CustomerCategoryName, CAST(floor(i.InvoiceDateKey / 10000) AS INTEGER) AS Year,
              CAST(floor((floor(i.InvoiceDateKey % 10000 / 100) + 2) / 3) AS INTEGER) AS QuarterNo,
-             COUNT(*) AS invoices, count_if(i.IsCreditNote) AS credit_notes,
+             COUNT(*) AS invoices, CAST(count_if(i.IsCreditNote) AS BIGINT) AS credit_notes,
              CAST(SUM(i.amount) AS DOUBLE) AS SalesAmount,
              CAST(SUM(CASE WHEN i.IsCreditNote THEN i.amount END) AS DOUBLE) AS credit_amount,
              CAST(SUM(abs(i.amount)) AS DOUBLE) AS abs_amount

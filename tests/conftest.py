@@ -61,20 +61,24 @@ def _key(row):
     return tuple((v is None, str(type(v)), str(v)) for v in row)
 
 
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "BOOLEAN": "boolean",
+              "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
+
+
 def duck_rows(zone: str, sql: str):
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{zone}/{t}.parquet')")
+    types = [(r[0], DUCK_TYPES.get(r[1], r[1])) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
     res = con.execute(sql)
-    cols = [d[0] for d in res.description]
-    return cols, [tuple(norm(v) for v in r) for r in res.fetchall()]
+    return types, [tuple(norm(v) for v in r) for r in res.fetchall()]
 
 
 def assert_same_rows(df, zone: str, sql: str, ordered: bool = False):
-    """The DataFrame equals the DuckDB result of ``sql``: columns, and rows as a multiset (or in order)."""
+    """The DataFrame equals the DuckDB result of ``sql``: names and types, and rows as a multiset (or in order)."""
     got = [tuple(norm(v) for v in r) for r in df.collect()]
-    cols, want = duck_rows(zone, sql)
-    assert df.columns == cols
+    types, want = duck_rows(zone, sql)
+    assert df.dtypes == types
     if ordered:
         assert got == want
     else:
