@@ -2,16 +2,21 @@
 
 Spark cannot overwrite a Parquet table in the job that reads it, and an
 in-place overwrite that dies half way loses the table.  A versioned table
-is a folder of immutable ``v<NNNNNN>`` data folders plus a small commit log
-(``_commits``, JSON lines of ``version`` and the ``items`` it applied).  A
-new state is written to the next version folder first and becomes current
-only when its commit record is appended, so a job that stops anywhere
-leaves the last committed version intact, and a rerun rewrites the
-uncommitted folder.  Only the commit log (one row per commit) is collected.
+is a folder of immutable data folders plus a commit log
+(``_commits/v<NNNNNN>.json``, one small file per version naming its data
+folder and the items it applied).  A new state is written to a fresh
+attempt folder first and becomes current only when its commit file is
+created, so a job that stops anywhere leaves the last committed version
+intact.  Commit files are created exclusively (create fails if the file
+exists), so of two writers racing for the same version exactly one wins and
+the other's attempt folder is removed; committed data is never overwritten.
+Finding the current version lists the commit folder; it runs no Spark job.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,46 +25,63 @@ from pyspark.sql import functions as F
 from martkit.session import path_exists
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "version bigint, items array<string>"
+COMMIT_SCHEMA = "version bigint, path string, items array<string>"
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/{COMMITS}"
-    return spark.read.schema(COMMIT_SCHEMA).json(path) if path_exists(spark, path) else None
+class ConcurrentCommit(Exception):
+    """Another writer committed the same version first."""
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Number of the last committed version, or None for a table never written."""
-    commits = _commits(spark, root)
-    if commits is None:
+    fs, commits = _fs(spark, f"{root}/{COMMITS}")
+    if not fs.exists(commits):
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    names = [s.getPath().getName() for s in fs.listStatus(commits)]
+    versions = [int(n[1:-5]) for n in names if n.startswith("v") and n.endswith(".json") and n[1:-5].isdigit()]
+    return max(versions) if versions else None
+
+
+def _record_path(root: str, version: int) -> str:
+    return f"{root}/{COMMITS}/v{version:06d}.json"
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Data folder of a committed version, as recorded in its commit file."""
+    fs, record = _fs(spark, _record_path(root, version))
+    stream = fs.open(record)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{root}/{json.loads(text)['path']}"
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/v{version:06d}"
+def read_version(spark: SparkSession, root: str, version: int | None, fmt: str = "parquet") -> DataFrame | None:
+    """A given version of a versioned table (None for no version)."""
+    return None if version is None else spark.read.format(fmt).load(version_path(spark, root, version))
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
     """The current state of a versioned table, or None when it has none."""
-    v = current_version(spark, root)
-    return None if v is None else spark.read.format(fmt).load(version_path(root, v))
+    return read_version(spark, root, current_version(spark, root), fmt)
 
 
 def applied_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per item (for example a source file) recorded by any commit, as ``item``."""
-    commits = _commits(spark, root)
-    if commits is None:
+    path = f"{root}/{COMMITS}"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "item string")
+    commits = spark.read.schema(COMMIT_SCHEMA).json(path)
     return commits.select(F.explode("items").alias("item")).distinct()
 
 
-def read_version(spark: SparkSession, root: str, version: int | None, fmt: str = "parquet") -> DataFrame | None:
-    """A given version of a versioned table (None for no version)."""
-    return None if version is None else spark.read.format(fmt).load(version_path(root, version))
-
-
 def commit(spark: SparkSession, root: str, df: DataFrame, items: Iterable[str] = (),
            fmt: str = "parquet", base: int | None = -1) -> int:
     """Write ``df`` as the next version and record it; returns the new version number.
@@ -68,7 +90,19 @@ def commit(spark: SparkSession, root: str, df: DataFrame, items: Iterable[str] =
     knows it (None for a first version); by default it is looked up.
     """
     v = ((current_version(spark, root) if base == -1 else base) or 0) + 1
-    df.write.format(fmt).mode("overwrite").save(version_path(root, v))
-    record = spark.createDataFrame([(v, list(items))], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
+    fs, record = _fs(spark, _record_path(root, v))
+    if fs.exists(record):
+        raise ConcurrentCommit(f"version {v} of {root} was committed by another writer")
+    folder = f"v{v:06d}-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).mode("errorifexists").save(f"{root}/{folder}")
+    try:
+        out = fs.create(record, False)
+    except Exception as exc:
+        attempt_fs, attempt = _fs(spark, f"{root}/{folder}")
+        attempt_fs.delete(attempt, True)
+        raise ConcurrentCommit(f"version {v} of {root} was committed by another writer") from exc
+    try:
+        out.write(bytearray(json.dumps({"version": v, "path": folder, "items": list(items)}).encode("utf-8")))
+    finally:
+        out.close()
     return v

@@ -176,3 +176,11 @@ def test_overwrite_and_append_catalog_tables(spark, tmp):
     append_table(spark.createDataFrame([(2,)], "x int"), "unit_tables.t")
     overwrite_table(spark.createDataFrame([("a", 3)], "y string, x int"), "unit_tables.t")
     assert [tuple(r) for r in spark.table("unit_tables.t").collect()] == [("a", 3)]
+
+
+def test_versions_refuse_a_second_commit_of_the_same_version(spark, tmp):
+    root = f"{tmp}/race"
+    versions.commit(spark, root, spark.createDataFrame([(1,)], "x int"), ["a"])
+    with pytest.raises(versions.ConcurrentCommit):
+        versions.commit(spark, root, spark.createDataFrame([(9,)], "x int"), ["b"], base=None)
+    assert [r.x for r in versions.read_current(spark, root).collect()] == [1]
