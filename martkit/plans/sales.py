@@ -26,21 +26,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.aggregates import decimal_part
+from martkit.functions.aggregates import micro_total, sum_micro
 from martkit.functions.dates import date_key, quarter_no, strict_iso_date, year_of_key, month_of_key
 from martkit.operators.current import current_customers, current_invoice_headers, current_invoice_lines
 from martkit.plans.star import customer_geography, is_salesperson
 
 
 def _money(c: Column | str) -> Column:
-    return F.sum(decimal_part(c))
+    return sum_micro(c)
 
 
 def invoice_totals(lines: DataFrame, keys: Sequence[str] = (), current: bool = True) -> DataFrame:
     """Per ``InvoiceID`` (and ``keys``) of current lines: Lines, Quantity, SalesAmount, LineProfit.
 
-    SalesAmount and LineProfit are exact decimal partial sums (NaN and null
-    skipped); ``_profit_nan`` counts NaN profits so a final plain sum can
+    SalesAmount and LineProfit are exact micro-unit partial sums (NaN and
+    null skipped); ``_profit_nan`` counts NaN profits so the final sum can
     still turn NaN.
     """
     if current:
@@ -77,17 +77,17 @@ def _finals(measures: Sequence[str]) -> list[Column]:
         elif m == "Quantity":
             out.append(F.sum("Quantity").cast("bigint").alias("Quantity"))
         elif m == "SalesAmount":
-            out.append(F.sum("SalesAmount").cast("double").alias("SalesAmount"))
+            out.append(micro_total("SalesAmount").alias("SalesAmount"))
         elif m == "LineProfit":
             out.append(F.when(F.sum("_profit_nan") > 0, F.lit(float("nan")))
-                        .otherwise(F.sum("LineProfit").cast("double")).alias("LineProfit"))
+                        .otherwise(micro_total("LineProfit")).alias("LineProfit"))
         else:
             raise ValueError(m)
     return out
 
 
 def _partials(measures: Sequence[str]) -> list[Column]:
-    """Re-aggregate first-level totals without losing exactness (decimal stays decimal)."""
+    """Re-aggregate first-level totals into fine-grained groups (micro-units stay bigint)."""
     out = [F.sum("Lines").alias("Lines")]
     if "Quantity" in measures:
         out.append(F.sum("Quantity").alias("Quantity"))
@@ -293,9 +293,8 @@ def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: Data
                      .join(years, F.col("InvoiceDateKey") == F.col("_dk"), "left"))
     out = [F.sum(f"{c}_count").cast("bigint").alias(f"{c}_count") for c in SUMMARY_COUNTS]
     for m in SUMMARY_SUMS:
-        total = F.sum(f"{m}_sum")
-        out.append((total.cast("bigint") if m in ("CustomerPurchaseOrderNumber", "Quantity")
-                    else total.cast("double")).alias(f"{m}_sum"))
+        out.append((F.sum(f"{m}_sum").cast("bigint") if m in ("CustomerPurchaseOrderNumber", "Quantity")
+                    else micro_total(f"{m}_sum")).alias(f"{m}_sum"))
     return joined.groupBy("SalesTerritory", F.col("Year").cast("int").alias("Year")).agg(*out)
 
 
@@ -386,9 +385,9 @@ def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers
                .groupBy("CustomerCategoryName", "Year", "QuarterNo")
                .agg(F.sum("invoices").cast("bigint").alias("invoices"),
                     F.sum("credit_notes").cast("bigint").alias("credit_notes"),
-                    F.sum("SalesAmount").cast("double").alias("SalesAmount"),
-                    F.sum("credit_amount").cast("double").alias("credit_amount"),
-                    F.sum("_abs").cast("double").alias("_abs")))
+                    micro_total("SalesAmount").alias("SalesAmount"),
+                    micro_total("credit_amount").alias("credit_amount"),
+                    micro_total("_abs").alias("_abs")))
     return grouped.select(
         "CustomerCategoryName", "Year", "QuarterNo", "invoices", "credit_notes",
         (F.col("credit_notes") / F.col("invoices")).alias("credit_note_rate"),
