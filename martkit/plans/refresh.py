@@ -9,6 +9,7 @@ table outright.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,17 +45,22 @@ def refresh_star_schema(spark: SparkSession, trusted: dict[str, DataFrame], cura
                         as_of: dt.date) -> DataFrame:
     """Rebuild the five curated tables from trusted inputs and report their row counts.
 
+    The four dimensions are independent Spark jobs and are written
+    concurrently; the fact is written after all of them succeeded.
+
     ``trusted`` maps table names (customer_accounts, customer_categories,
     buying_groups, cities, state_provinces, countries, calendar_dates,
     delivery_methods, people, invoice_headers, invoice_lines) to DataFrames.
     """
     t = trusted
-    write_dimension(spark, star.dim_customer(t["customer_accounts"], t["customer_categories"],
-                                             t["buying_groups"], t["cities"], t["state_provinces"],
-                                             t["countries"], as_of), curated_zone, star.DIM_CUSTOMER)
-    write_dimension(spark, star.dim_date(t["calendar_dates"], as_of), curated_zone, star.DIM_DATE)
-    write_dimension(spark, star.dim_delivery_method(t["delivery_methods"], as_of), curated_zone,
-                    star.DIM_DELIVERY_METHODS)
-    write_dimension(spark, star.dim_sales_person(t["people"], as_of), curated_zone, star.DIM_SALES_PERSON)
+    dimensions = {
+        star.DIM_CUSTOMER: star.dim_customer(t["customer_accounts"], t["customer_categories"], t["buying_groups"],
+                                             t["cities"], t["state_provinces"], t["countries"], as_of),
+        star.DIM_DATE: star.dim_date(t["calendar_dates"], as_of),
+        star.DIM_DELIVERY_METHODS: star.dim_delivery_method(t["delivery_methods"], as_of),
+        star.DIM_SALES_PERSON: star.dim_sales_person(t["people"], as_of),
+    }
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        list(pool.map(lambda item: write_dimension(spark, item[1], curated_zone, item[0]), dimensions.items()))
     write_fact(star.fact_sales(t["invoice_headers"], t["invoice_lines"], as_of), curated_zone)
     return row_counts(spark, curated_zone, star.CURATED_TABLES)
