@@ -25,12 +25,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def without_nan(c: str | Column) -> Column:
-    """NaN to null, so that it is skipped like a null."""
-    x = _col(c)
-    return F.when(~F.isnan(x), x)
-
-
 def micro_units(c: str | Column) -> Column:
     """A double as whole micro-units (bigint); NaN and null become null."""
     x = _col(c)
@@ -59,8 +53,3 @@ def exact_sum(c: str | Column, skip_nan: bool = True) -> Column:
     if skip_nan:
         return total
     return F.when(F.count_if(F.isnan(x)) > 0, F.lit(float("nan"))).otherwise(total)
-
-
-def long_sum(c: str | Column) -> Column:
-    """Sum of an integer column as bigint; null over no values."""
-    return F.sum(_col(c).cast("bigint"))

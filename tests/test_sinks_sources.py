@@ -184,3 +184,15 @@ def test_versions_refuse_a_second_commit_of_the_same_version(spark, tmp):
     with pytest.raises(versions.ConcurrentCommit):
         versions.commit(spark, root, spark.createDataFrame([(9,)], "x int"), ["b"], base=None)
     assert [r.x for r in versions.read_current(spark, root).collect()] == [1]
+
+
+def test_zone_files_read_by_format_label(spark, tmp):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
+    df.write.parquet(f"{tmp}/t_parquet")
+    df.write.json(f"{tmp}/t_json")
+    write_csv(df, f"{tmp}/t_csv")
+    for label, path in (("Parquet", "t_parquet"), ("json", "t_json"), ("CSV", "t_csv")):
+        got = sorted((int(r.id), r.v) for r in readers.read_zone_file(spark, f"{tmp}/{path}", label).collect())
+        assert got == [(1, "a"), (2, None)]
+    with pytest.raises(ValueError):
+        readers.read_zone_file(spark, f"{tmp}/t_csv", "xlsx")
