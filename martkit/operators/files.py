@@ -51,8 +51,15 @@ def fingerprint_drift(stored: DataFrame, current: DataFrame, policy: str = "warn
                          status.alias("status"))
 
 
-def enforce_drift(report: DataFrame, policy: str = "warn") -> None:
-    """Under the 'error' policy, fail when any file is not 'same' (only those rows are collected)."""
+def enforce_drift(report: DataFrame, policy: str = "warn", report_path: str | None = None) -> None:
+    """Under the 'error' policy, fail when any file is not 'same' (only those rows are collected).
+
+    With ``report_path`` the report is written there first, so a failed run
+    still leaves its report behind.
+    """
+    if report_path is not None:
+        report.write.mode("overwrite").parquet(report_path)
+        report = report.sparkSession.read.parquet(report_path)
     if policy != "error":
         return
     bad = report.where(F.col("status") != "same").select("file", "status").limit(20).collect()

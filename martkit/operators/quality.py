@@ -84,8 +84,15 @@ def check_report(tables: Mapping[str, DataFrame], columns: Mapping[str, str] | N
     return reduce(DataFrame.unionByName, parts)
 
 
-def enforce(report: DataFrame) -> None:
-    """Fail the run when any verdict has ``should_error``; only failing verdicts are collected."""
+def enforce(report: DataFrame, report_path: str | None = None) -> None:
+    """Fail the run when any verdict has ``should_error``; only failing verdicts are collected.
+
+    With ``report_path`` the verdicts are written there first, so a failed
+    run still leaves its report behind.
+    """
+    if report_path is not None:
+        report.write.mode("overwrite").parquet(report_path)
+        report = report.sparkSession.read.parquet(report_path)
     failed = [(r["check_name"], r["failures"]) for r in report.where("should_error").collect()]
     if failed:
         raise DataTestFailure(failed)

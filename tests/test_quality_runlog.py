@@ -14,7 +14,7 @@ def test_not_null_counts_rows_unique_counts_values(spark):
     assert [(r.unique_field, r.n_records) for r in quality.duplicate_keys(df, "id").collect()] == [(1, 3)]
 
 
-def test_check_report_and_gate(spark):
+def test_check_report_and_gate(spark, tmp):
     good = spark.createDataFrame([(1,), (4,)], "id int")
     bad = spark.createDataFrame([(1,), (None,)], "id int")
     report = quality.check_report({"good": good, "bad": bad})
@@ -23,7 +23,8 @@ def test_check_report_and_gate(spark):
                     "not_null_bad_id": (1, True, True), "unique_bad_id": (0, False, False)}
     quality.enforce(quality.check_report({"good": good}))
     with pytest.raises(quality.DataTestFailure):
-        quality.enforce(report)
+        quality.enforce(report, f"{tmp}/verdicts")
+    assert spark.read.parquet(f"{tmp}/verdicts").count() == 4
 
 
 def test_table_quality_line(spark):
