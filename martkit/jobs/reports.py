@@ -243,3 +243,29 @@ SELECT CustomerCategoryName, Year, QuarterNo, invoices, credit_notes, credit_not
        SalesAmount, credit_amount,
        CASE WHEN abs_amount <> 0 THEN abs(coalesce(credit_amount, 0.0)) / abs_amount END AS credit_amount_share
 FROM g"""
+
+
+def customer_churn_by_quarter(spark: SparkSession, zone: str) -> DataFrame:
+    """Active, retained and churned customers per buying group and invoice quarter."""
+    return sales.customer_churn_by_quarter(
+        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        _t(spark, zone, "customer_accounts"), _t(spark, zone, "buying_groups"))
+
+
+CUSTOMER_CHURN_BY_QUARTER_SQL = f"""{FACT_CTES},
+{CURRENT_CUSTOMERS},
+a AS (SELECT DISTINCT CustomerKey, CAST(floor(InvoiceDateKey / 10000) AS INTEGER) AS Year,
+             CAST(floor((floor(InvoiceDateKey % 10000 / 100) + 2) / 3) AS INTEGER) AS QuarterNo
+      FROM fact WHERE InvoiceDateKey IS NOT NULL),
+q AS (SELECT *, Year * 4 + QuarterNo - 1 AS qi FROM a),
+f AS (SELECT q.*, EXISTS (SELECT 1 FROM q n WHERE n.CustomerKey = q.CustomerKey AND n.qi = q.qi + 1) AS again,
+             q.qi = (SELECT max(qi) FROM q) AS is_last FROM q),
+g AS (SELECT bg.BuyingGroupName, f.Year, f.QuarterNo, COUNT(*) AS active_customers,
+             CAST(count_if(f.again) AS BIGINT) AS r, bool_or(f.is_last) AS is_last
+      FROM f LEFT JOIN cur_customers c ON f.CustomerKey = c.CustomerID
+      LEFT JOIN buying_groups bg ON c.BuyingGroupID = bg.BuyingGroupID GROUP BY 1, 2, 3)
+SELECT BuyingGroupName, Year, QuarterNo, active_customers,
+       CASE WHEN NOT is_last THEN r END AS retained,
+       active_customers - CASE WHEN NOT is_last THEN r END AS churned,
+       (active_customers - CASE WHEN NOT is_last THEN r END) / active_customers AS churn_rate
+FROM g"""

@@ -394,3 +394,41 @@ def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers
         "SalesAmount", "credit_amount",
         F.when(F.col("_abs") != 0, F.abs(F.coalesce("credit_amount", F.lit(0.0))) / F.col("_abs"))
          .alias("credit_amount_share"))
+
+
+def customer_churn_by_quarter(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+                              buying_groups: DataFrame) -> DataFrame:
+    """Per buying group and invoice quarter: active customers, and how many bought again next quarter.
+
+    A customer is active in a quarter when it has a sales line with a valid
+    invoice date in it.  ``retained`` counts active customers also active in
+    the following calendar quarter, ``churned`` the others, and
+    ``churn_rate`` their share; all three are null for the last quarter of
+    the data, whose following quarter is not known yet (one scalar read
+    before the main job).  The next-quarter test is an equi-join of
+    (customer, quarter) pairs shifted by one quarter.
+    """
+    inv = invoice_sales(headers, lines, ["CustomerID"])
+    month = F.floor((F.col("InvoiceDateKey") % 10000) / 100)
+    active = (inv.where(F.col("InvoiceDateKey").isNotNull())
+                 .select("CustomerID", year_of_key("InvoiceDateKey").alias("Year"), quarter_no(month).alias("QuarterNo"))
+                 .distinct()
+                 .withColumn("_q", F.col("Year") * 4 + F.col("QuarterNo") - 1))
+    following = active.select(F.col("CustomerID").alias("_c"), (F.col("_q") - 1).alias("_prev"))
+    last = active.agg(F.max("_q")).first()[0]
+    flagged = (active.join(following, (F.col("CustomerID") == F.col("_c")) & (F.col("_q") == F.col("_prev")), "left")
+                     .withColumn("_again", F.col("_c").isNotNull())
+                     .withColumn("_last", F.lit(last)))
+    groups = (current_customers(customers, needed=("BuyingGroupID",))
+              .join(buying_groups.select(F.col("BuyingGroupID").alias("_bg"), "BuyingGroupName"),
+                    F.col("BuyingGroupID") == F.col("_bg"), "left")
+              .select(F.col("CustomerID").alias("_cust"), "BuyingGroupName"))
+    counted = (flagged.join(groups, F.col("CustomerID") == F.col("_cust"), "left")
+               .groupBy("BuyingGroupName", "Year", "QuarterNo")
+               .agg(F.count(F.lit(1)).alias("active_customers"), F.count_if("_again").alias("_retained"),
+                    F.max(F.col("_q") == F.col("_last")).alias("_is_last")))
+    retained = F.when(~F.col("_is_last"), F.col("_retained"))
+    return counted.select("BuyingGroupName", "Year", "QuarterNo", "active_customers",
+                          retained.alias("retained"),
+                          (F.col("active_customers") - retained).alias("churned"),
+                          ((F.col("active_customers") - retained) / F.col("active_customers")).alias("churn_rate"))
