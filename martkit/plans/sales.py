@@ -432,3 +432,44 @@ def customer_churn_by_quarter(headers: DataFrame, lines: DataFrame, customers: D
                           retained.alias("retained"),
                           (F.col("active_customers") - retained).alias("churned"),
                           ((F.col("active_customers") - retained) / F.col("active_customers")).alias("churn_rate"))
+
+
+def stock_item_abc_classes(headers: DataFrame, lines: DataFrame, ranges: int = 64) -> DataFrame:
+    """Per invoice year, each stock item's sales rank and its A/B/C class.
+
+    Items are ordered by sales amount (largest first, ties to the smaller
+    key); ``prior_share`` is the share of the year's amount taken by the
+    items before it.  Class A while that share is under 80%, B under 95%,
+    C after.  The running sum is computed without sorting a whole year in
+    one task: rows are range-partitioned on (year, amount, key) into
+    ``ranges`` contiguous slices, each slice sums locally, and the slices'
+    year totals (at most ``ranges`` rows per year) give each slice its
+    offset.
+    """
+    inv = invoice_sales(headers, lines, [], line_keys=["StockItemID"])
+    items = (inv.where(F.col("InvoiceDateKey").isNotNull())
+                .groupBy(year_of_key("InvoiceDateKey").alias("Year"), F.col("StockItemID").alias("StockItemKey"))
+                .agg(F.sum("SalesAmount").alias("_amt"))
+                .where(F.col("_amt").isNotNull()))
+    order = [F.col("_amt").desc(), F.col("StockItemKey").asc()]
+    sliced = (items.repartitionByRange(ranges, F.col("Year"), *order)
+                   .withColumn("_slice", F.spark_partition_id()))
+    before = Window.partitionBy("_slice", "Year").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = (sliced.withColumn("_local_before", F.coalesce(F.sum("_amt").over(before), F.lit(0)))
+                   .withColumn("_local_rank", F.row_number().over(Window.partitionBy("_slice", "Year").orderBy(*order))))
+    totals = local.groupBy("_slice", "Year").agg(F.sum("_amt").alias("_slice_amt"), F.count(F.lit(1)).alias("_slice_n"))
+    earlier = Window.partitionBy("Year").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (totals.withColumns({"_amt_offset": F.coalesce(F.sum("_slice_amt").over(earlier), F.lit(0)),
+                                   "_rank_offset": F.coalesce(F.sum("_slice_n").over(earlier), F.lit(0)),
+                                   "_year_amt": F.sum("_slice_amt").over(Window.partitionBy("Year"))})
+                     .select(F.col("_slice").alias("_os"), F.col("Year").alias("_oy"), "_amt_offset", "_rank_offset",
+                             "_year_amt"))
+    joined = local.join(F.broadcast(offsets), (F.col("_slice") == F.col("_os")) & (F.col("Year") == F.col("_oy")))
+    prior = (joined["_amt_offset"] + joined["_local_before"]).cast("double") / joined["_year_amt"].cast("double")
+    share = F.when(joined["_year_amt"] != 0, prior)
+    return joined.select(
+        "Year", "StockItemKey",
+        (F.col("_rank_offset") + F.col("_local_rank")).cast("int").alias("rank"),
+        (F.col("_amt").cast("decimal(38,0)") / F.lit(1000000)).cast("double").alias("SalesAmount"),
+        share.alias("prior_share"),
+        F.when(share < 0.80, "A").when(share < 0.95, "B").otherwise("C").alias("abc_class"))

@@ -13,7 +13,7 @@ JOBS = [
     (reports, "sales_by_category_quarter"), (reports, "sales_by_stock_item"), (reports, "credit_notes_by_reason"),
     (reports, "date_hierarchy_rollup"), (reports, "sales_summary_defaults"), (reports, "top_customers_by_year"),
     (reports, "sales_year_over_year_by_territory"), (reports, "credit_note_rate_by_customer_category"),
-    (reports, "customer_churn_by_quarter"),
+    (reports, "customer_churn_by_quarter"), (reports, "stock_item_abc_classes"),
     (star, "dim_customer"), (star, "dim_date"), (star, "dim_delivery_method"), (star, "dim_sales_person"),
     (star, "fact_sales"), (star, "star_schema_refresh"),
     (semantic, "distinct_values"), (semantic, "date_attributes"), (semantic, "calendar"),
