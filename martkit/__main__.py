@@ -23,7 +23,7 @@ JOB_MODULES = (reports, star, semantic, quality, runlog, ingest, files, models)
 def find_job(name: str):
     for module in JOB_MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        if callable(job) and not name.startswith("_") and getattr(job, "__module__", None) == module.__name__:
             return job
     raise SystemExit(f"unknown job {name!r}")
 

@@ -21,3 +21,5 @@ def test_cli_runs_a_job_and_writes_its_result(spark, tmp):
 def test_cli_rejects_unknown_jobs():
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+    with pytest.raises(SystemExit):
+        find_job("read_table")
