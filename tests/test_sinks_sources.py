@@ -196,3 +196,15 @@ def test_zone_files_read_by_format_label(spark, tmp):
         assert got == [(1, "a"), (2, None)]
     with pytest.raises(ValueError):
         readers.read_zone_file(spark, f"{tmp}/t_csv", "xlsx")
+
+
+def test_zone_inventory_reads_compressed_and_unknown_files(spark, tmp):
+    import gzip
+    from martkit.sources.zone import scan_zone
+    os.makedirs(f"{tmp}/zone")
+    with gzip.open(f"{tmp}/zone/a.csv.gz", "wt") as fh:
+        fh.write("id,v\n1,x\n2,y\n")
+    with open(f"{tmp}/zone/b.dat", "w") as fh:
+        fh.write("id,v\n3,z\n")
+    got = sorted(tuple(r) for r in scan_zone(spark, f"{tmp}/zone").collect())
+    assert got == [("a.csv.gz", "csv", 2), ("b.dat", "headerless", 2)]
