@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import quality
+from martkit.llm import language, mixing, packing, quality, topk, urls
+from martkit.llm.common import stored, words_of
 from martkit.sources.tables import read_table
 
 
@@ -14,3 +17,52 @@ def quality_rules(spark: SparkSession, zone: str) -> DataFrame:
     docs = read_table(spark, zone, "documents")
     good = read_table(spark, zone, "labels").where("quality = 1")
     return quality.judge(docs, good).select("row.doc_id", "judged.counts.*", "judged.base_failed", "judged.kept")
+
+
+#: First and last weight of the sources in turn; they average 3, 1 and 2.
+RAMPS = ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0))
+
+
+def source_mix(spark: SparkSession, zone: str) -> DataFrame:
+    """How many words of every document a mix takes, by source weights and a limit of two passes."""
+    docs = read_table(spark, zone, "documents")
+    plan = mixing.plan_mix(docs, F.size(words_of(F.col("text"))), mixing.cycled_schedule(docs, RAMPS))
+    return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+                       "positions")
+
+
+def tokenizer_file() -> str:
+    """The lower-case BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, zone: str) -> DataFrame:
+    """Place of every piece of every tokenised document in sequences of 4096 tokens."""
+    pieces = packing.token_pieces(read_table(spark, zone, "documents"), tokenizer_file())
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(stored(digests, "token-pieces"))
+
+
+#: Verdicts on hosts (with their subdomains) and path prefixes.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def url_verdicts(spark: SparkSession, zone: str) -> DataFrame:
+    """Whether to crawl every page's URL: by rule where one fits, else by the language models."""
+    found = urls.judge(read_table(spark, zone, "pages"), URL_RULES)
+    return found.select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def languages(spark: SparkSession, zone: str) -> DataFrame:
+    """Language of every document, by a model that a quarter of the documents never trains."""
+    docs = read_table(spark, zone, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    counts = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text"), counts).select(
+        "doc_id", held_out.alias("held_out"), "predicted.*")
+
+
+def nearest_vectors(spark: SparkSession, zone: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, zone, "embeddings").select("vec_id", topk.quantised(F.col("embedding"), 256).alias("vector"))
+    return topk.search(vectors, vectors.where("vec_id % 50 = 0"), 5)
