@@ -49,3 +49,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_area(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Size of the bit filter: 4 million bits in 65,536 numbers.
+FILTER_WORDS = 65_536
+
+
+def id_filter(ids: DataFrame) -> Column:
+    """A bit filter of the first column of ``ids``, as a scalar subquery of fixed size.
+
+    Rows that :func:`may_be_in` rejects are not in ``ids``, so they need not be shuffled
+    to a join.
+    """
+    bit = F.pmod(F.xxhash64(ids.columns[0]), F.lit(64 * FILTER_WORDS)).cast("int")
+    set_bits = ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("bits"))
+    every = ids.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word"))
+    return every.join(set_bits, "word", "left").na.fill(0, ["bits"]).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"])).scalar()
+
+
+def may_be_in(bits: Column, value: Column) -> Column:
+    """Whether the filter ``bits`` may hold ``value``; wrong only by saying yes."""
+    bit = F.pmod(F.xxhash64(value), F.lit(64 * FILTER_WORDS)).cast("int")
+    return F.getbit(F.get(bits, F.floor(bit / 64).cast("int")), F.pmod(bit, F.lit(64))) == 1
