@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import language, mixing, packing, quality, topk, urls
+from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, quality, secret_scan, topk, urls
 from martkit.llm.common import stored, words_of
 from martkit.sources.tables import read_table
 
@@ -66,3 +66,31 @@ def nearest_vectors(spark: SparkSession, zone: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     vectors = read_table(spark, zone, "embeddings").select("vec_id", topk.quantised(F.col("embedding"), 256).alias("vector"))
     return topk.search(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def secrets(spark: SparkSession, zone: str) -> DataFrame:
+    """Counts and places of the secrets in every document.
+
+    ``spans`` lists kind:start:end; ``base_sha256`` digests those of the first three kinds.
+    """
+    found = secret_scan.find_secrets(read_table(spark, zone, "documents").select("doc_id", "text"))
+    base = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("row.doc_id", *map(count, base), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256)
+                        .alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_lines(spark: SparkSession, zone: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier one within two edits."""
+    return line_dedup.repeated_lines(read_table(spark, zone, "documents"))
+
+
+def near_duplicates(spark: SparkSession, zone: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return jaccard.near_duplicates(read_table(spark, zone, "documents"))
+
+
+def license_notices(spark: SparkSession, zone: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licenses.find_licenses(read_table(spark, zone, "documents"))
