@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.common import id_filter, may_be_in, stored
@@ -28,8 +28,8 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    #: Buckets of the table that finds frequent shingles.
-    buckets: int = 1 << 22
+    #: Buckets of the table that counts shingles.
+    buckets: int = 1 << 20
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
@@ -47,29 +47,30 @@ def shingles(text: str | None, words: int = 5) -> np.ndarray:
     return np.unique(mixed)
 
 
-def frequent_shingles(docs: DataFrame, like: Similarity) -> np.ndarray:
-    """Counts per bucket of the shingles that stand out in some partition; others count 0.
+def shingle_counts(docs: DataFrame, like: Similarity) -> np.ndarray:
+    """How many shingles fall into each bucket, over all documents.
 
-    The counts only set the order of shingles, so any error costs time, never a link.
+    The counts only set the order of shingles: those of common passages come last.
+    Collisions cost time, never a link.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(like.buckets, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(counts, shingles(text, like.words) % np.uint64(like.buckets), 1)
-        mean = counts.mean()
-        found = np.flatnonzero(counts > mean + 5 * mean**0.5 + 2)
+        found = np.flatnonzero(counts)
         yield pd.DataFrame({"bucket": found, "n": counts[found]})
 
-    found = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(like.buckets, np.uint32)
-    table[found["bucket"]] = np.minimum(found["n"], 2**32 - 1)
+    found = docs.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(like.buckets, np.int64)
+    table[found["bucket"]] = found["n"]
     return table
 
 
 def prefixes(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (hash of the set), ``group_id`` (of prefix and size), ``prefix``."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, like))
+    """``doc_id``, ``n_shingles``, ``set_id`` (hash of the set), ``group_id`` (of prefix and size),
+    ``prefix`` and ``bits`` (256 bits, set where prefix shingles hash to)."""
+    frequent = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, like))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = frequent.value
@@ -80,12 +81,15 @@ def prefixes(docs: DataFrame, like: Similarity) -> DataFrame:
                 size = len(found)
                 order = np.argsort(counts[found % np.uint64(like.buckets)], kind="stable")
                 first = found[order[: size + (-like.percent * size // 100) + 1 if size else 0]]
-                rows.append((doc_id, size, _digest(found, 0), _digest(first, size), first.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "group_id", "prefix"])
+                bits = np.zeros(256, np.uint8)
+                bits[first % np.uint64(256)] = 1
+                rows.append((doc_id, size, _digest(found, 0), _digest(first, size), first.view(np.int64),
+                             np.packbits(bits).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "group_id", "prefix", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
-        describe, f"doc_id {kind}, n_shingles long, set_id long, group_id long, prefix array<long>")
+        describe, f"doc_id {kind}, n_shingles long, set_id long, group_id long, prefix array<long>, bits array<long>")
 
 
 def _digest(values: np.ndarray, seed: int) -> int:
@@ -102,25 +106,31 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     """
     described = stored(prefixes(docs, like), "shingle-prefixes")
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("group_id").alias("group_id"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("group_id").alias("group_id"),
+        F.first("bits").alias("bits"))
     sets = stored(sets, "shingle-sets")
     groups = described.where("n_shingles > 0").groupBy("group_id").agg(F.first("prefix").alias("prefix"))
     joined = shared_keys(groups.select(F.col("group_id").alias("id"), F.explode("prefix").alias("key")))
-    members = joined.select(F.col("id").alias("group_id"), "key").join(sets, "group_id").select(F.col("set_id").alias("id"), "key") \
-        .unionAll(sets.select(F.col("set_id").alias("id"), F.col("group_id").alias("key")))
+    members = joined.select(F.col("id").alias("group_id"), "key").join(sets.select("group_id", "set_id"), "group_id") \
+        .select(F.col("set_id").alias("id"), "key").unionAll(
+            sets.select(F.col("set_id").alias("id"), F.col("group_id").alias("key")))
+    signs = sets.select(F.col("set_id").alias("id"), F.struct("n", "bits").alias("sign"))
+
+    def may_link(x: Column, y: Column) -> Column:
+        """Whether size and prefix bits leave room for similarity; each bit of ``x`` alone is a shingle of ``x`` alone."""
+        alone = sum(F.bit_count(F.get(x["bits"], F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y["bits"], F.lit(i))))) for i in range(4))
+        sizes = 100 * F.least(x["n"], y["n"]) >= like.percent * F.greatest(x["n"], y["n"])
+        return sizes & enough_in_common(x["n"], y["n"], prefix_size(x["n"], like) - alone, like)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        sizes = sets.select("set_id", "n")
-        fitting = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(
-            F.lit(100) * F.least("n_a", "n_b") >= like.percent * F.greatest("n_a", "n_b"))
-        fitting = stored(fitting, "set-pairs")
+        fitting = stored(near_prefixes(pairs, described, like), "set-pairs")
         wanted = fitting.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         found = stored(shingle_sets(docs, sets.join(wanted, "set_id").select("doc_id", "set_id"), like), "compared-sets")
         common = F.size(F.array_intersect("set_a", "set_b"))
         return fitting.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b").where(
             100 * common >= like.percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
-    labels = linked_components(shared_keys(members), similar)
+    labels = linked_components(shared_keys(members), signs, may_link, similar)
     labelled = described.select("doc_id", "n_shingles", F.col("set_id").alias("id")).join(labels, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id").alias("component"))
     firsts = labelled.groupBy("component").agg(F.min("doc_id").alias("first"))
@@ -128,6 +138,34 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))
 
 
+def prefix_size(n: Column, like: Similarity) -> Column:
+    """Shingles in the prefix of a set of ``n``."""
+    return n - F.ceil(n * like.percent / 100) + 1
+
+
+def enough_in_common(n_x: Column, n_y: Column, common: Column, like: Similarity) -> Column:
+    """Whether two sets with ``common`` prefix shingles can be similar.
+
+    Other shared shingles lie behind the end of one of the prefixes, so they are at most
+    as many as the longer rest of the two sets.
+    """
+    rest = F.greatest(n_x - prefix_size(n_x, like), n_y - prefix_size(n_y, like))
+    return (100 + like.percent) * (common + rest) >= like.percent * (n_x + n_y)
+
+
+def near_prefixes(pairs: DataFrame, described: DataFrame, like: Similarity) -> DataFrame:
+    """The ``pairs`` whose prefixes have enough in common for their sets to be similar."""
+    pairs = stored(pairs, "sized-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    found = described.select("set_id", "n_shingles", "prefix", id_filter(ids).alias("listed")) \
+        .where(may_be_in(F.col("listed"), F.col("set_id"))).join(ids, "set_id", "left_semi") \
+        .groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    found = stored(found, "compared-prefixes")
+    common = F.size(F.array_intersect("prefix_a", "prefix_b"))
+    return pairs.join(found.toDF("a", "n_a", "prefix_a"), "a").join(found.toDF("b", "n_b", "prefix_b"), "b").where(
+        enough_in_common(F.col("n_a"), F.col("n_b"), common, like)).select("a", "b", "n_a", "n_b")
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
     """``set_id`` and ``shingles`` of the documents that ``wanted`` (``doc_id``, ``set_id``) lists."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

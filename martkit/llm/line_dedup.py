@@ -34,6 +34,22 @@ def segment_keys(line: Column, edits: int = EDITS) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def parity(units: Column) -> Column:
+    """64 bits, each the parity of the units (words or characters) that hash to it."""
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(x), F.lit(64)).cast("int"))
+    return F.aggregate(units, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(bit(x)))
+
+
+def close_lines(x: Column, y: Column, edits: int) -> Column:
+    """Whether two lines (structs of :func:`near_lines`) are within ``edits`` edits.
+
+    An edit changes at most three word parities and two character parities, which spares
+    most pairs the distance.  The distance looks at cells near the diagonal alone.
+    """
+    differ = lambda name: F.bit_count(x[name].bitwiseXOR(y[name]))
+    return (differ("words") <= 3 * edits) & (differ("chars") <= 2 * edits) & (F.levenshtein(x["line"], y["line"], edits) >= 0)
+
+
 def lines_of(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Long enough lines: ``doc_id``, ``line_no`` (from 0), ``line`` and ``line_id`` (its hash)."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -44,18 +60,13 @@ def near_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS)
     """Groups of distinct lines that links of at most ``edits`` edits connect: ``id``, ``component``."""
     lines = lines_of(docs, min_chars).select("line_id", "line")
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
-    keyed = distinct.select(F.col("line_id").alias("id"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-
-    def close(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "line-pairs")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = lines.select("*", id_filter(ids).alias("listed")).where(may_be_in(F.col("listed"), F.col("line_id"))) \
-            .join(ids, F.col("line_id") == F.col("id"), "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
-        texts = stored(texts, "line-texts")
-        return pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b") \
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
-
-    return linked_components(shared_keys(keyed), close)
+    shared = shared_keys(distinct.select(F.col("line_id").alias("id"), F.explode(segment_keys(F.col("line"), edits)).alias("key")))
+    ids = shared.select("id").distinct()
+    texts = lines.select("*", id_filter(ids).alias("listed")).where(may_be_in(F.col("listed"), F.col("line_id"))) \
+        .join(ids, F.col("line_id") == F.col("id"), "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    signs = texts.select(F.col("line_id").alias("id"), F.struct(
+        parity(F.split("line", " ")).alias("words"), parity(F.split("line", "")).alias("chars"), "line").alias("sign"))
+    return linked_components(shared, signs, lambda x, y: close_lines(x, y, edits), lambda pairs: pairs)
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Connected groups of similar items, found through shared keys without listing all pairs.
 
 Items that may be similar share a key.  Each key's items are first compared with its
-smallest item alone, and what is alike is joined into components.  Only keys whose
+best connected item alone, and what is alike is joined into components.  Only keys whose
 items still lie in different components are then compared in full, across components.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.common import stored
@@ -43,24 +43,47 @@ def components(links: DataFrame) -> DataFrame:
 def shared_keys(keyed: DataFrame) -> DataFrame:
     """The rows of ``keyed`` (``id``, ``key``) whose key has several ids, stored."""
     same = Window.partitionBy("key")
-    return stored(keyed.withColumn("hub", F.min("id").over(same)).withColumn("last", F.max("id").over(same))
-                  .where("hub < last").select("id", "key", "hub"), "shared-keys")
+    return stored(keyed.withColumn("lo", F.min("id").over(same)).withColumn("hi", F.max("id").over(same))
+                  .where("lo < hi").select("id", "key"), "shared-keys")
 
 
-def linked_components(shared: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _centres(members: DataFrame) -> DataFrame:
+    """The best connected item of each key: ``key``, ``centre``, ``centre_component``.
+
+    An item counts as connected by the sizes of its keys.  The text from which many
+    copies were edited keeps all its keys, so it comes before the copies.
+    """
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    degrees = members.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("degree"))
+    return members.join(degrees, "id").groupBy("key").agg(
+        F.max(F.struct("degree", "id", "component", "sign")).alias("best")).select(
+            "key", F.col("best.id").alias("centre"), F.col("best.component").alias("centre_component"),
+            F.col("best.sign").alias("centre_sign"))
+
+
+def linked_components(shared: DataFrame, signs: DataFrame, may_link: Callable[[Column, Column], Column],
+                      similar: Callable[[DataFrame], DataFrame], rounds: int = 1) -> DataFrame:
     """Components of the links that ``similar`` finds among items with a common key.
 
-    ``shared`` comes from :func:`shared_keys`.  ``similar`` takes distinct pairs ``a``,
-    ``b`` (a > b) and returns those alike.
+    ``shared`` comes from :func:`shared_keys`; ``signs`` has ``id`` and ``sign``, a short
+    description by which ``may_link`` rules pairs out before they leave the join.  ``similar`` takes distinct pairs ``a``, ``b`` (a > b) and returns those
+    alike.  ``rounds`` times, each key's items are compared
+    with its centre alone; what then lies in different components is compared in full.
     """
-    stars = shared.where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(similar(stars), "similar")
-    found = components(links)
-    labelled = shared.join(found, "id", "left").select("id", "key", "hub", F.coalesce("component", "id").alias("component"))
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    left = stored(labelled.join(open_keys.select("key"), "key"), "open-keys")
-    one, other = left.alias("x"), left.alias("y")
+    members = stored(shared.join(signs, "id").withColumn("component", F.col("id")), "signed-keys")
+    links = None
+    ordered = (F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+    for _ in range(rounds):
+        pairs = members.join(_centres(members), "key").where("component <> centre_component") \
+            .where(may_link(F.col("sign"), F.col("centre_sign"))) \
+            .select(F.col("id").alias("x"), F.col("centre").alias("y")).select(*ordered).distinct()
+        new = stored(similar(pairs), "similar")
+        links = new if links is None else links.unionAll(new)
+        members = members.drop("component").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        open_keys = members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+        members = stored(members.join(open_keys.select("key"), "key"), "open-keys")
+    one, other = members.alias("x"), members.alias("y")
     rest = one.join(other, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id"))
-                    & (F.col("x.component") != F.col("y.component")) & (F.col("y.id") != F.col("x.hub"))) \
+                    & (F.col("x.component") != F.col("y.component")) & may_link(F.col("x.sign"), F.col("y.sign"))) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     return components(links.unionAll(similar(rest)))
