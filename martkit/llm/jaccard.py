@@ -61,7 +61,7 @@ def shingle_counts(docs: DataFrame, like: Similarity) -> np.ndarray:
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"bucket": found, "n": counts[found]})
 
-    found = docs.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     table = np.zeros(like.buckets, np.int64)
     table[found["bucket"]] = found["n"]
     return table

@@ -70,7 +70,7 @@ def train(docs: DataFrame, model: LanguageModel = LanguageModel()) -> pd.DataFra
     table = kept[0]
     for more in kept[1:]:
         table = table.unionAll(more)
-    return table.select("size", "gram", F.explode("langs").alias("x")).select("size", "gram", "x.*").toPandas()
+    return table.select("size", "gram", F.explode("langs").alias("x")).select("size", "gram", "x.*").toArrow().to_pandas()
 
 
 class Scorer:

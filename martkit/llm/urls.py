@@ -122,7 +122,7 @@ def threshold(scored: DataFrame) -> float:
     Works on counts per hundredth of a score; without URLs of both kinds it is 0.
     """
     cells = scored.groupBy(F.round("score", 2).alias("score")).agg(
-        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")).toPandas().sort_values("score")
+        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")).toArrow().to_pandas().sort_values("score")
     if not cells["yes"].sum() or not cells["no"].sum():
         return 0.0
     right = 1 - (cells["yes"].cumsum() - cells["yes"]) / cells["yes"].sum() \
@@ -143,7 +143,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], model: UrlModel = UrlM
         "text", F.concat("host", "path"))
     labelled = parts.where("ruled IS NOT NULL").select("text", (F.col("ruled.verdict") == "allow").alias("accepted"))
     kept_out = F.pmod(F.crc32("text"), F.lit(model.held_out)) == 0
-    counts = count_grams(labelled.where(~kept_out), model).toPandas()
+    counts = count_grams(labelled.where(~kept_out), model).toArrow().to_pandas()
     least = threshold(with_scores(labelled.where(kept_out), counts, model))
     return with_scores(parts, counts, model).select("row", "host", "path", F.col("ruled.rule").alias("rule"), F.coalesce(
         "ruled.verdict", F.when(F.col("score") >= least, "allow").otherwise("block")).alias("verdict"), "score")
