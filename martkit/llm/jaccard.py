@@ -69,7 +69,7 @@ def shingle_counts(docs: DataFrame, like: Similarity) -> np.ndarray:
 
 def prefixes(docs: DataFrame, like: Similarity) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (hash of the set), ``group_id`` (of prefix and size),
-    ``prefix`` and ``bits`` (256 bits, set where prefix shingles hash to)."""
+    ``prefix`` and ``bits`` (512 bits, set where prefix shingles hash to)."""
     frequent = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, like))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,8 +81,8 @@ def prefixes(docs: DataFrame, like: Similarity) -> DataFrame:
                 size = len(found)
                 order = np.argsort(counts[found % np.uint64(like.buckets)], kind="stable")
                 first = found[order[: size + (-like.percent * size // 100) + 1 if size else 0]]
-                bits = np.zeros(256, np.uint8)
-                bits[first % np.uint64(256)] = 1
+                bits = np.zeros(512, np.uint8)
+                bits[first % np.uint64(512)] = 1
                 rows.append((doc_id, size, _digest(found, 0), _digest(first, size), first.view(np.int64),
                              np.packbits(bits).view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "group_id", "prefix", "bits"])
@@ -117,14 +117,16 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     signs = sets.select(F.col("set_id").alias("id"), F.struct("n", "bits").alias("sign"))
 
     def may_link(x: Column, y: Column) -> Column:
-        """Whether size and prefix bits leave room for similarity; each bit of ``x`` alone is a shingle of ``x`` alone."""
-        alone = sum(F.bit_count(F.get(x["bits"], F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y["bits"], F.lit(i))))) for i in range(4))
+        """Whether size and prefix bits leave room for similarity; a bit that one set alone has is a shingle it alone has."""
+        only = lambda one, other: sum(F.bit_count(F.get(one["bits"], F.lit(i)).bitwiseAND(
+            F.bitwise_not(F.get(other["bits"], F.lit(i))))) for i in range(8))
+        common = F.least(prefix_size(x["n"], like) - only(x, y), prefix_size(y["n"], like) - only(y, x))
         sizes = 100 * F.least(x["n"], y["n"]) >= like.percent * F.greatest(x["n"], y["n"])
-        return sizes & enough_in_common(x["n"], y["n"], prefix_size(x["n"], like) - alone, like)
+        return sizes & enough_in_common(x["n"], y["n"], common, like)
 
     def similar(pairs: DataFrame) -> DataFrame:
         fitting = stored(near_prefixes(pairs, described, like), "set-pairs")
-        wanted = fitting.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = ids_of(fitting)
         found = stored(shingle_sets(docs, sets.join(wanted, "set_id").select("doc_id", "set_id"), like), "compared-sets")
         common = F.size(F.array_intersect("set_a", "set_b"))
         return fitting.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b").where(
@@ -138,6 +140,11 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))
 
 
+def ids_of(pairs: DataFrame) -> DataFrame:
+    """The distinct sets in ``pairs``, as ``set_id``."""
+    return pairs.select(F.col("a").alias("set_id")).distinct().union(pairs.select("b").distinct()).distinct()
+
+
 def prefix_size(n: Column, like: Similarity) -> Column:
     """Shingles in the prefix of a set of ``n``."""
     return n - F.ceil(n * like.percent / 100) + 1
@@ -156,7 +163,7 @@ def enough_in_common(n_x: Column, n_y: Column, common: Column, like: Similarity)
 def near_prefixes(pairs: DataFrame, described: DataFrame, like: Similarity) -> DataFrame:
     """The ``pairs`` whose prefixes have enough in common for their sets to be similar."""
     pairs = stored(pairs, "sized-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    ids = ids_of(pairs)
     found = described.select("set_id", "n_shingles", "prefix", id_filter(ids).alias("listed")) \
         .where(may_be_in(F.col("listed"), F.col("set_id"))).join(ids, "set_id", "left_semi") \
         .groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
