@@ -1,16 +1,8 @@
-"""Aggregate expressions with fixed, order-independent results.
-
-Summing doubles in a different order (other partitioning, another engine)
-changes the last bits of the result.  Money columns carry at most a few
-decimals, so sums here add whole micro-units (value x 10^6, rounded to the
-nearest integer): exact integers that any order adds to the same total.
-
-Bigint micro-unit sums run in Spark's fast hash aggregate.  A bigint holds
-9.2 x 10^12 currency units, far above any one invoice, customer-day or
-customer-year, so fine-grained levels add bigints; the final level, whose
-groups can be as large as the whole business, adds them as ``decimal(38,0)``
-and converts once to a double.  An overflow can only raise (ANSI mode),
-never wrap.
+"""Aggregate expressions over doubles that skip NaN values like nulls.
+
+Sums are plain double sums: any magnitude counts and an infinite value gives an
+infinite sum.  Adding in another order can change the last bits, so compare results
+with a tolerance.
 """
 
 from __future__ import annotations
@@ -18,38 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICRO = 1_000_000
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def micro_units(c: str | Column) -> Column:
-    """A double as whole micro-units (bigint); NaN and null become null."""
-    x = _col(c)
-    return F.when(~F.isnan(x), F.rint(x * MICRO)).cast("bigint")
-
-
-def sum_micro(c: str | Column) -> Column:
-    """Fine-grained partial sum of a double column in micro-units (bigint; null over no values)."""
-    return F.sum(micro_units(c))
-
-
-def micro_total(c: str | Column) -> Column:
-    """Final sum of micro-unit partials as a double (null over no values)."""
-    total = F.sum(_col(c).cast("decimal(38,0)"))
-    return (total / F.lit(MICRO)).cast("double")
-
-
-def exact_sum(c: str | Column, skip_nan: bool = True) -> Column:
-    """Sum of a double column in one aggregation, order-independent; null over no values.
+def number_sum(c: str | Column, skip_nan: bool = True) -> Column:
+    """Sum of a double column; null over no values.
 
     With ``skip_nan`` NaN values are ignored like nulls; otherwise a NaN
-    anywhere makes the sum NaN, as a plain double sum would.
+    anywhere makes the sum NaN.
     """
     x = _col(c)
-    total = (F.sum(micro_units(x).cast("decimal(38,0)")) / F.lit(MICRO)).cast("double")
-    if skip_nan:
-        return total
-    return F.when(F.count_if(F.isnan(x)) > 0, F.lit(float("nan"))).otherwise(total)
+    return F.sum(F.when(~F.isnan(x), x)) if skip_nan else F.sum(x)

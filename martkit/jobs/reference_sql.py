@@ -31,8 +31,8 @@ def date_key(expr: str) -> str:
 
 
 def money_sum(expr: str) -> str:
-    """SQL for an exact sum skipping NULL and NaN, as a DOUBLE."""
-    return f"CAST(SUM(CAST(CASE WHEN NOT isnan({expr}) THEN {expr} END AS DECIMAL(32,6))) AS DOUBLE)"
+    """SQL for a sum skipping NULL and NaN, as a DOUBLE."""
+    return f"SUM(CASE WHEN NOT isnan({expr}) THEN CAST({expr} AS DOUBLE) END)"
 
 
 CURRENT_LINES = current_cte("cur_lines", "invoice_lines", "InvoiceLineID", LINE_RANK)

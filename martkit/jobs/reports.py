@@ -278,15 +278,14 @@ def stock_item_abc_classes(spark: SparkSession, zone: str) -> DataFrame:
 
 STOCK_ITEM_ABC_CLASSES_SQL = f"""{FACT_CTES},
 items AS (SELECT CAST(floor(InvoiceDateKey / 10000) AS INTEGER) AS Year, StockItemKey,
-                 SUM(CAST(CASE WHEN NOT isnan(SalesAmount) THEN SalesAmount END AS DECIMAL(32,6))) AS amt
+                 SUM(CASE WHEN NOT isnan(SalesAmount) THEN SalesAmount END) AS amt
           FROM fact WHERE InvoiceDateKey IS NOT NULL GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY Year ORDER BY amt DESC, StockItemKey) AS rank,
-             coalesce(SUM(amt) OVER (PARTITION BY Year ORDER BY amt DESC, StockItemKey
+r AS (SELECT *, row_number() OVER (PARTITION BY Year ORDER BY round(amt, 6) DESC, StockItemKey) AS rank,
+             coalesce(SUM(amt) OVER (PARTITION BY Year ORDER BY round(amt, 6) DESC, StockItemKey
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
              SUM(amt) OVER (PARTITION BY Year) AS total
       FROM items WHERE amt IS NOT NULL),
-s AS (SELECT *, CASE WHEN total <> 0 THEN CAST(CAST(before * 1000000 AS BIGINT) AS DOUBLE)
-                                          / CAST(CAST(total * 1000000 AS BIGINT) AS DOUBLE) END AS prior_share FROM r)
+s AS (SELECT *, CASE WHEN total <> 0 THEN before / total END AS prior_share FROM r)
 SELECT Year, StockItemKey, CAST(rank AS INTEGER) AS rank, CAST(amt AS DOUBLE) AS SalesAmount, prior_share,
        CASE WHEN prior_share < 0.80 THEN 'A' WHEN prior_share < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM s"""

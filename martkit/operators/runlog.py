@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.aggregates import exact_sum
+from martkit.functions.aggregates import number_sum
 
 BATCH_KEYS = ("batch_id", "master_notebook")
 
@@ -69,7 +69,7 @@ def notebook_duration_stats(log: DataFrame) -> DataFrame:
     return (distinct.groupBy("notebook")
                     .agg(F.count(F.lit(1)).alias("runs"),
                          F.count_if(~succeeded()).alias("failed_runs"),
-                         F.try_divide(exact_sum("execution_time"),
+                         F.try_divide(number_sum("execution_time"),
                                       F.count("execution_time")).alias("avg_execution_time"),
                          F.max("execution_time").alias("max_execution_time")))
 

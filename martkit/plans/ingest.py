@@ -26,7 +26,7 @@ from martkit.sinks import versions
 from martkit.sinks.files import with_batch_tags, write_table
 from martkit.sources.readers import read_control_table, read_raw
 
-MERGE_MODES = ("upsert", "merge", "deleteinsert", "delete_insert")
+MERGE_MODES = ("upsert", "merge", "deleteinsert", "delete_insert", "delete-insert")
 LANDED_PATTERN = r"([0-9]{4})/([0-9]{2})/([0-9]{2})"
 
 

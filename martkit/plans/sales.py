@@ -26,20 +26,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.aggregates import micro_total, sum_micro
+from martkit.functions.aggregates import number_sum
+from martkit.session import checkpoint_root
 from martkit.functions.dates import date_key, quarter_no, strict_iso_date, year_of_key, month_of_key
 from martkit.operators.current import current_customers, current_invoice_headers, current_invoice_lines
 from martkit.plans.star import customer_geography, is_salesperson
 
 
 def _money(c: Column | str) -> Column:
-    return sum_micro(c)
+    return number_sum(c)
 
 
 def invoice_totals(lines: DataFrame, keys: Sequence[str] = (), current: bool = True) -> DataFrame:
     """Per ``InvoiceID`` (and ``keys``) of current lines: Lines, Quantity, SalesAmount, LineProfit.
 
-    SalesAmount and LineProfit are exact micro-unit partial sums (NaN and
+    SalesAmount and LineProfit are partial sums (NaN and
     null skipped); ``_profit_nan`` counts NaN profits so the final sum can
     still turn NaN.
     """
@@ -77,17 +78,17 @@ def _finals(measures: Sequence[str]) -> list[Column]:
         elif m == "Quantity":
             out.append(F.sum("Quantity").cast("bigint").alias("Quantity"))
         elif m == "SalesAmount":
-            out.append(micro_total("SalesAmount").alias("SalesAmount"))
+            out.append(number_sum("SalesAmount").alias("SalesAmount"))
         elif m == "LineProfit":
             out.append(F.when(F.sum("_profit_nan") > 0, F.lit(float("nan")))
-                        .otherwise(micro_total("LineProfit")).alias("LineProfit"))
+                        .otherwise(number_sum("LineProfit")).alias("LineProfit"))
         else:
             raise ValueError(m)
     return out
 
 
 def _partials(measures: Sequence[str]) -> list[Column]:
-    """Re-aggregate first-level totals into fine-grained groups (micro-units stay bigint)."""
+    """Re-aggregate first-level totals into fine-grained groups."""
     out = [F.sum("Lines").alias("Lines")]
     if "Quantity" in measures:
         out.append(F.sum("Quantity").alias("Quantity"))
@@ -294,7 +295,7 @@ def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: Data
     out = [F.sum(f"{c}_count").cast("bigint").alias(f"{c}_count") for c in SUMMARY_COUNTS]
     for m in SUMMARY_SUMS:
         out.append((F.sum(f"{m}_sum").cast("bigint") if m in ("CustomerPurchaseOrderNumber", "Quantity")
-                    else micro_total(f"{m}_sum")).alias(f"{m}_sum"))
+                    else number_sum(f"{m}_sum")).alias(f"{m}_sum"))
     return joined.groupBy("SalesTerritory", F.col("Year").cast("int").alias("Year")).agg(*out)
 
 
@@ -385,9 +386,9 @@ def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers
                .groupBy("CustomerCategoryName", "Year", "QuarterNo")
                .agg(F.sum("invoices").cast("bigint").alias("invoices"),
                     F.sum("credit_notes").cast("bigint").alias("credit_notes"),
-                    micro_total("SalesAmount").alias("SalesAmount"),
-                    micro_total("credit_amount").alias("credit_amount"),
-                    micro_total("_abs").alias("_abs")))
+                    number_sum("SalesAmount").alias("SalesAmount"),
+                    number_sum("credit_amount").alias("credit_amount"),
+                    number_sum("_abs").alias("_abs")))
     return grouped.select(
         "CustomerCategoryName", "Year", "QuarterNo", "invoices", "credit_notes",
         (F.col("credit_notes") / F.col("invoices")).alias("credit_note_rate"),
@@ -451,9 +452,11 @@ def stock_item_abc_classes(headers: DataFrame, lines: DataFrame, ranges: int = 6
                 .groupBy(year_of_key("InvoiceDateKey").alias("Year"), F.col("StockItemID").alias("StockItemKey"))
                 .agg(F.sum("SalesAmount").alias("_amt"))
                 .where(F.col("_amt").isNotNull()))
-    order = [F.col("_amt").desc(), F.col("StockItemKey").asc()]
+    order = [F.round("_amt", 6).desc(), F.col("StockItemKey").asc()]  # sums that differ in the last bits tie
     sliced = (items.repartitionByRange(ranges, F.col("Year"), *order)
                    .withColumn("_slice", F.spark_partition_id()))
+    checkpoint_root(sliced.sparkSession)
+    sliced = sliced.checkpoint()  # both uses below must see the same slices
     before = Window.partitionBy("_slice", "Year").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = (sliced.withColumn("_local_before", F.coalesce(F.sum("_amt").over(before), F.lit(0)))
                    .withColumn("_local_rank", F.row_number().over(Window.partitionBy("_slice", "Year").orderBy(*order))))
@@ -465,11 +468,11 @@ def stock_item_abc_classes(headers: DataFrame, lines: DataFrame, ranges: int = 6
                      .select(F.col("_slice").alias("_os"), F.col("Year").alias("_oy"), "_amt_offset", "_rank_offset",
                              "_year_amt"))
     joined = local.join(F.broadcast(offsets), (F.col("_slice") == F.col("_os")) & (F.col("Year") == F.col("_oy")))
-    prior = (joined["_amt_offset"] + joined["_local_before"]).cast("double") / joined["_year_amt"].cast("double")
+    prior = (joined["_amt_offset"] + joined["_local_before"]) / joined["_year_amt"]
     share = F.when(joined["_year_amt"] != 0, prior)
     return joined.select(
         "Year", "StockItemKey",
         (F.col("_rank_offset") + F.col("_local_rank")).cast("int").alias("rank"),
-        (F.col("_amt").cast("decimal(38,0)") / F.lit(1000000)).cast("double").alias("SalesAmount"),
+        F.col("_amt").alias("SalesAmount"),
         share.alias("prior_share"),
         F.when(share < 0.80, "A").when(share < 0.95, "B").otherwise("C").alias("abc_class"))

@@ -48,8 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise the
-    checkpoint directory already registered on the context; otherwise creates
-    a fresh local folder and registers it, so later calls agree.
+    checkpoint directory already registered on the context; otherwise, in local
+    mode alone, creates a fresh folder and registers it, so later calls agree.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
@@ -59,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from duck_compare import data_root
 from martkit.__main__ import find_job, main
 
 

@@ -1,4 +1,4 @@
-"""Dates, cleaning steps and exact sums on small rows built here, odd values included."""
+"""Dates, cleaning steps and sums on small rows built here, odd values included."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.functions.aggregates import exact_sum
+from martkit.functions.aggregates import number_sum
 from martkit.functions.dates import (calendar_between_years, calendar_covering, date_key, strict_date_time,
                                      strict_iso_date, with_date_attributes)
 from martkit.operators import clean
 
 
 def test_strict_iso_date_rejects_everything_but_exact_valid_days(spark):
-    texts = ["2024-02-29", "2024-02-30", "2024-5-3", "2024-05-03 10:00:00", " 2024-05-03", "junk", "", None,
+    texts = ["2024-02-29", "2024-02-30", "2024-5-3", "2024-02-29\n", "2024-05-03 10:00:00", " 2024-05-03", "junk", "", None,
              "03/05/2024", "2023-13-01"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.d for r in df.select("t", strict_iso_date("t").alias("d")).collect()}
@@ -96,14 +96,13 @@ def test_cast_columns_turns_bad_values_into_nulls(spark):
     assert [(r.n, r.t) for r in rows] == [(12, dt.datetime(2024, 1, 2)), (None, None)]
 
 
-def test_exact_sum_skips_nan_and_null_and_is_order_free(spark):
-    values = [0.1] * 10 + [None, float("nan")]
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
-    row = df.agg(exact_sum("x").alias("s"), exact_sum("x", skip_nan=False).alias("n")).first()
-    assert row.s == 1.0
+def test_number_sum_skips_nan_and_null_at_any_magnitude(spark):
+    df = spark.createDataFrame([(v,) for v in [1e-7] * 10 + [None, float("nan")]], "x double").repartition(5)
+    row = df.agg(number_sum("x").alias("s"), number_sum("x", skip_nan=False).alias("n")).first()
+    assert row.s == pytest.approx(1e-6)
     assert math.isnan(row.n)
-    none = spark.createDataFrame([(None,)], "x double").agg(exact_sum("x").alias("s")).first()
-    assert none.s is None
+    odd = spark.createDataFrame([(1.0, None), (float("inf"), None)], "x double, y double")
+    assert tuple(odd.agg(number_sum("x"), number_sum("y")).first()) == (float("inf"), None)
 
 
 def test_drop_duplicates_treats_nulls_and_nan_as_equal(spark):

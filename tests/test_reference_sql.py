@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from duck_compare import assert_same_rows
 from martkit.jobs import files, ingest, models, quality, reports, runlog, semantic, star
 
 JOBS = [
