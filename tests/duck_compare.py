@@ -21,7 +21,7 @@ def data_root() -> str:
 def norm(v):
     """A value that sums in another order still equal: 10 significant digits."""
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else float(f"{v:.10g}") + 0.0
+        return "NaN" if math.isnan(v) else float(f"{round(v, 9):.10g}") + 0.0
     return v
 
 
