@@ -14,6 +14,7 @@ import argparse
 import sys
 
 from martkit.jobs import files, ingest, models, quality, reports, runlog, semantic, star
+from martkit.operators.quality import enforce
 from martkit.session import build_session
 from martkit.sinks.files import write_table
 
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     result = find_job(args.job)(spark, args.zone)
     write_table(result, args.output, args.format, "overwrite",
                 options={"header": "true"} if args.format == "csv" else None)
+    if args.job == "check_report":
+        enforce(result)  # after writing, so that a failed run leaves its report
     return 0
 
 

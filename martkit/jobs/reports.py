@@ -79,6 +79,30 @@ FROM fact f LEFT JOIN sellers s ON f.SalespersonPersonKey = s.PersonID
 GROUP BY 1, 2, 3"""
 
 
+def salesperson_targets_vs_actuals(spark: SparkSession, zone: str) -> DataFrame:
+    """Monthly sales per salesperson against the sales target."""
+    return sales.salesperson_targets_vs_actuals(
+        _t(spark, zone, "salesperson_targets"), _t(spark, zone, "people"),
+        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"))
+
+
+SALESPERSON_TARGETS_VS_ACTUALS_SQL = f"""{FACT_CTES},
+sellers AS (SELECT PersonID, FullName FROM people WHERE CAST(IsSalesperson AS INTEGER) = 1),
+goals AS (SELECT PersonID, TargetMonth, CASE WHEN NOT isnan(TargetAmount) THEN TargetAmount END AS amount,
+            row_number() OVER (PARTITION BY PersonID, TargetMonth ORDER BY LastEditedWhen DESC,
+              CASE WHEN NOT isnan(TargetAmount) THEN TargetAmount END DESC NULLS LAST) AS rn
+          FROM salesperson_targets),
+s AS (SELECT p.PersonID AS k, p.FullName, CAST(floor(f.InvoiceDateKey / 100) AS INTEGER) AS m,
+        {money_sum('f.SalesAmount')} AS amount
+      FROM fact f LEFT JOIN sellers p ON f.SalespersonPersonKey = p.PersonID GROUP BY 1, 2, 3),
+t AS (SELECT p.PersonID AS k, p.FullName, g.TargetMonth AS m, SUM(g.amount) AS amount
+      FROM goals g LEFT JOIN sellers p ON g.PersonID = p.PersonID WHERE rn = 1 GROUP BY 1, 2, 3)
+SELECT coalesce(s.k, t.k) AS SalesPersonKey, coalesce(s.FullName, t.FullName) AS FullName, coalesce(s.m, t.m) AS Month,
+       coalesce(s.amount, 0.0) AS SalesAmount, t.amount AS TargetAmount,
+       CASE WHEN t.amount <> 0 THEN coalesce(s.amount, 0.0) / t.amount END AS Attainment
+FROM s FULL JOIN t ON s.k IS NOT DISTINCT FROM t.k AND s.m IS NOT DISTINCT FROM t.m"""
+
+
 def sales_by_delivery_method(spark: SparkSession, zone: str) -> DataFrame:
     """Sales per delivery method, keeping invoices whose method is missing or unknown."""
     return sales.sales_by_delivery_method(

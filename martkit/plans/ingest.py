@@ -1,7 +1,7 @@
 """Loading raw extracts into the trusted zone.
 
-The raw-to-trusted load reads a file, counts it, drops repeated rows,
-renames, parses dates, zeroes nulls, stamps lineage and writes the trusted
+The raw-to-trusted load reads a file, counts it, drops repeated rows, casts
+to declared types, renames, parses dates, zeroes nulls, stamps lineage and writes the trusted
 table under a save mode or a merge.  Incremental loads (extract replay,
 delete-insert, watermark appends, history appends) write new table states
 through :mod:`martkit.sinks.versions` or plain appends and record what they
@@ -11,13 +11,13 @@ applied, so a rerun after a stop neither repeats nor skips work.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.operators import clean, merge
 from martkit.operators.current import current_rows
@@ -45,6 +45,10 @@ class LoadSpec:
     null_conversion_columns: str | None = None
     target_name: str | None = None
     partition_by: tuple[str, ...] = ()
+    #: Types of text columns under their raw names, as in ``"id bigint, price double"``.
+    column_types: str | None = None
+    #: Whether fields of a CSV file may hold line breaks; without them, large files split.
+    multi_line: bool = True
 
     @property
     def raw_path(self) -> str:
@@ -52,31 +56,46 @@ class LoadSpec:
 
 
 def clean_raw(df: DataFrame, rename: str | None = None, to_date: str | None = None,
-              null_columns: str | None = None) -> DataFrame:
-    """Drop repeated rows, then rename, parse dates and zero nulls (lists use the new names)."""
+              null_columns: str | None = None, types: str | None = None) -> DataFrame:
+    """Drop repeated rows, cast to ``types``, then rename, parse dates and zero nulls.
+
+    ``types`` uses the raw names, the other lists the new ones.  Rows are compared before
+    the cast, so rows that differ only in how a value is written all stay.
+    """
     return (df.transform(clean.drop_duplicates)
+              .transform(lambda d: with_types(d, types))
               .transform(lambda d: clean.rename_columns(d, rename))
               .transform(lambda d: clean.parse_dates(d, to_date))
               .transform(lambda d: clean.fill_null_zero(d, null_columns)))
 
 
+def with_types(df: DataFrame, types: str | None) -> DataFrame:
+    """``df`` with the columns that ``types`` declares cast; text that does not convert becomes null."""
+    declared = StructType.fromDDL(types).fields if types else []
+    missing = [f.name for f in declared if clean.resolve(df, f.name) is None]
+    if missing:
+        raise ValueError(f"typed columns not found: {missing}")
+    return df.withColumns({name: F.col(clean.quote(name)).try_cast(f.dataType)
+                           for f in declared if (name := clean.resolve(df, f.name))}) if declared else df
+
+
 def raw_to_trusted(spark: SparkSession, spec: LoadSpec, load_instant: dt.datetime,
                    zone: str = "Australia/Sydney", raw: DataFrame | None = None) -> int:
     """Load one raw file into its trusted table; returns the source row count before cleaning.
 
     An empty source writes nothing and leaves an existing target untouched.
-    The count is observed during the write, so the source is scanned once
-    (plus a one-row emptiness probe).  ``overwrite`` reruns give the same
+    The count is a pass of its own, so tasks that run again never count twice.
+    CSV columns stay text unless ``column_types`` declares them: codes keep their
+    leading zeros.  ``overwrite`` reruns give the same
     table; ``upsert`` and ``deleteinsert`` merge on ``key_columns`` into a
     versioned target.  ``partition_by`` lays the target out in folders by
     those columns so later reads prune partitions.
     """
-    src = raw if raw is not None else read_raw(spark, spec.raw_path)
-    if src.isEmpty():
+    src = raw if raw is not None else read_raw(spark, spec.raw_path, infer_schema=False, multi_line=spec.multi_line)
+    rows = src.count()
+    if not rows:
         return 0
-    seen = Observation(f"source_rows_{uuid.uuid4().hex}")
-    counted = src.observe(seen, F.count(F.lit(1)).alias("rows"))
-    out = (clean_raw(counted, spec.rename_columns, spec.to_date_columns, spec.null_conversion_columns)
+    out = (clean_raw(src, spec.rename_columns, spec.to_date_columns, spec.null_conversion_columns, spec.column_types)
            .transform(lambda d: clean.stamp_ingest(d, spec.raw_file, load_instant, zone)))
     mode = spec.mode.strip().lower()
     if mode in MERGE_MODES:
@@ -86,7 +105,7 @@ def raw_to_trusted(spark: SparkSession, spec: LoadSpec, load_instant: dt.datetim
                     "upsert" if mode in ("upsert", "merge") else "deleteinsert", fmt=spec.fmt)
     else:
         write_table(out, spec.target_path, spec.fmt, mode, partition_by=spec.partition_by or None)
-    return int(seen.get["rows"])
+    return rows
 
 
 def apply_merge(spark: SparkSession, root: str, source: DataFrame, keys: str | Sequence[str],
@@ -103,11 +122,20 @@ def apply_merge(spark: SparkSession, root: str, source: DataFrame, keys: str | S
     return versions.commit(spark, root, nxt, items, fmt, base=base)
 
 
+def read_trusted(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The trusted table at ``path``, whichever write mode loaded it."""
+    merged = versions.read_current(spark, path, fmt)
+    return spark.read.format(fmt).load(path) if merged is None else merged
+
+
 def control_specs(control: DataFrame, raw_root: str, trusted_root: str) -> list[LoadSpec]:
-    """Control rows to load specs (control rows are few: one per file to load)."""
+    """Control rows to load specs (control rows are few: one per file to load).
+
+    Targets lie in a folder of their lakehouse, so equal names in two lakehouses stay apart.
+    """
     specs = []
     for r in control.collect():
-        target = r["OutputTrustedBlobFile"] or r["TargetName"]
+        target = "/".join(filter(None, (r["Trusted_Lakehouse"], r["OutputTrustedBlobFile"] or r["TargetName"])))
         specs.append(LoadSpec(
             raw_root=raw_root, raw_file=r["InputRawBlobFile"],
             target_path=f"{trusted_root.rstrip('/')}/{target}",
@@ -115,7 +143,8 @@ def control_specs(control: DataFrame, raw_root: str, trusted_root: str) -> list[
             mode=(r["OutputTrustedFileWriteMode"] or "overwrite").strip().lower(),
             key_columns=r["KeyColumns"] or None, rename_columns=r["RenameColumns"] or None,
             to_date_columns=r["ToDateColumns"] or None, null_conversion_columns=r["NullConversionColumns"] or None,
-            target_name=r["TargetName"]))
+            target_name=r["TargetName"], column_types=r["ColumnTypes"] or None,
+            multi_line=(r["MultiLine"] or "true").strip().lower() != "false"))
     return specs
 
 
@@ -170,7 +199,7 @@ def apply_extracts(spark: SparkSession, root: str, extracts: DataFrame, key: str
         rows = pending.where(F.col(file_col).isin(chunk)).withColumn("ELT_RawFile", F.col(file_col))
         latest = current_rows(rows, key, order=(file_col, "LastEditedWhen"))
         target = versions.read_version(spark, root, version, fmt)
-        nxt = latest if target is None else merge.upsert(target, latest, key, check=False)
+        nxt = latest if target is None else merge.replace_keys(target, latest, key)
         version = versions.commit(spark, root, nxt, chunk, fmt, base=version)
     return version
 

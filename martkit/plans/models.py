@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import quality
-from martkit.operators.runlog import update_where
+from martkit.operators.runlog import close_batches, update_where
 from martkit.sinks import versions
 from martkit.sinks.files import write_table
 
@@ -82,6 +82,12 @@ def close_batch(spark: SparkSession, batch_root: str, batch_id: str, job: str) -
     versions.commit(spark, batch_root, update_where(current, match, {"status": "closed"}), [f"close:{batch_id}"])
 
 
+def close_finished_batches(spark: SparkSession, batch_root: str, log: DataFrame) -> DataFrame:
+    """Close, in the stored batch table, the batches whose runs all succeeded; returns the new table."""
+    versions.commit(spark, batch_root, close_batches(versions.read_current(spark, batch_root), log))
+    return versions.read_current(spark, batch_root)
+
+
 def run_waves(spark: SparkSession, waves: Sequence[Sequence[Run]], batch_id: str, job: str,
               log_path: str, batch_root: str, parallelism: int = 5) -> DataFrame:
     """Run the waves in order with the failure gate; returns this batch's execution-log rows."""

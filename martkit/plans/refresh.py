@@ -1,9 +1,9 @@
 """Writing the curated star schema: dimensions first, then the fact.
 
-Each curated table is fully rebuilt from the trusted inputs and written by
-overwrite, so rerunning after a stop writes the same tables.  Dimensions
-keep columns a previous version had (schema merge); the fact replaces its
-table outright.
+Each curated table is fully rebuilt from the trusted inputs and written as a
+new version.  A write that fails leaves the last version current, and
+rerunning after a stop gives the same tables.  Dimensions keep columns a
+previous version had (schema merge); the fact replaces its table outright.
 """
 
 from __future__ import annotations
@@ -16,27 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.plans import star
-from martkit.sinks.files import overwrite_merge_schema, write_table
+from martkit.sinks import versions
+from martkit.sinks.files import merge_schema_frame
 from martkit.sources.tables import table_path
 
 
 def write_dimension(spark: SparkSession, df: DataFrame, zone: str, name: str) -> str:
-    """Overwrite a dimension in ``zone``, keeping old columns; returns its path."""
+    """Replace the rows of a dimension in ``zone``, keeping old columns; returns its path."""
     path = table_path(zone, name)
-    overwrite_merge_schema(spark, df, path)
+    old = versions.read_current(spark, path)
+    versions.commit(spark, path, df if old is None else merge_schema_frame(df, old.schema))
     return path
 
 
 def write_fact(df: DataFrame, zone: str, name: str = star.FACT_SALES) -> str:
-    """Overwrite the fact table in ``zone``; returns its path."""
+    """Replace the fact table in ``zone``; returns its path."""
     path = table_path(zone, name)
-    write_table(df, path, "parquet", "overwrite")
+    versions.commit(df.sparkSession, path, df)
     return path
 
 
 def row_counts(spark: SparkSession, zone: str, names) -> DataFrame:
     """``(table_name, row_count)`` of written tables, counted from the stored files."""
-    parts = [spark.read.parquet(table_path(zone, n)).groupBy().count()
+    parts = [versions.read_current(spark, table_path(zone, n)).groupBy().count()
              .select(F.lit(n).alias("table_name"), F.col("count").alias("row_count")) for n in names]
     return reduce(DataFrame.unionByName, parts)
 

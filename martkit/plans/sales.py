@@ -159,6 +159,30 @@ def sales_by_salesperson_year(headers: DataFrame, lines: DataFrame, people: Data
             .select("SalesPersonKey", "FullName", "Year", "invoices", "Lines", "SalesAmount", "LineProfit"))
 
 
+def salesperson_targets_vs_actuals(targets: DataFrame, people: DataFrame, headers: DataFrame,
+                                   lines: DataFrame) -> DataFrame:
+    """Monthly sales per salesperson beside the sales target, and the share of it reached.
+
+    Of a target sent again the latest counts, ties to the larger amount.  Sales and targets
+    of people who are not salespeople share a null key.  ``Attainment`` is null without a
+    target or with a target of 0.  Sales are summed per person and month before they meet
+    the targets, so nothing large is joined.
+    """
+    sold = invoice_sales(headers, lines, ["SalespersonPersonID"]).groupBy(
+        F.col("SalespersonPersonID").alias("PersonID"), month_of_key("InvoiceDateKey").alias("Month")).agg(
+            number_sum("SalesAmount").alias("SalesAmount"))
+    amount = F.when(~F.isnan("TargetAmount"), F.col("TargetAmount"))
+    wanted = targets.groupBy("PersonID", F.col("TargetMonth").alias("Month")).agg(
+        F.max(F.struct("LastEditedWhen", amount.alias("amount")))["amount"].alias("TargetAmount"))
+    sellers = people.where(is_salesperson()).select(F.col("PersonID").alias("SalesPersonKey"), "FullName")
+    both = sold.unionByName(wanted, allowMissingColumns=True)
+    return (both.join(sellers, F.col("PersonID") == F.col("SalesPersonKey"), "left")
+            .groupBy("SalesPersonKey", "FullName", "Month")
+            .agg(F.coalesce(number_sum("SalesAmount"), F.lit(0.0)).alias("SalesAmount"),
+                 F.sum("TargetAmount").alias("TargetAmount"))
+            .withColumn("Attainment", F.when(F.col("TargetAmount") != 0, F.col("SalesAmount") / F.col("TargetAmount"))))
+
+
 def sales_by_delivery_method(headers: DataFrame, lines: DataFrame, delivery_methods: DataFrame) -> DataFrame:
     """Lines, quantity and amount per delivery method; a missing or unknown method keeps its rows."""
     measures = ("Lines", "Quantity", "SalesAmount")

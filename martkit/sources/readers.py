@@ -129,11 +129,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             infer_schema: bool = True) -> DataFrame:
-    """Read a raw file choosing the reader from its extension (see :func:`file_format`)."""
+             infer_schema: bool = True, multi_line: bool = True) -> DataFrame:
+    """Read a raw file choosing the reader from its extension (see :func:`file_format`).
+
+    ``multi_line`` off lets Spark split large CSV files over many tasks; only files
+    without line breaks inside fields may be read so.  CSV files of one folder must have
+    their columns in the same order; reading fails on a header that differs.
+    """
     fmt = file_format(path)
     if fmt == "csv":
-        return read_csv(spark, path, header=True, infer_schema=infer_schema, schema=schema)
+        options = {"multiLine": str(multi_line).lower(), "enforceSchema": "false"}
+        return read_csv(spark, path, header=True, infer_schema=infer_schema, schema=schema, options=options)
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "orc":
@@ -165,7 +171,7 @@ def read_zone_file(spark: SparkSession, path: str, label: str | None = None) ->
 CONTROL_COLUMNS = ("InputRawBlobFile", "OutputTrustedBlobFile", "OutputTrustedFileFormat",
                    "OutputTrustedFileWriteMode", "KeyColumns", "TargetName", "Workspace", "Raw_Lakehouse",
                    "Trusted_Lakehouse")
-CONTROL_OPTIONAL = ("ToDateColumns", "NullConversionColumns", "RenameColumns")
+CONTROL_OPTIONAL = ("ToDateColumns", "NullConversionColumns", "RenameColumns", "ColumnTypes", "MultiLine")
 
 
 def read_control_table(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 RAW_TABLES = ("invoice_lines", "invoice_headers", "customer_accounts", "customer_categories", "buying_groups",
-              "delivery_methods", "cities", "state_provinces", "countries", "people", "calendar_dates", "run_log")
+              "delivery_methods", "cities", "state_provinces", "countries", "people", "calendar_dates", "run_log", "salesperson_targets")
 
 
 def data_root() -> str:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from martkit.plans import ingest
 from martkit.plans.models import Run, not_null_test, run_waves, unique_test
+from martkit.plans.refresh import write_dimension
 from martkit.sinks import versions
 from martkit.sinks.catalog import materialize_table, materialize_view
+from martkit.sources.readers import CONTROL_COLUMNS, CONTROL_OPTIONAL, read_raw
 from martkit.streaming.ingest import landed_rows, stream_to_trusted
 from martkit.streaming.runlog import keep_outcomes_current
 
@@ -26,7 +28,7 @@ def test_header_only_csv_counts_zero_and_leaves_target(spark, tmp):
     with open(f"{tmp}/raw/two.csv", "w") as fh:
         fh.write("a,b\n1,x\n1,x\n")
     target = f"{tmp}/trusted/t"
-    spec = ingest.LoadSpec(raw_root=f"{tmp}/raw", raw_file="two.csv", target_path=target)
+    spec = ingest.LoadSpec(raw_root=f"{tmp}/raw", raw_file="two.csv", target_path=target, column_types="a int")
     assert ingest.raw_to_trusted(spark, spec, LOAD) == 2
     assert spark.read.parquet(target).count() == 1
     empty = ingest.LoadSpec(raw_root=f"{tmp}/raw", raw_file="empty.csv", target_path=target)
@@ -35,6 +37,48 @@ def test_header_only_csv_counts_zero_and_leaves_target(spark, tmp):
     assert (row.a, row.ELT_RawFile, row.ELT_TrustedTimestamp) == (1, "two.csv", "2026-01-01 11:00:00")
 
 
+def test_csv_load_keeps_codes_dates_and_distinct_rows(spark, tmp):
+    os.makedirs(f"{tmp}/raw")
+    with open(f"{tmp}/raw/t.csv", "w") as fh:
+        fh.write("code,day,n\n007,2024-01-02,1.0\n7,2024-01-02,1.0\n7,02/01/2024,1.0\n7,02/01/2024,1.00\n7,02/01/2024,1.00\n")
+    spec = ingest.LoadSpec(raw_root=f"{tmp}/raw", raw_file="t.csv", target_path=f"{tmp}/t", to_date_columns="day", column_types="n double")
+    assert ingest.raw_to_trusted(spark, spec, LOAD) == 5
+    day = dt.date(2024, 1, 2)
+    got = sorted(((r.code, r.day, r.n) for r in ingest.read_trusted(spark, f"{tmp}/t").collect()), key=str)
+    assert got == sorted([("007", day, 1.0), ("7", day, 1.0), ("7", None, 1.0), ("7", None, 1.0)], key=str)
+
+
+def test_single_line_csv_splits_into_many_tasks(spark, tmp):
+    with open(f"{tmp}/big.csv", "w") as fh:
+        fh.write("a,b\n" + "1,some text\n" * 20_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        parts = read_raw(spark, f"{tmp}/big.csv", infer_schema=False, multi_line=False).select(
+            F.spark_partition_id().alias("p")).groupBy("p").count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(parts) > 5 and sum(p["count"] for p in parts) == 20_000
+
+
+def test_control_rows_of_two_lakehouses_stay_apart(spark):
+    row = ("r.csv", "t", "parquet", "delete-insert", "k", "t", "w", "raw")
+    control = spark.createDataFrame([(*row, lake, None, None, None, None, "false") for lake in ("a", "b")],
+                                    ", ".join(f"{c} string" for c in (*CONTROL_COLUMNS, *CONTROL_OPTIONAL)))
+    specs = ingest.control_specs(control, "/raw", "/trusted")
+    assert [(s.target_path, s.multi_line) for s in specs] == [("/trusted/a/t", False), ("/trusted/b/t", False)]
+
+
+def test_failed_dimension_write_keeps_the_old_table(spark, tmp):
+    write_dimension(spark, spark.createDataFrame([(1, "x")], "k int, gone string"), tmp, "Dim")
+    new = spark.createDataFrame([(2,)], "k int")
+    with pytest.raises(Exception, match="stopped"):
+        write_dimension(spark, new.withColumn("k", F.raise_error(F.lit("stopped")).cast("int")), tmp, "Dim")
+    assert [r.k for r in versions.read_current(spark, f"{tmp}/Dim.parquet").collect()] == [1]
+    write_dimension(spark, new, tmp, "Dim")
+    assert [tuple(r) for r in versions.read_current(spark, f"{tmp}/Dim.parquet").collect()] == [(2, None)]
+
+
 def test_load_modes_merge_on_keys(spark, tmp):
     raw = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     target = f"{tmp}/merged"

@@ -14,6 +14,7 @@ JOBS = [
     (reports, "date_hierarchy_rollup"), (reports, "sales_summary_defaults"), (reports, "top_customers_by_year"),
     (reports, "sales_year_over_year_by_territory"), (reports, "credit_note_rate_by_customer_category"),
     (reports, "customer_churn_by_quarter"), (reports, "stock_item_abc_classes"),
+    (reports, "salesperson_targets_vs_actuals"),
     (star, "dim_customer"), (star, "dim_date"), (star, "dim_delivery_method"), (star, "dim_sales_person"),
     (star, "fact_sales"), (star, "star_schema_refresh"),
     (semantic, "distinct_values"), (semantic, "date_attributes"), (semantic, "calendar"),
