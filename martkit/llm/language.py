@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.common import stored
+
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -65,6 +67,7 @@ def train(docs: DataFrame, model: LanguageModel = LanguageModel()) -> pd.DataFra
         count, "size int, gram string, lang string, n long").groupBy("size", "gram", "lang").agg(F.sum("n").alias("n"))
     each = counts.groupBy("size", "gram").agg(
         F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("lang", "n"))).alias("langs"))
+    each = stored(each, "gram-counts")  # read once per length below
     kept = [each.where(F.col("size") == n).orderBy(F.desc("n"), "gram").limit(model.entries)
             for n in range(model.longest + 1)]
     table = kept[0]
