@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.common import let
+from martkit.llm.common import let, stored
 
 #: Opening or short notices of common licences, by family.
 TEMPLATES = {
@@ -67,6 +67,8 @@ class LicenseScan:
     features: int = 1 << 14
     #: Paragraphs of ordinary text that train the model, about.
     sample: int = 20_000
+    #: Tasks that fit the model; each sends all coefficients once an iteration.
+    fit_tasks: int = 4
     #: Least probability of being a notice, raised by the calibration.
     min_probability: float = 0.5
     #: Least share of a template's word pairs that a paragraph must hold to confirm it.
@@ -109,7 +111,9 @@ def train(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> tuple[LogisticR
 
     rows = spark.createDataFrame(parts, "label double, paragraph string").unionAll(ordinary(0.0)) \
         .withColumn("tokens", tokens_of(F.col("paragraph"))) \
-        .withColumn("weight", F.when(F.col("label") > 0, 20.0).otherwise(1.0))
+        .select("label", F.when(F.col("label") > 0, 20.0).otherwise(1.0).alias("weight"), "tokens")
+    # The sample comes from every partition of the corpus, and the fit would visit them all each time.
+    rows = stored(rows.repartition(scan.fit_tasks), "license-sample")
     fit = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=40)
     model = fit.fit(_features(scan).transform(rows))
     others = with_probability(ordinary(rate), model, scan).agg(F.max("probability")).first()[0]
