@@ -51,6 +51,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` stored as ``row_key`` (never null, its own for each row) and the struct ``row``.
+
+    Tells rows apart whose ``doc_id`` is null or repeated.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), "keyed-rows")
+
+
+def id_order(doc_id: str, row_key: str) -> Column:
+    """Rows in the order of their ids, null last, then of their keys."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), F.col(row_key).alias("row_key"))
+
+
 #: Size of the bit filter: 4 million bits in 65,536 numbers.
 FILTER_WORDS = 65_536
 

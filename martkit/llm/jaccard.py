@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.common import id_filter, may_be_in, stored
+from martkit.llm.common import id_filter, id_order, keyed_rows, may_be_in, stored
 from martkit.llm.linking import linked_components, shared_keys
 
 
@@ -187,6 +187,13 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, like: Similarity) -> DataFr
 
 
 def keep_firsts(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near duplicates, unchanged."""
-    found = near_duplicates(docs, like).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """One row of ``docs`` for each group of near duplicates, unchanged: that of the smallest id.
+
+    Null ids come last, and of rows with equal ids one stays.
+    """
+    rows = keyed_rows(docs)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"), like) \
+        .select(F.col("doc_id").alias("row_key"), "component_id")
+    firsts = rows.select("row_key", id_order("row.doc_id", "row_key").alias("place")).join(groups, "row_key") \
+        .groupBy("component_id").agg(F.min("place").alias("first"))
+    return rows.join(firsts.select("first.row_key"), "row_key", "left_semi").select("row.*")

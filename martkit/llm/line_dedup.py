@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.common import id_filter, may_be_in, stored
+from martkit.llm.common import id_filter, id_order, keyed_rows, may_be_in, stored
 from martkit.llm.linking import linked_components, shared_keys
 
 #: Lines with fewer characters stay: short ones repeat without being copies.
@@ -51,14 +51,15 @@ def close_lines(x: Column, y: Column, edits: int) -> Column:
 
 
 def lines_of(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Long enough lines: ``doc_id``, ``line_no`` (from 0), ``line`` and ``line_id`` (its hash)."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """Long enough lines of ``docs``: its columns but ``text``, ``line_no`` (from 0), ``line`` and ``line_id`` (its hash)."""
+    others = [c for c in docs.columns if c != "text"]
+    lines = docs.select(*others, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
 
 
 def near_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Groups of distinct lines that links of at most ``edits`` edits connect: ``id``, ``component``."""
-    lines = lines_of(docs, min_chars).select("line_id", "line")
+    lines = lines_of(docs.select("text"), min_chars).select("line_id", "line")
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
     shared = shared_keys(distinct.select(F.col("line_id").alias("id"), F.explode(segment_keys(F.col("line"), edits)).alias("key")))
     ids = shared.select("id").distinct()
@@ -69,20 +70,30 @@ def near_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS)
     return linked_components(shared, signs, lambda x, y: close_lines(x, y, edits), lambda pairs: pairs)
 
 
+def repeats(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``place`` of every line occurrence that repeats an earlier one, and the place ``first`` of that.
+
+    ``rows`` has ``row_key``, ``doc_id`` and ``text``; a place is the struct ``row`` (of
+    :func:`id_order`) and ``line_no``, and places are in this order.
+    """
+    near = near_lines(rows, edits, min_chars).select(F.col("id").alias("line_id"), "component")
+    place = F.struct(id_order("doc_id", "row_key").alias("row"), "line_no").alias("place")
+    places = lines_of(rows, min_chars).select(place, "line_id").join(near, "line_id", "left") \
+        .select("place", F.coalesce("component", "line_id").alias("group"))
+    places = stored(places, "line-places")
+    firsts = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")
+    return places.join(firsts, "group").where("place > first").select("place", "first")
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every line occurrence that repeats an earlier one.
 
     Returns ``doc_id``, ``line_no``, and ``first_doc_id`` and ``first_line_no`` of the first
     line of its group, in the order of document and line.  Null texts have no lines.
     """
-    near = near_lines(docs, edits, min_chars).select(F.col("id").alias("line_id"), "component")
-    places = lines_of(docs, min_chars).select("doc_id", "line_no", "line_id").join(near, "line_id", "left") \
-        .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("group"))
-    places = stored(places, "line-places")
-    firsts = places.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").select("group", "first")
-    return places.join(firsts, "group").where(F.struct("doc_id", "line_no") > F.col("first")).select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text")
+    return repeats(rows, edits, min_chars).select(
+        "place.row.doc_id", "place.line_no", F.col("first.row.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -90,10 +101,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
 
     Columns stay as they are.  Documents without repeated lines keep their text unchanged.
     """
-    gone = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")) \
-        .withColumnRenamed("doc_id", "gone_id")
+    rows = keyed_rows(docs)
+    gone = repeats(rows.select("row_key", "row.doc_id", "row.text"), edits, min_chars) \
+        .groupBy(F.col("place.row.row_key").alias("row_key")).agg(F.collect_set("place.line_no").alias("gone"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
-    rows = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("gone_id"), "left")
-    changed = rows.select(F.when(F.col("gone").isNull(), F.col("row")).otherwise(
+    changed = rows.join(gone, "row_key", "left").select(F.when(F.col("gone").isNull(), F.col("row")).otherwise(
         F.col("row").withField("text", kept)).alias("row"), F.col("gone").isNotNull().alias("cut"))
     return changed.where("NOT cut OR trim(row.text) <> ''").select("row.*")

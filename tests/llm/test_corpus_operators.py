@@ -163,3 +163,14 @@ def test_near_duplicates(spark, seed):
                     label[i] = min(label[i], label[j])
     found = jaccard.near_duplicates(documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(i, len(sets[i]), label[i]) for i in range(len(texts))]
+
+
+def test_dedup_with_null_and_repeated_ids(spark):
+    other = "seventeen grey herons waited beside the frozen canal until the last barge had gone"
+    texts = [(None, PROSE), (7, PROSE), (None, other), (3, "some words of its own that no other row has"), (3, "x\n" + other),
+             (5, "these are the same words"), (5, "these are the same words"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = jaccard.keep_firsts(docs.where("text is null or text not like 'x%'")).collect()
+    assert Counter(map(tuple, found)) == Counter([(7, PROSE), (None, other), texts[3], texts[5], (None, None)])
+    cut = line_dedup.drop_repeated_lines(docs).collect()
+    assert Counter(map(tuple, cut)) == Counter([(7, PROSE), texts[3], texts[4], texts[5], texts[6], (None, None)])
