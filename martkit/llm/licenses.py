@@ -1,4 +1,4 @@
-"""Finding licence notices in documents, paragraph by paragraph.
+"""Finding licence notices in documents, on one line or wrapped over several.
 
 A logistic regression over hashed word n-grams tells the licence families and ordinary
 text apart.  It learns from the notice templates below, whole and in part, and from a
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.common import let, stored
@@ -71,10 +71,19 @@ class LicenseScan:
     fit_tasks: int = 4
     #: Least probability of being a notice, raised by the calibration.
     min_probability: float = 0.5
+    #: Share of ordinary paragraphs that the calibration lets pass for notices.
+    false_rate: float = 1e-4
+    #: Word pairs of one template that keep a paragraph from counting as ordinary text.
+    notice_pairs: int = 3
     #: Least share of a template's word pairs that a paragraph must hold to confirm it.
     min_overlap: float = 0.6
 
 
+#: Lines and characters of the longest paragraph joined from several lines; it holds any template wrapped at 30 columns or more.
+JOINED_LINES = 6
+JOINED_CHARS = 320
+
+
 def tokens_of(text: Column) -> Column:
     """Lower-case words and word pairs of a paragraph; digits, dots and hyphens may be inside a word."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=$|[^\p{L}\p{N}])"), "")
@@ -83,16 +92,38 @@ def tokens_of(text: Column) -> Column:
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``paragraph_no`` (line of the text, from 0) and ``paragraph`` of lines that hold a letter."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph"))
-    return lines.where(F.col("paragraph").rlike(r"\p{L}"))
+    """Each line that holds a letter, alone and joined with the lines that follow it.
+
+    Returns ``row_key`` (one for each row of ``docs``), ``doc_id``, ``paragraph_no`` (first
+    line, from 0), ``n_lines`` and ``paragraph``.  Blank lines are never joined.
+    """
+    following = let(F.split("text", "\n"), lambda lines: F.transform(lines, lambda x, i: F.slice(lines, i + 1, JOINED_LINES)))
+    rows = docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text")
+    lines = rows.select("row_key", "doc_id", F.posexplode(following).alias("paragraph_no", "lines")) \
+        .where(F.get("lines", F.lit(0)).rlike(r"\p{L}"))
+    joined = [F.when(F.lit(n == 1) | ((F.size("lines") >= n) & (F.length(text) <= JOINED_CHARS) & F.get("lines", F.lit(n - 1)).rlike(r"[\p{L}\p{N}]")),
+                     F.struct(F.lit(n).alias("n_lines"), text.alias("paragraph")))
+              for n in range(1, JOINED_LINES + 1) for text in [F.array_join(F.slice("lines", 1, n), "\n")]]
+    # A blank line ends the paragraph for all longer ones too.
+    whole = let(F.array(*joined), lambda found: F.slice(found, F.lit(1), F.coalesce(F.nullif(F.array_position(
+        F.transform(found, lambda x: x.isNull()), F.lit(True)), F.lit(0)) - 1, F.lit(JOINED_LINES)).cast("int")))
+    return lines.select("row_key", "doc_id", "paragraph_no", F.explode(whole).alias("found")).select(
+        "row_key", "doc_id", "paragraph_no", "found.*")
+
+
+def template_grams(spark: SparkSession) -> Column:
+    """The templates as an array of ``family``, ``grams`` (words and word pairs) and ``pairs``."""
+    rows = spark.createDataFrame([(family, t) for family, ts in TEMPLATES.items() for t in ts], "family string, template string")
+    return rows.select("family", F.array_distinct(tokens_of(F.col("template"))).alias("grams")).agg(F.collect_list(F.struct(
+        "family", "grams", F.filter("grams", lambda g: g.contains(" ")).alias("pairs")))).scalar()
 
 
 def train(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> tuple[LogisticRegressionModel, list[str], float]:
     """The fitted model, its class names, and the least probability of a notice.
 
     The classes start with ``none`` (ordinary text) and ``unknown``.  The probability is
-    calibrated so that no ordinary paragraph of a second sample reaches it.
+    calibrated so that at most ``false_rate`` of the ordinary paragraphs in a second sample
+    exceed it.  Paragraphs that share word pairs with a template are not ordinary text.
     """
     names = ["none", "unknown", *TEMPLATES]
     notices = [(1.0, t) for t in OTHER_NOTICES] + [(float(i + 2), t) for i, ts in enumerate(TEMPLATES.values()) for t in ts]
@@ -104,10 +135,13 @@ def train(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> tuple[LogisticR
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     like_notice = F.lower("paragraph").rlike("licen[cs]e|copyright|rights reserved|redistribut")
     rate = scan.sample / 10 / count
+    templates = template_grams(spark)
 
     def ordinary(first: float) -> DataFrame:
         chosen = docs.where((share >= first) & (share < first + rate))
-        return paragraphs_of(chosen).where(~like_notice).select(F.lit(0.0).alias("label"), "paragraph")
+        found = paragraphs_of(chosen).where(~like_notice).select("paragraph", tokens_of(F.col("paragraph")).alias("tokens"), templates.alias("templates"))
+        quotes = F.exists("templates", lambda t: F.size(F.array_intersect(t["pairs"], "tokens")) >= scan.notice_pairs)
+        return found.where(~quotes).select(F.lit(0.0).alias("label"), "paragraph")
 
     rows = spark.createDataFrame(parts, "label double, paragraph string").unionAll(ordinary(0.0)) \
         .withColumn("tokens", tokens_of(F.col("paragraph"))) \
@@ -116,7 +150,8 @@ def train(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> tuple[LogisticR
     rows = stored(rows.repartition(scan.fit_tasks), "license-sample")
     fit = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=40)
     model = fit.fit(_features(scan).transform(rows))
-    others = with_probability(ordinary(rate), model, scan).agg(F.max("probability")).first()[0]
+    others = with_probability(ordinary(rate), model, scan).agg(
+        F.expr(f"percentile_disc({1 - scan.false_rate}) WITHIN GROUP (ORDER BY probability)")).first()[0]
     return model, names, max(scan.min_probability, others or 0.0)
 
 
@@ -134,22 +169,25 @@ def _features(scan: LicenseScan) -> HashingTF:
 def find_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFrame:
     """One row per licence notice in ``docs``.
 
-    Returns ``doc_id``, ``paragraph_no``, ``family`` (``unknown`` when no template of the
-    predicted family confirms it), ``probability`` (of being a notice), ``overlap`` (share
-    of the closest template's words and word pairs) and ``paragraph``.  Null and empty
-    texts have no paragraphs.
+    Returns ``doc_id``, ``paragraph_no`` (its first line), ``family`` (``unknown`` when no
+    template of the predicted family confirms it), ``probability`` (of being a notice),
+    ``overlap`` (share of the closest template's words and word pairs) and ``paragraph``.
+    Of paragraphs that share lines, the one that confirms most of a template counts, then
+    the shortest.  Null and empty texts have no paragraphs.
     """
     model, names, least = train(docs, scan)
     odds = with_probability(paragraphs_of(docs), model, scan).where(F.col("probability") > least)
-    templates = docs.sparkSession.createDataFrame(
-        [(family, t) for family, ts in TEMPLATES.items() for t in ts], "family string, template string") \
-        .select("family", tokens_of(F.col("template")).alias("grams")).agg(
-            F.collect_list(F.struct("family", "grams")).alias("templates")).scalar()
-    best = F.array_max(F.transform("templates", lambda t: F.struct(
-        (F.size(F.array_intersect(t["grams"], "tokens")) / F.size(F.array_distinct(t["grams"]))).alias("overlap"),
-        t["family"].alias("family"))))
+    best = F.array_max(F.transform("templates", lambda t: let(F.size(F.array_intersect(t["grams"], "tokens")), lambda n: F.struct(
+        (n / F.size(t["grams"])).alias("overlap"), n.alias("shared"), t["family"].alias("family")))))
     likeliest = F.get(F.array(*map(F.lit, names)), (F.array_position("p", F.array_max(F.slice("p", 2, len(names) - 1))) - 1).cast("int"))
-    return odds.select("*", templates.alias("templates"), likeliest.alias("predicted")).select("*", best.alias("best")).select(
-        "doc_id", "paragraph_no", F.when((F.col("best.overlap") >= scan.min_overlap) & (F.col("best.family") == F.col("predicted")),
-                                         F.col("predicted")).otherwise("unknown").alias("family"),
-        "probability", F.col("best.overlap").alias("overlap"), "paragraph")
+    confirmed = (F.col("best.overlap") >= scan.min_overlap) & (F.col("best.family") == F.col("predicted"))
+    found = odds.select("*", template_grams(docs.sparkSession).alias("templates"), likeliest.alias("predicted")).select("*", best.alias("best")).select(
+        "row_key", "doc_id", F.struct(
+            F.when(confirmed, F.col("best.shared")).otherwise(0).alias("confirmed"), (-F.col("n_lines")).alias("shortness"), "probability",
+            "paragraph_no", F.when(confirmed, F.col("predicted")).otherwise("unknown").alias("family"),
+            F.col("best.overlap").alias("overlap"), "paragraph").alias("notice"))
+    apart = lambda x: lambda k: (k["paragraph_no"] >= x["paragraph_no"] - x["shortness"]) | (x["paragraph_no"] >= k["paragraph_no"] - k["shortness"])
+    notices = found.groupBy("row_key").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list("notice"), False).alias("found")) \
+        .select("doc_id", F.explode(F.aggregate("found", F.slice("found", 1, 0), lambda kept, x: F.when(
+            F.forall(kept, apart(x)), F.concat(kept, F.array(x))).otherwise(kept))).alias("notice"))
+    return notices.select("doc_id", *[f"notice.{c}" for c in ("paragraph_no", "family", "probability", "overlap", "paragraph")])

@@ -108,6 +108,18 @@ def test_licence_families(spark):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(0, 1, "mit"), (1, 1, "mit")]
 
 
+def test_wrapped_licence_notices(spark):
+    headers = {
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files, to deal",
+        "apache-2.0": "// Licensed under the Apache License, Version 2.0 (the \"License\");\n// you may not use this file except in compliance with the License.",
+    }
+    texts = [f"{PROSE} {i}\n\n{h}\n\n{PROSE}" for i in range(10) for h in headers.values()] + [f"{PROSE} number {i}" for i in range(40)]
+    found = licenses.find_licenses(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(i, 2, list(headers)[i % 4]) for i in range(40)]
+
+
 def test_mix_meets_targets(spark):
     docs = documents(spark, ["w " * (i % 17) for i in range(900)] + [None])
     schedule = mixing.cycled_schedule(docs, ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0)))
