@@ -36,9 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' token pieces in sequences of 4096 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file()).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(stored(pieces, "token-pieces"))
+    """Place the documents' token pieces, ids included, in sequences of 4096 tokens."""
+    return packing.pack(stored(packing.token_pieces(docs, tokenizer_file()), "token-pieces"))
 
 
 STAGES = [

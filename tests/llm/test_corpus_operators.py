@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, quality, secret_scan, topk, urls
+import corpus_pipeline
+from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, quality, queries, secret_scan, topk, urls
 from martkit.llm.common import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -95,6 +96,13 @@ def test_token_pieces_and_packing(spark):
     assert (packed.offset == ends).all()
 
 
+def test_packed_corpus_holds_token_ids(spark):
+    docs = documents(spark, ODD)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").select("doc_id", "piece", "ids", "length").collect()
+    pieces = packing.token_pieces(docs, queries.tokenizer_file()).select("doc_id", "piece", "ids", "length").collect()
+    assert sorted(packed) == sorted(pieces)
+
+
 def test_fullest_bins():
     counts = {7: 3, 5: 4, 3: 4, 2: 1}
     bins = packing.fullest_bins(counts, 10)
