@@ -24,11 +24,14 @@ RAMPS = ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0))
 
 
 def source_mix(spark: SparkSession, zone: str) -> DataFrame:
-    """How many words of every document a mix takes, by source weights and a limit of two passes."""
+    """How many words of every document a mix takes, by source weights and a limit of two passes.
+
+    Documents are sorted by their first position in training, those left out last.
+    """
     docs = read_table(spark, zone, "documents").select("doc_id", "source", F.size(words_of(F.col("text"))).alias("words"))
     plan = mixing.plan_mix(docs, F.col("words"), mixing.cycled_schedule(docs, RAMPS))
     return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                       "positions")
+                       "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def tokenizer_file() -> str:

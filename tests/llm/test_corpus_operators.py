@@ -103,6 +103,11 @@ def test_packed_corpus_holds_token_ids(spark):
     assert sorted(packed) == sorted(pieces)
 
 
+def test_source_mix_is_in_training_order(spark, sf001):
+    first = [r.positions[0] if r.positions else 2.0 for r in queries.source_mix(spark, sf001).collect()]
+    assert first == sorted(first) and len(set(first)) > 100
+
+
 def test_fullest_bins():
     counts = {7: 3, 5: 4, 3: 4, 2: 1}
     bins = packing.fullest_bins(counts, 10)
