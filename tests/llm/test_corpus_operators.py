@@ -161,11 +161,32 @@ def test_exact_top_k(spark):
 
 def test_repeated_lines(spark):
     line = "a line that is long enough to be compared with others"
-    texts = [line, f"new\n{line}", line.replace("long", "lang") + "!", line.replace("compared", "contrasted"), None, "short", "short"]
+    texts = [line, f"new\n{line}", line.replace("long", "lang") + "!", line.replace("compared", "contrasted"), None, "short", "short", " \n\n "]
     found = line_dedup.repeated_lines(documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.line_no, r.first_doc_id) for r in found) == [(1, 1, 0), (2, 0, 0)]
     kept = line_dedup.drop_repeated_lines(documents(spark, texts))
-    assert {r.doc_id: r.text for r in kept.collect()} == {0: line, 1: "new", 3: texts[3], 4: None, 5: "short", 6: "short"}
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: line, 1: "new", 3: texts[3], 4: None, 5: "short", 6: "short", 7: " \n\n "}
+
+
+def test_chained_lines_repeat_only_close_ones(spark):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    numbers = [f"{i:04d}" for i in range(0, 9999, 23)]
+    want, kept = {}, []
+    for i, number in enumerate(numbers):
+        near = [k for k in kept if edits(numbers[k], number) <= 2]
+        if near:
+            want[i] = near[0]
+        else:
+            kept.append(i)
+    found = line_dedup.repeated_lines(documents(spark, [f"reading {n} of the sensor in the northern hall" for n in numbers])).collect()
+    assert len(kept) > 20 and {r.doc_id: r.first_doc_id for r in found} == want and len(found) == len(want)
 
 
 @pytest.mark.parametrize("seed", [1])
