@@ -124,7 +124,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     alone; blank lines and null texts have none.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text")
-    return repeats(rows, edits, min_chars, min_chars).select(
+    return repeats(rows, edits, min_chars, 1).select(
         "place.row.doc_id", "place.line_no", F.col("first.row.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
 
 

@@ -163,7 +163,7 @@ def test_repeated_lines(spark):
     line = "a line that is long enough to be compared with others"
     texts = [line, f"new\n{line}", line.replace("long", "lang") + "!", line.replace("compared", "contrasted"), None, "short", "short", " \n\n "]
     found = line_dedup.repeated_lines(documents(spark, texts)).collect()
-    assert sorted((r.doc_id, r.line_no, r.first_doc_id) for r in found) == [(1, 1, 0), (2, 0, 0)]
+    assert sorted((r.doc_id, r.line_no, r.first_doc_id) for r in found) == [(1, 1, 0), (2, 0, 0), (6, 0, 5)]
     kept = line_dedup.drop_repeated_lines(documents(spark, texts))
     assert {r.doc_id: r.text for r in kept.collect()} == {0: line, 1: "new", 3: texts[3], 4: None, 5: "short", 6: "short", 7: " \n\n "}
 
