@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.plans.models import Run, not_null_test, run_waves, unique_test
 from martkit.session import work_area
 from martkit.sinks.catalog import ensure_database, materialize_table as build_table, materialize_view as build_view
+from martkit.sinks.tables import work_database
 from martkit.sources.tables import read_table
 
 MODEL_DB = "models"
@@ -74,8 +75,8 @@ def model_build_and_test(spark: SparkSession, zone: str, batch_id: str = BATCH_I
         [Run("not_null_view", not_null_test(spark, view, "InvoiceID")),
          Run("unique_view", unique_test(spark, view, "InvoiceID"))],
     ]
-    root = work_area(spark, "model_runs")
-    log = run_waves(spark, waves, batch_id, job, f"{root}/execution_log", f"{root}/batch")
+    log = run_waves(spark, waves, batch_id, job, f"{work_area(spark, 'model_runs')}/execution_log",
+                    f"{work_database(spark, 'model_runs')}.batch")
     return log.select("notebook", "run_order", "status", "failures", "batch_id", "master_notebook")
 
 

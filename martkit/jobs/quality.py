@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martkit.jobs.reference_sql import CURRENT_CUSTOMERS, CURRENT_HEADERS, CURRENT_LINES, iso_date
 from martkit.operators import quality
+from martkit.operators.current import LINE_RANK
 from martkit.plans import checks
 from martkit.session import work_area
 from martkit.sinks.files import write_parquet
@@ -179,3 +180,19 @@ x AS (SELECT d.InvoiceLineID, d.InvoiceID, {iso_date('h.InvoiceDate')} AS invoic
       FROM d JOIN cur_headers h ON d.InvoiceID = h.InvoiceID)
 SELECT InvoiceLineID, InvoiceID, invoice_date, landed, CAST(date_diff('day', invoice_date, landed) AS INTEGER) AS days_late
 FROM x WHERE invoice_date IS NOT NULL AND date_diff('day', invoice_date, landed) > 3"""
+
+
+def invoice_line_reconciliation(spark: SparkSession, zone: str) -> DataFrame:
+    """Every raw invoice line's outcome on its way into the sales fact, per raw file, with the money involved."""
+    return checks.invoice_line_reconciliation(read_table(spark, zone, "invoice_lines"), read_table(spark, zone, "invoice_headers"))
+
+
+_LINE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ("LastEditedWhen", "SourceFile", *LINE_RANK))
+
+INVOICE_LINE_RECONCILIATION_SQL = f"""WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY ALL_COLUMNS) AS copy FROM invoice_lines),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY InvoiceLineID, copy > 1 ORDER BY {_LINE_ORDER}) AS place FROM numbered)
+SELECT SourceFile, CASE WHEN copy > 1 THEN 'repeated' WHEN place > 1 THEN 'superseded'
+    WHEN InvoiceID IN (SELECT InvoiceID FROM invoice_headers) THEN 'loaded' ELSE 'no_header' END AS outcome,
+  count(*) AS "rows", sum(CASE WHEN NOT isnan(ExtendedPrice) THEN ExtendedPrice END) AS ExtendedPrice
+FROM ranked GROUP BY 1, 2""".replace("ALL_COLUMNS", ", ".join(("InvoiceLineID", "LastEditedWhen", "SourceFile", *LINE_RANK)))

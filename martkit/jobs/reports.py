@@ -1,7 +1,8 @@
-"""Sales report jobs: read the raw tables of a zone, return the report.
+"""Sales report jobs over the curated sales fact of a raw zone.
 
 Each job takes ``(spark, zone)`` where ``zone`` is a folder holding one
-Parquet dataset per table (``<zone>/<table>.parquet``).  The reference SQL
+Parquet dataset per table (``<zone>/<table>.parquet``).  The first report of a zone builds the
+fact, later ones read it, until the zone's invoices change.  The reference SQL
 constants restate each report for DuckDB over the same tables.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.jobs.curated import curated_fact
 from martkit.jobs.reference_sql import CURRENT_CUSTOMERS, FACT_CTES, money_sum
 from martkit.plans import sales
 from martkit.sources.tables import read_table
@@ -21,7 +23,7 @@ def _t(spark: SparkSession, zone: str, name: str) -> DataFrame:
 def sales_by_region_year(spark: SparkSession, zone: str) -> DataFrame:
     """Sales lines, quantity and amount by customer region and invoice year."""
     return sales.sales_by_region_year(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        curated_fact(spark, zone),
         _t(spark, zone, "customer_accounts"), _t(spark, zone, "cities"),
         _t(spark, zone, "state_provinces"), _t(spark, zone, "countries"),
         _t(spark, zone, "calendar_dates"))
@@ -47,7 +49,7 @@ GROUP BY 1, 2"""
 def sales_by_buying_group_month(spark: SparkSession, zone: str) -> DataFrame:
     """Monthly sales lines, amount and active customers per buying group."""
     return sales.sales_by_buying_group_month(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        curated_fact(spark, zone),
         _t(spark, zone, "customer_accounts"), _t(spark, zone, "buying_groups"))
 
 
@@ -65,7 +67,7 @@ GROUP BY 1, 2"""
 def sales_by_salesperson_year(spark: SparkSession, zone: str) -> DataFrame:
     """Yearly sales per salesperson; non-salespeople and unknown people group as null."""
     return sales.sales_by_salesperson_year(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"), _t(spark, zone, "people"))
+        curated_fact(spark, zone), _t(spark, zone, "people"))
 
 
 SALES_BY_SALESPERSON_YEAR_SQL = f"""{FACT_CTES},
@@ -83,7 +85,7 @@ def salesperson_targets_vs_actuals(spark: SparkSession, zone: str) -> DataFrame:
     """Monthly sales per salesperson against the sales target."""
     return sales.salesperson_targets_vs_actuals(
         _t(spark, zone, "salesperson_targets"), _t(spark, zone, "people"),
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"))
+        curated_fact(spark, zone))
 
 
 SALESPERSON_TARGETS_VS_ACTUALS_SQL = f"""{FACT_CTES},
@@ -106,7 +108,7 @@ FROM s FULL JOIN t ON s.k IS NOT DISTINCT FROM t.k AND s.m IS NOT DISTINCT FROM
 def sales_by_delivery_method(spark: SparkSession, zone: str) -> DataFrame:
     """Sales per delivery method, keeping invoices whose method is missing or unknown."""
     return sales.sales_by_delivery_method(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        curated_fact(spark, zone),
         _t(spark, zone, "delivery_methods"))
 
 
@@ -120,7 +122,7 @@ GROUP BY 1, 2"""
 def sales_by_category_quarter(spark: SparkSession, zone: str) -> DataFrame:
     """Quarterly sales per customer category."""
     return sales.sales_by_category_quarter(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        curated_fact(spark, zone),
         _t(spark, zone, "customer_accounts"), _t(spark, zone, "customer_categories"))
 
 
@@ -137,7 +139,7 @@ GROUP BY 1, 2, 3"""
 
 def sales_by_stock_item(spark: SparkSession, zone: str) -> DataFrame:
     """Yearly sales per stock item (one item carries a large share of all lines)."""
-    return sales.sales_by_stock_item(_t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"))
+    return sales.sales_by_stock_item(curated_fact(spark, zone))
 
 
 SALES_BY_STOCK_ITEM_SQL = f"""{FACT_CTES}
@@ -150,7 +152,7 @@ FROM fact f GROUP BY 1, 2"""
 
 def credit_notes_by_reason(spark: SparkSession, zone: str) -> DataFrame:
     """Credit-note totals by reason: credit notes, lines, units and amount."""
-    return sales.credit_notes_by_reason(_t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"))
+    return sales.credit_notes_by_reason(curated_fact(spark, zone))
 
 
 CREDIT_NOTES_BY_REASON_SQL = f"""{FACT_CTES}
@@ -161,7 +163,7 @@ FROM fact WHERE IsCreditNote GROUP BY 1"""
 
 def date_hierarchy_rollup(spark: SparkSession, zone: str) -> DataFrame:
     """Sales through Year, Quarter, Month, Day with subtotals and a grand total."""
-    return sales.date_hierarchy_rollup(_t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"))
+    return sales.date_hierarchy_rollup(curated_fact(spark, zone))
 
 
 DATE_HIERARCHY_ROLLUP_SQL = f"""{FACT_CTES},
@@ -177,7 +179,7 @@ FROM p GROUP BY ROLLUP (Year, QuarterNo, MonthNo, Day)"""
 def sales_summary_defaults(spark: SparkSession, zone: str) -> DataFrame:
     """Every fact column by its default aggregation, per sales territory and year."""
     return sales.sales_summary_defaults(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        curated_fact(spark, zone),
         _t(spark, zone, "customer_accounts"), _t(spark, zone, "cities"),
         _t(spark, zone, "state_provinces"), _t(spark, zone, "calendar_dates"))
 
@@ -204,7 +206,7 @@ GROUP BY 1, 2"""
 
 def top_customers_by_year(spark: SparkSession, zone: str) -> DataFrame:
     """The ten customers with the largest sales amount in each invoice year."""
-    return sales.top_customers_by_year(_t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+    return sales.top_customers_by_year(curated_fact(spark, zone),
                                        _t(spark, zone, "customer_accounts"))
 
 
@@ -222,7 +224,7 @@ FROM ranked r LEFT JOIN cur_customers c ON r.CustomerKey = c.CustomerID WHERE r.
 def sales_year_over_year_by_territory(spark: SparkSession, zone: str) -> DataFrame:
     """Sales per sales territory and year beside the previous year's amount and the growth."""
     return sales.sales_year_over_year_by_territory(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"), _t(spark, zone, "customer_accounts"),
+        curated_fact(spark, zone), _t(spark, zone, "customer_accounts"),
         _t(spark, zone, "cities"), _t(spark, zone, "state_provinces"))
 
 
@@ -242,7 +244,7 @@ FROM y LEFT JOIN y p ON y.SalesTerritory IS NOT DISTINCT FROM p.SalesTerritory A
 def credit_note_rate_by_customer_category(spark: SparkSession, zone: str) -> DataFrame:
     """Share of invoices and of sales amount that are credit notes, per customer category and quarter."""
     return sales.credit_note_rate_by_category(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        curated_fact(spark, zone),
         _t(spark, zone, "customer_accounts"), _t(spark, zone, "customer_categories"))
 
 
@@ -272,7 +274,7 @@ FROM g"""
 def customer_churn_by_quarter(spark: SparkSession, zone: str) -> DataFrame:
     """Active, retained and churned customers per buying group and invoice quarter."""
     return sales.customer_churn_by_quarter(
-        _t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"),
+        curated_fact(spark, zone),
         _t(spark, zone, "customer_accounts"), _t(spark, zone, "buying_groups"))
 
 
@@ -297,7 +299,7 @@ FROM g"""
 
 def stock_item_abc_classes(spark: SparkSession, zone: str) -> DataFrame:
     """Stock items per year ranked by sales amount and classed A, B or C by cumulative share."""
-    return sales.stock_item_abc_classes(_t(spark, zone, "invoice_headers"), _t(spark, zone, "invoice_lines"))
+    return sales.stock_item_abc_classes(curated_fact(spark, zone))
 
 
 STOCK_ITEM_ABC_CLASSES_SQL = f"""{FACT_CTES},
@@ -313,3 +315,17 @@ s AS (SELECT *, CASE WHEN total <> 0 THEN before / total END AS prior_share FROM
 SELECT Year, StockItemKey, CAST(rank AS INTEGER) AS rank, CAST(amt AS DOUBLE) AS SalesAmount, prior_share,
        CASE WHEN prior_share < 0.80 THEN 'A' WHEN prior_share < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM s"""
+
+
+def stock_items_bought_together(spark: SparkSession, zone: str) -> DataFrame:
+    """Which stock items customers buy on the same invoice, and how much more often than by chance."""
+    return sales.stock_items_bought_together(curated_fact(spark, zone))
+
+
+STOCK_ITEMS_BOUGHT_TOGETHER_SQL = f"""{FACT_CTES},
+items AS (SELECT DISTINCT InvoiceID, StockItemKey AS item FROM fact WHERE NOT IsCreditNote),
+found AS (SELECT item, count(*) AS n FROM items GROUP BY item)
+SELECT a.item AS StockItemA, b.item AS StockItemB, count(*) AS invoices,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT InvoiceID) FROM items) / (CAST(any_value(fa.n) AS DOUBLE) * any_value(fb.n)) AS lift
+FROM items a JOIN items b ON a.InvoiceID = b.InvoiceID AND a.item < b.item
+JOIN found fa ON fa.item = a.item JOIN found fb ON fb.item = b.item GROUP BY 1, 2"""

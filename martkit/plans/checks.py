@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import strict_iso_date
-from martkit.operators.current import current_customers, current_invoice_headers, current_invoice_lines
+from martkit.operators.current import LINE_RANK, current_customers, current_invoice_headers, current_invoice_lines
 from martkit.plans.ingest import landed_date
 from martkit.plans.star import customer_geography
 
@@ -72,3 +72,25 @@ def late_arriving_lines(lines: DataFrame, headers: DataFrame, days: int = 3) ->
                  .where(F.col("days_late") > days))
     return (late.dropDuplicates(lines.columns)
                 .select("InvoiceLineID", "InvoiceID", "invoice_date", "landed", "days_late"))
+
+
+def invoice_line_reconciliation(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """What became of every raw invoice line, per raw file: rows and money by outcome.
+
+    Of equal rows one goes on and the others are ``repeated``.  Of the rows of a line that go
+    on, the current one is ``loaded`` into the sales fact, or has ``no_header`` there; the
+    others are ``superseded``.  So outcomes add up to all raw rows.
+    """
+    rows = lines.groupBy(*lines.columns).agg(F.count("*").alias("_copies"))
+    rank = F.struct("LastEditedWhen", "SourceFile", *LINE_RANK)
+    current = rows.groupBy(F.col("InvoiceLineID").alias("_line")).agg(F.max(rank).alias("_current"))
+    invoices = headers.select(F.col("InvoiceID").alias("_invoice")).distinct()
+    outcome = F.when(rank != F.col("_current"), "superseded").when(F.col("_invoice").isNull(), "no_header").otherwise("loaded")
+    told = (rows.join(current, F.col("InvoiceLineID").eqNullSafe(F.col("_line")))
+            .join(invoices, F.col("InvoiceID") == F.col("_invoice"), "left"))
+    price = F.when(~F.isnan("ExtendedPrice"), F.col("ExtendedPrice"))
+    share = lambda name, count: F.struct(name.alias("outcome"), count.alias("rows"))
+    return (told.select("SourceFile", price.alias("price"), F.explode(F.array(
+                share(outcome, F.lit(1).cast("bigint")), share(F.lit("repeated"), F.col("_copies") - 1))).alias("part"))
+            .where("part.rows > 0").groupBy("SourceFile", "part.outcome")
+            .agg(F.sum("part.rows").alias("rows"), F.sum(F.col("price") * F.col("part.rows")).alias("ExtendedPrice")))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from martkit.operators import quality
 from martkit.operators.runlog import close_batches, update_where
-from martkit.sinks import versions
 from martkit.sinks.files import write_table
+from martkit.sinks.tables import publish, stored_rows
 
 LOG_SCHEMA = ("notebook string, start_time double, status string, error string, execution_time double, "
               "run_order int, batch_id string, master_notebook string, failures int")
@@ -67,31 +67,28 @@ def _execute(run: Run, order: int, batch_id: str, job: str) -> tuple:
             None if failures is None else int(failures))
 
 
-def open_batch(spark: SparkSession, batch_root: str, batch_id: str, job: str) -> None:
-    """Add an 'open' row for the batch to the batch table."""
+def open_batch(spark: SparkSession, batches: str, batch_id: str, job: str) -> None:
+    """Add an 'open' row for the batch to the batch table ``batches``."""
     row = spark.createDataFrame([(batch_id, int(time.time()), "open", job)], BATCH_SCHEMA)
-    current = versions.read_current(spark, batch_root)
-    nxt = row if current is None else current.unionByName(row)
-    versions.commit(spark, batch_root, nxt, [f"open:{batch_id}"])
+    current = stored_rows(spark, batches)
+    publish(row if current is None else current.unionByName(row), batches)
 
 
-def close_batch(spark: SparkSession, batch_root: str, batch_id: str, job: str) -> None:
+def close_batch(spark: SparkSession, batches: str, batch_id: str, job: str) -> None:
     """Set the batch's status to 'closed'; every other row unchanged."""
-    current = versions.read_current(spark, batch_root)
     match = (F.col("batch_id") == batch_id) & (F.col("master_notebook") == job)
-    versions.commit(spark, batch_root, update_where(current, match, {"status": "closed"}), [f"close:{batch_id}"])
+    publish(update_where(spark.table(batches), match, {"status": "closed"}), batches)
 
 
-def close_finished_batches(spark: SparkSession, batch_root: str, log: DataFrame) -> DataFrame:
+def close_finished_batches(spark: SparkSession, batches: str, log: DataFrame) -> DataFrame:
     """Close, in the stored batch table, the batches whose runs all succeeded; returns the new table."""
-    versions.commit(spark, batch_root, close_batches(versions.read_current(spark, batch_root), log))
-    return versions.read_current(spark, batch_root)
+    return publish(close_batches(spark.table(batches), log), batches)
 
 
 def run_waves(spark: SparkSession, waves: Sequence[Sequence[Run]], batch_id: str, job: str,
-              log_path: str, batch_root: str, parallelism: int = 5) -> DataFrame:
+              log_path: str, batches: str, parallelism: int = 5) -> DataFrame:
     """Run the waves in order with the failure gate; returns this batch's execution-log rows."""
-    open_batch(spark, batch_root, batch_id, job)
+    open_batch(spark, batches, batch_id, job)
     failed_waves = []
     for order, wave in enumerate(waves):
         if failed_waves:
@@ -102,5 +99,5 @@ def run_waves(spark: SparkSession, waves: Sequence[Sequence[Run]], batch_id: str
         if any(r[2] != "success" for r in rows):
             failed_waves.append(order)
     if not failed_waves or failed_waves[0] == len(waves) - 1:
-        close_batch(spark, batch_root, batch_id, job)
+        close_batch(spark, batches, batch_id, job)
     return spark.read.parquet(log_path).where(F.col("batch_id") == batch_id)

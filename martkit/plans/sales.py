@@ -1,22 +1,10 @@
-"""Sales reports over the invoice-line fact.
-
-Every report follows the same plan, shaped for large histories:
-
-1. current lines are aggregated per ``InvoiceID`` (plus any line-level
-   grouping key) -- partial aggregation runs before the shuffle, so the
-   join below sees about a quarter of the rows, and a hot product or
-   invoice never gathers its raw lines in one task;
-2. the invoice totals are inner-joined to current headers, both sides
-   already hash-partitioned on ``InvoiceID`` by their aggregates;
-3. descriptive lookups (customer geography, calendar, people, methods) are
-   joined to these narrow rows, or to the final groups when the lookup only
-   names a group, and the totals are re-aggregated.
-
-Because every invoice appears once per first-level row, counts of distinct
-invoices or customers are plain row counts at the right level: no
-``countDistinct`` and no second dedupe shuffle.  Money is summed as exact
-decimals (see :mod:`martkit.functions.aggregates`), so results do not depend
-on partitioning.
+"""Sales reports over the curated invoice-line fact (see :mod:`martkit.plans.refresh`).
+
+Lines are summed up before anything is joined to them: Spark folds a hot product or
+customer inside each task, and only sums are shuffled.  Reports that count invoices first
+sum per invoice, so such counts are plain row counts: no ``countDistinct``.  Descriptive
+lookups (customer geography, calendar, people, methods) are joined to these narrow rows, or
+to the final groups when the lookup only names a group.
 """
 
 from __future__ import annotations
@@ -28,46 +16,27 @@ from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import number_sum
 from martkit.session import checkpoint_root
-from martkit.functions.dates import date_key, quarter_no, strict_iso_date, year_of_key, month_of_key
-from martkit.operators.current import current_customers, current_invoice_headers, current_invoice_lines
+from martkit.functions.dates import quarter_no, year_of_key, month_of_key
+from martkit.operators.current import current_customers
 from martkit.plans.star import customer_geography, is_salesperson
+from martkit.sinks.tables import staged
 
 
-def _money(c: Column | str) -> Column:
-    return number_sum(c)
+def line_sales(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The measures of every fact line beside ``InvoiceDateKey`` and the fact columns ``keys``.
 
+    NaN amounts become null, so sums skip them; ``_profit_nan`` counts NaN profits so that a
+    final sum can still turn NaN.
+    """
+    number = lambda c: F.when(~F.isnan(c), F.col(c)).alias(c)
+    return fact.select("InvoiceDateKey", *keys, F.lit(1).alias("Lines"), F.col("Quantity").cast("bigint").alias("Quantity"),
+                       number("SalesAmount"), number("LineProfit"), F.isnan("LineProfit").cast("int").alias("_profit_nan"))
 
-def invoice_totals(lines: DataFrame, keys: Sequence[str] = (), current: bool = True) -> DataFrame:
-    """Per ``InvoiceID`` (and ``keys``) of current lines: Lines, Quantity, SalesAmount, LineProfit.
 
-    SalesAmount and LineProfit are partial sums (NaN and
-    null skipped); ``_profit_nan`` counts NaN profits so the final sum can
-    still turn NaN.
-    """
-    if current:
-        lines = current_invoice_lines(lines, needed=("InvoiceID", *keys, "Quantity", "UnitPrice", "LineProfit"))
-    return (lines.groupBy("InvoiceID", *keys)
-                 .agg(F.count(F.lit(1)).alias("Lines"),
-                      F.sum(F.col("Quantity").cast("bigint")).alias("Quantity"),
-                      _money(F.col("Quantity") * F.col("UnitPrice")).alias("SalesAmount"),
-                      _money("LineProfit").alias("LineProfit"),
-                      F.count_if(F.isnan("LineProfit")).alias("_profit_nan")))
-
-
-def invoice_sales(headers: DataFrame, lines: DataFrame, header_cols: Sequence[str] = (),
-                  line_keys: Sequence[str] = (), current: bool = True,
-                  header_filter: Column | None = None) -> DataFrame:
-    """Invoice totals joined to the listed current header columns, with ``InvoiceDateKey``.
-
-    ``header_filter`` applies after the current header is chosen.
-    """
-    needed = ("InvoiceDate", *header_cols, *(("IsCreditNote",) if header_filter is not None else ()))
-    h = current_invoice_headers(headers, needed=needed) if current else headers
-    if header_filter is not None:
-        h = h.where(header_filter)
-    h = h.select("InvoiceID", *header_cols,
-                 date_key(strict_iso_date("InvoiceDate")).alias("InvoiceDateKey"))
-    return h.join(invoice_totals(lines, line_keys, current), "InvoiceID", "inner")
+def invoice_sales(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`line_sales` summed up per invoice; ``keys`` are header columns."""
+    sums = [F.sum(c).alias(c) for c in ("Lines", "Quantity", "SalesAmount", "LineProfit", "_profit_nan")]
+    return line_sales(fact, ["InvoiceID", *keys]).groupBy("InvoiceID", "InvoiceDateKey", *keys).agg(*sums)
 
 
 def _finals(measures: Sequence[str]) -> list[Column]:
@@ -105,7 +74,7 @@ def calendar_years(calendar_dates: DataFrame) -> DataFrame:
     return calendar_dates.select("DateKey", "Year").distinct()
 
 
-def sales_by_region_year(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+def sales_by_region_year(fact: DataFrame, customers: DataFrame,
                          cities: DataFrame, provinces: DataFrame, countries: DataFrame,
                          calendar_dates: DataFrame) -> DataFrame:
     """Lines, quantity and amount by the customer's delivery region and the invoice year.
@@ -115,52 +84,51 @@ def sales_by_region_year(headers: DataFrame, lines: DataFrame, customers: DataFr
     row of the invoice date key (null when none).
     """
     measures = ("Lines", "Quantity", "SalesAmount")
-    inv = invoice_sales(headers, lines, ["CustomerID"])
-    per_day = inv.groupBy("CustomerID", "InvoiceDateKey").agg(*_partials(measures))
+    inv = line_sales(fact, ["CustomerKey"])
+    per_day = inv.groupBy("CustomerKey", "InvoiceDateKey").agg(*_partials(measures))
     region = customer_geography(current_customers(customers, needed=("DeliveryCityID",)),
                                 cities, provinces, countries).select(F.col("CustomerID").alias("_cust"), "Region")
     years = calendar_years(calendar_dates).withColumnRenamed("DateKey", "_dk")
     return (per_day
-            .join(region, F.col("CustomerID") == F.col("_cust"), "left")
+            .join(region, F.col("CustomerKey") == F.col("_cust"), "left")
             .join(years, F.col("InvoiceDateKey") == F.col("_dk"), "left")
             .groupBy("Region", F.col("Year").cast("int").alias("Year"))
             .agg(*_finals(measures)))
 
 
-def sales_by_buying_group_month(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+def sales_by_buying_group_month(fact: DataFrame, customers: DataFrame,
                                 buying_groups: DataFrame) -> DataFrame:
     """Monthly lines, amount and distinct active customers per buying group."""
     measures = ("Lines", "SalesAmount")
-    inv = invoice_sales(headers, lines, ["CustomerID"])
+    inv = line_sales(fact, ["CustomerKey"])
     per_customer = (inv.withColumn("InvoiceMonth", month_of_key("InvoiceDateKey"))
-                       .groupBy("CustomerID", "InvoiceMonth").agg(*_partials(measures)))
+                       .groupBy("CustomerKey", "InvoiceMonth").agg(*_partials(measures)))
     groups = (current_customers(customers, needed=("BuyingGroupID",))
               .select(F.col("CustomerID").alias("_cust"), "BuyingGroupID")
               .join(buying_groups.select(F.col("BuyingGroupID").alias("_bg"), "BuyingGroupName"),
                     F.col("BuyingGroupID") == F.col("_bg"), "left")
               .select("_cust", "BuyingGroupName"))
-    return (per_customer.join(groups, F.col("CustomerID") == F.col("_cust"), "left")
+    return (per_customer.join(groups, F.col("CustomerKey") == F.col("_cust"), "left")
             .groupBy("BuyingGroupName", "InvoiceMonth")
             .agg(*_finals(measures), F.count(F.lit(1)).alias("customers")))
 
 
-def sales_by_salesperson_year(headers: DataFrame, lines: DataFrame, people: DataFrame) -> DataFrame:
+def sales_by_salesperson_year(fact: DataFrame, people: DataFrame) -> DataFrame:
     """Yearly invoices, lines, amount and profit per salesperson.
 
     Invoices whose person is missing, unknown or not a salesperson group
     under a null key.
     """
     measures = ("Lines", "SalesAmount", "LineProfit")
-    inv = invoice_sales(headers, lines, ["SalespersonPersonID"])
+    inv = invoice_sales(fact, ["SalespersonPersonKey"])
     sellers = people.where(is_salesperson()).select(F.col("PersonID").alias("SalesPersonKey"), "FullName")
-    return (inv.join(sellers, F.col("SalespersonPersonID") == F.col("SalesPersonKey"), "left")
+    return (inv.join(sellers, F.col("SalespersonPersonKey") == F.col("SalesPersonKey"), "left")
             .groupBy("SalesPersonKey", "FullName", year_of_key("InvoiceDateKey").alias("Year"))
             .agg(F.count(F.lit(1)).alias("invoices"), *_finals(measures))
             .select("SalesPersonKey", "FullName", "Year", "invoices", "Lines", "SalesAmount", "LineProfit"))
 
 
-def salesperson_targets_vs_actuals(targets: DataFrame, people: DataFrame, headers: DataFrame,
-                                   lines: DataFrame) -> DataFrame:
+def salesperson_targets_vs_actuals(targets: DataFrame, people: DataFrame, fact: DataFrame) -> DataFrame:
     """Monthly sales per salesperson beside the sales target, and the share of it reached.
 
     Of a target sent again the latest counts, ties to the larger amount.  Sales and targets
@@ -168,8 +136,8 @@ def salesperson_targets_vs_actuals(targets: DataFrame, people: DataFrame, header
     target or with a target of 0.  Sales are summed per person and month before they meet
     the targets, so nothing large is joined.
     """
-    sold = invoice_sales(headers, lines, ["SalespersonPersonID"]).groupBy(
-        F.col("SalespersonPersonID").alias("PersonID"), month_of_key("InvoiceDateKey").alias("Month")).agg(
+    sold = line_sales(fact, ["SalespersonPersonKey"]).groupBy(
+        F.col("SalespersonPersonKey").alias("PersonID"), month_of_key("InvoiceDateKey").alias("Month")).agg(
             number_sum("SalesAmount").alias("SalesAmount"))
     amount = F.when(~F.isnan("TargetAmount"), F.col("TargetAmount"))
     wanted = targets.groupBy("PersonID", F.col("TargetMonth").alias("Month")).agg(
@@ -183,11 +151,11 @@ def salesperson_targets_vs_actuals(targets: DataFrame, people: DataFrame, header
             .withColumn("Attainment", F.when(F.col("TargetAmount") != 0, F.col("SalesAmount") / F.col("TargetAmount"))))
 
 
-def sales_by_delivery_method(headers: DataFrame, lines: DataFrame, delivery_methods: DataFrame) -> DataFrame:
+def sales_by_delivery_method(fact: DataFrame, delivery_methods: DataFrame) -> DataFrame:
     """Lines, quantity and amount per delivery method; a missing or unknown method keeps its rows."""
     measures = ("Lines", "Quantity", "SalesAmount")
-    inv = invoice_sales(headers, lines, ["DeliveryMethodID"])
-    totals = (inv.groupBy(F.col("DeliveryMethodID").alias("DeliveryMethodKey"))
+    inv = line_sales(fact, ["DeliveryMethodKey"])
+    totals = (inv.groupBy("DeliveryMethodKey")
                  .agg(*_finals(measures)))
     names = delivery_methods.select(F.col("DeliveryMethodID").alias("_dm"), "DeliveryMethodName")
     return (totals.join(names, F.col("DeliveryMethodKey") == F.col("_dm"), "left")
@@ -195,48 +163,47 @@ def sales_by_delivery_method(headers: DataFrame, lines: DataFrame, delivery_meth
                     "Lines", "Quantity", "SalesAmount"))
 
 
-def sales_by_category_quarter(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+def sales_by_category_quarter(fact: DataFrame, customers: DataFrame,
                               categories: DataFrame) -> DataFrame:
     """Quarterly lines and amount per customer category."""
     measures = ("Lines", "SalesAmount")
-    inv = invoice_sales(headers, lines, ["CustomerID"])
+    inv = line_sales(fact, ["CustomerKey"])
     month = F.floor((F.col("InvoiceDateKey") % 10000) / 100)
     per_customer = (inv.withColumns({"Year": year_of_key("InvoiceDateKey"),
                                      "QuarterNo": quarter_no(month)})
-                       .groupBy("CustomerID", "Year", "QuarterNo").agg(*_partials(measures)))
+                       .groupBy("CustomerKey", "Year", "QuarterNo").agg(*_partials(measures)))
     names = (current_customers(customers, needed=("CustomerCategoryID",))
              .select(F.col("CustomerID").alias("_cust"), "CustomerCategoryID")
              .join(categories.select(F.col("CustomerCategoryID").alias("_cat"), "CustomerCategoryName"),
                    F.col("CustomerCategoryID") == F.col("_cat"), "left")
              .select("_cust", "CustomerCategoryName"))
-    return (per_customer.join(names, F.col("CustomerID") == F.col("_cust"), "left")
+    return (per_customer.join(names, F.col("CustomerKey") == F.col("_cust"), "left")
             .groupBy("CustomerCategoryName", "Year", "QuarterNo")
             .agg(*_finals(measures)))
 
 
-def sales_by_stock_item(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def sales_by_stock_item(fact: DataFrame) -> DataFrame:
     """Yearly lines, quantity, amount and profit per stock item.
 
     One item may carry a large share of all lines; its lines are summed per
     invoice in the map-side partial aggregate before any shuffle.
     """
     measures = ("Lines", "Quantity", "SalesAmount", "LineProfit")
-    inv = invoice_sales(headers, lines, [], line_keys=["StockItemID"])
-    return (inv.groupBy(F.col("StockItemID").alias("StockItemKey"),
+    inv = line_sales(fact, ["StockItemKey"])
+    return (inv.groupBy("StockItemKey",
                         year_of_key("InvoiceDateKey").alias("Year"))
                .agg(*_finals(measures)))
 
 
-def credit_notes_by_reason(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def credit_notes_by_reason(fact: DataFrame) -> DataFrame:
     """Credit notes, lines, units and amount per credit-note reason (exact text, null its own group)."""
     measures = ("Lines", "Quantity", "SalesAmount")
-    inv = invoice_sales(headers, lines, ["CreditNoteReason"],
-                        header_filter=F.col("IsCreditNote") == F.lit(True))
+    inv = invoice_sales(fact.where("IsCreditNote"), ["CreditNoteReason"])
     return (inv.groupBy("CreditNoteReason")
                .agg(F.count(F.lit(1)).alias("credit_notes"), *_finals(measures)))
 
 
-def date_hierarchy_rollup(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def date_hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Lines and amount through Year > Quarter > Month > Day, with subtotals and a grand total.
 
     ``level`` is the number of hierarchy columns grouped (4 = day, 0 =
@@ -245,7 +212,7 @@ def date_hierarchy_rollup(headers: DataFrame, lines: DataFrame) -> DataFrame:
     applied to a few thousand rows, not to the lines.
     """
     measures = ("Lines", "SalesAmount")
-    inv = invoice_sales(headers, lines, [])
+    inv = line_sales(fact)
     per_day = inv.groupBy("InvoiceDateKey").agg(*_partials(measures))
     d = F.to_date(F.col("InvoiceDateKey").cast("string"), "yyyyMMdd")
     parts = per_day.withColumns({"Year": F.year(d), "QuarterNo": quarter_no(F.month(d)),
@@ -264,49 +231,18 @@ SUMMARY_SUMS = ("CustomerPurchaseOrderNumber", "Quantity", "UnitPrice", "TaxRate
                 "LineProfit", "ExtendedPrice", "SalesAmount")
 
 
-def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+def sales_summary_defaults(fact: DataFrame, customers: DataFrame,
                            cities: DataFrame, provinces: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Every fact column by its declared default aggregation, per sales territory and year.
 
     Keys are counted (non-null values, not distinct) and measures summed
     (null and NaN skipped), including the purchase-order number and tax
-    rate, which the semantic model also sums.  Line-level counts and sums
-    are taken per invoice first; header-level counts are the invoice's line
-    count when the header value is present.
+    rate, which the semantic model also sums.
     """
-    cur_lines = current_invoice_lines(lines, needed=("InvoiceID", "StockItemID", "Quantity", "UnitPrice", "TaxRate",
-                                                     "TaxAmount", "LineProfit", "ExtendedPrice"))
-    per_invoice = (cur_lines.groupBy("InvoiceID").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.count("InvoiceLineID").alias("InvoiceLineID_count"),
-        F.count("StockItemID").alias("StockItemKey_count"),
-        F.sum(F.col("Quantity").cast("bigint")).alias("Quantity_sum"),
-        _money("UnitPrice").alias("UnitPrice_sum"),
-        _money("TaxRate").alias("TaxRate_sum"),
-        _money("TaxAmount").alias("TaxAmount_sum"),
-        _money("LineProfit").alias("LineProfit_sum"),
-        _money("ExtendedPrice").alias("ExtendedPrice_sum"),
-        _money(F.col("Quantity") * F.col("UnitPrice")).alias("SalesAmount_sum")))
-    h = (current_invoice_headers(headers, needed=("CustomerID", "BillToCustomerID", "DeliveryMethodID", "OrderID",
-                                                  "SalespersonPersonID", "CustomerPurchaseOrderNumber", "InvoiceDate"))
-         .select("InvoiceID", "CustomerID", "BillToCustomerID", "DeliveryMethodID", "OrderID",
-                 "SalespersonPersonID", "CustomerPurchaseOrderNumber",
-                 date_key(strict_iso_date("InvoiceDate")).alias("InvoiceDateKey")))
-    inv = h.join(per_invoice, "InvoiceID", "inner")
-
-    def lines_if(c: str) -> Column:
-        return F.when(F.col(c).isNotNull(), F.col("_lines")).otherwise(F.lit(0))
-
-    header_counts = {"CustomerKey_count": "CustomerID", "BillToCustomerKey_count": "BillToCustomerID",
-                     "DeliveryMethodKey_count": "DeliveryMethodID", "OrderID_count": "OrderID",
-                     "InvoiceID_count": "InvoiceID", "SalespersonPersonKey_count": "SalespersonPersonID",
-                     "InvoiceDateKey_count": "InvoiceDateKey"}
-    partial = inv.groupBy("CustomerID", "InvoiceDateKey").agg(
-        *[F.sum(lines_if(src)).alias(name) for name, src in header_counts.items()],
-        F.sum("InvoiceLineID_count").alias("InvoiceLineID_count"),
-        F.sum("StockItemKey_count").alias("StockItemKey_count"),
-        F.sum(F.col("CustomerPurchaseOrderNumber") * F.col("_lines")).alias("CustomerPurchaseOrderNumber_sum"),
-        *[F.sum(f"{m}_sum").alias(f"{m}_sum") for m in SUMMARY_SUMS if m != "CustomerPurchaseOrderNumber"])
+    whole = ("CustomerPurchaseOrderNumber", "Quantity")
+    partial = fact.groupBy(F.col("CustomerKey").alias("_customer"), F.col("InvoiceDateKey").alias("_day")).agg(
+        *[F.count(c).alias(f"{c}_count") for c in SUMMARY_COUNTS],
+        *[(F.sum(F.col(c).cast("bigint")) if c in whole else number_sum(c)).alias(f"{c}_sum") for c in SUMMARY_SUMS])
     territory = (current_customers(customers, needed=("DeliveryCityID",))
                  .join(cities.select(F.col("CityID").alias("_city"), F.col("StateProvinceID").alias("_prov")),
                        F.col("DeliveryCityID") == F.col("_city"), "left")
@@ -314,16 +250,14 @@ def sales_summary_defaults(headers: DataFrame, lines: DataFrame, customers: Data
                        F.col("_prov") == F.col("_pk"), "left")
                  .select(F.col("CustomerID").alias("_cust"), "SalesTerritory"))
     years = calendar_years(calendar_dates).withColumnRenamed("DateKey", "_dk")
-    joined = (partial.join(territory, F.col("CustomerID") == F.col("_cust"), "left")
-                     .join(years, F.col("InvoiceDateKey") == F.col("_dk"), "left"))
-    out = [F.sum(f"{c}_count").cast("bigint").alias(f"{c}_count") for c in SUMMARY_COUNTS]
-    for m in SUMMARY_SUMS:
-        out.append((F.sum(f"{m}_sum").cast("bigint") if m in ("CustomerPurchaseOrderNumber", "Quantity")
-                    else number_sum(f"{m}_sum")).alias(f"{m}_sum"))
+    joined = (partial.join(territory, F.col("_customer") == F.col("_cust"), "left")
+                     .join(years, F.col("_day") == F.col("_dk"), "left"))
+    out = [F.sum(f"{c}_count").alias(f"{c}_count") for c in SUMMARY_COUNTS]
+    out += [F.sum(f"{c}_sum").alias(f"{c}_sum") for c in SUMMARY_SUMS]
     return joined.groupBy("SalesTerritory", F.col("Year").cast("int").alias("Year")).agg(*out)
 
 
-def top_customers_by_year(headers: DataFrame, lines: DataFrame, customers: DataFrame, k: int = 10,
+def top_customers_by_year(fact: DataFrame, customers: DataFrame, k: int = 10,
                           buckets: int = 64) -> DataFrame:
     """Per invoice year, the ``k`` customers with the largest sales amount, ranked 1..k.
 
@@ -334,12 +268,12 @@ def top_customers_by_year(headers: DataFrame, lines: DataFrame, customers: DataF
     report itself; every invoice line still counts toward the totals.
     """
     measures = ("Lines", "SalesAmount")
-    inv = invoice_sales(headers, lines, ["CustomerID"])
-    per_customer = (inv.groupBy("CustomerID", year_of_key("InvoiceDateKey").alias("Year"))
+    inv = invoice_sales(fact, ["CustomerKey"])
+    per_customer = (inv.groupBy("CustomerKey", year_of_key("InvoiceDateKey").alias("Year"))
                        .agg(F.count(F.lit(1)).alias("invoices"), *_finals(measures))
                        .where(F.col("Year").isNotNull() & F.col("SalesAmount").isNotNull()))
-    order = [F.col("SalesAmount").desc(), F.col("CustomerID").asc()]
-    bucket = F.pmod(F.xxhash64("CustomerID"), F.lit(buckets))
+    order = [F.col("SalesAmount").desc(), F.col("CustomerKey").asc()]
+    bucket = F.pmod(F.xxhash64("CustomerKey"), F.lit(buckets))
     local = (per_customer.withColumn("_b", bucket)
              .withColumn("_r", F.row_number().over(Window.partitionBy("Year", "_b").orderBy(*order)))
              .where(F.col("_r") <= k))
@@ -347,13 +281,13 @@ def top_customers_by_year(headers: DataFrame, lines: DataFrame, customers: DataF
                    .where(F.col("rank") <= k))
     names = current_customers(customers, needed=("CustomerName",)).select(
         F.col("CustomerID").alias("_cust"), "CustomerName")
-    return (ranked.join(names, F.col("CustomerID") == F.col("_cust"), "left")
+    return (ranked.join(names, F.col("CustomerKey") == F.col("_cust"), "left")
                   .select("Year", F.col("rank").cast("int").alias("rank"),
-                          F.col("CustomerID").alias("CustomerKey"), "CustomerName", "invoices", "Lines",
+                          "CustomerKey", "CustomerName", "invoices", "Lines",
                           "SalesAmount"))
 
 
-def sales_year_over_year_by_territory(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+def sales_year_over_year_by_territory(fact: DataFrame, customers: DataFrame,
                                       cities: DataFrame, provinces: DataFrame) -> DataFrame:
     """Sales amount per sales territory and invoice year beside the territory's previous year.
 
@@ -363,16 +297,16 @@ def sales_year_over_year_by_territory(headers: DataFrame, lines: DataFrame, cust
     missing; invoices without a valid date are left out.
     """
     measures = ("Lines", "SalesAmount")
-    inv = invoice_sales(headers, lines, ["CustomerID"])
+    inv = line_sales(fact, ["CustomerKey"])
     per_customer = (inv.withColumn("Year", year_of_key("InvoiceDateKey")).where(F.col("Year").isNotNull())
-                       .groupBy("CustomerID", "Year").agg(*_partials(measures)))
+                       .groupBy("CustomerKey", "Year").agg(*_partials(measures)))
     territory = (current_customers(customers, needed=("DeliveryCityID",))
                  .join(cities.select(F.col("CityID").alias("_city"), F.col("StateProvinceID").alias("_prov")),
                        F.col("DeliveryCityID") == F.col("_city"), "left")
                  .join(provinces.select(F.col("StateProvinceID").alias("_pk"), "SalesTerritory"),
                        F.col("_prov") == F.col("_pk"), "left")
                  .select(F.col("CustomerID").alias("_cust"), "SalesTerritory"))
-    yearly = (per_customer.join(territory, F.col("CustomerID") == F.col("_cust"), "left")
+    yearly = (per_customer.join(territory, F.col("CustomerKey") == F.col("_cust"), "left")
                           .groupBy("SalesTerritory", "Year").agg(*_finals(measures)))
     prev = yearly.select(F.col("SalesTerritory").alias("_pt"), (F.col("Year") + 1).alias("_py"),
                          F.col("SalesAmount").alias("PrevSalesAmount"))
@@ -383,7 +317,7 @@ def sales_year_over_year_by_territory(headers: DataFrame, lines: DataFrame, cust
     return joined.select("SalesTerritory", "Year", "Lines", "SalesAmount", "PrevSalesAmount", growth.alias("growth"))
 
 
-def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+def credit_note_rate_by_category(fact: DataFrame, customers: DataFrame,
                                  categories: DataFrame) -> DataFrame:
     """Per customer category and invoice quarter: invoices, credit notes and their share.
 
@@ -392,11 +326,11 @@ def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers
     ``credit_amount_share`` its share of the absolute sales amount.
     Invoices without a valid date group under a null year and quarter.
     """
-    inv = invoice_sales(headers, lines, ["CustomerID", "IsCreditNote"])
+    inv = invoice_sales(fact, ["CustomerKey", "IsCreditNote"])
     month = F.floor((F.col("InvoiceDateKey") % 10000) / 100)
     credit = F.col("IsCreditNote") == F.lit(True)
     per_customer = (inv.withColumns({"Year": year_of_key("InvoiceDateKey"), "QuarterNo": quarter_no(month)})
-                       .groupBy("CustomerID", "Year", "QuarterNo")
+                       .groupBy("CustomerKey", "Year", "QuarterNo")
                        .agg(F.count(F.lit(1)).alias("invoices"), F.count_if(credit).alias("credit_notes"),
                             F.sum("SalesAmount").alias("SalesAmount"),
                             F.sum(F.when(credit, F.col("SalesAmount"))).alias("credit_amount"),
@@ -406,7 +340,7 @@ def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers
              .join(categories.select(F.col("CustomerCategoryID").alias("_cat"), "CustomerCategoryName"),
                    F.col("CustomerCategoryID") == F.col("_cat"), "left")
              .select("_cust", "CustomerCategoryName"))
-    grouped = (per_customer.join(names, F.col("CustomerID") == F.col("_cust"), "left")
+    grouped = (per_customer.join(names, F.col("CustomerKey") == F.col("_cust"), "left")
                .groupBy("CustomerCategoryName", "Year", "QuarterNo")
                .agg(F.sum("invoices").cast("bigint").alias("invoices"),
                     F.sum("credit_notes").cast("bigint").alias("credit_notes"),
@@ -421,7 +355,7 @@ def credit_note_rate_by_category(headers: DataFrame, lines: DataFrame, customers
          .alias("credit_amount_share"))
 
 
-def customer_churn_by_quarter(headers: DataFrame, lines: DataFrame, customers: DataFrame,
+def customer_churn_by_quarter(fact: DataFrame, customers: DataFrame,
                               buying_groups: DataFrame) -> DataFrame:
     """Per buying group and invoice quarter: active customers, and how many bought again next quarter.
 
@@ -433,22 +367,22 @@ def customer_churn_by_quarter(headers: DataFrame, lines: DataFrame, customers: D
     before the main job).  The next-quarter test is an equi-join of
     (customer, quarter) pairs shifted by one quarter.
     """
-    inv = invoice_sales(headers, lines, ["CustomerID"])
+    inv = line_sales(fact, ["CustomerKey"])
     month = F.floor((F.col("InvoiceDateKey") % 10000) / 100)
     active = (inv.where(F.col("InvoiceDateKey").isNotNull())
-                 .select("CustomerID", year_of_key("InvoiceDateKey").alias("Year"), quarter_no(month).alias("QuarterNo"))
+                 .select("CustomerKey", year_of_key("InvoiceDateKey").alias("Year"), quarter_no(month).alias("QuarterNo"))
                  .distinct()
                  .withColumn("_q", F.col("Year") * 4 + F.col("QuarterNo") - 1))
-    following = active.select(F.col("CustomerID").alias("_c"), (F.col("_q") - 1).alias("_prev"))
+    following = active.select(F.col("CustomerKey").alias("_c"), (F.col("_q") - 1).alias("_prev"))
     last = active.agg(F.max("_q")).first()[0]
-    flagged = (active.join(following, (F.col("CustomerID") == F.col("_c")) & (F.col("_q") == F.col("_prev")), "left")
+    flagged = (active.join(following, (F.col("CustomerKey") == F.col("_c")) & (F.col("_q") == F.col("_prev")), "left")
                      .withColumn("_again", F.col("_c").isNotNull())
                      .withColumn("_last", F.lit(last)))
     groups = (current_customers(customers, needed=("BuyingGroupID",))
               .join(buying_groups.select(F.col("BuyingGroupID").alias("_bg"), "BuyingGroupName"),
                     F.col("BuyingGroupID") == F.col("_bg"), "left")
               .select(F.col("CustomerID").alias("_cust"), "BuyingGroupName"))
-    counted = (flagged.join(groups, F.col("CustomerID") == F.col("_cust"), "left")
+    counted = (flagged.join(groups, F.col("CustomerKey") == F.col("_cust"), "left")
                .groupBy("BuyingGroupName", "Year", "QuarterNo")
                .agg(F.count(F.lit(1)).alias("active_customers"), F.count_if("_again").alias("_retained"),
                     F.max(F.col("_q") == F.col("_last")).alias("_is_last")))
@@ -459,7 +393,7 @@ def customer_churn_by_quarter(headers: DataFrame, lines: DataFrame, customers: D
                           ((F.col("active_customers") - retained) / F.col("active_customers")).alias("churn_rate"))
 
 
-def stock_item_abc_classes(headers: DataFrame, lines: DataFrame, ranges: int = 64) -> DataFrame:
+def stock_item_abc_classes(fact: DataFrame, ranges: int = 64) -> DataFrame:
     """Per invoice year, each stock item's sales rank and its A/B/C class.
 
     Items are ordered by sales amount (largest first, ties to the smaller
@@ -471,9 +405,9 @@ def stock_item_abc_classes(headers: DataFrame, lines: DataFrame, ranges: int = 6
     year totals (at most ``ranges`` rows per year) give each slice its
     offset.
     """
-    inv = invoice_sales(headers, lines, [], line_keys=["StockItemID"])
+    inv = line_sales(fact, ["StockItemKey"])
     items = (inv.where(F.col("InvoiceDateKey").isNotNull())
-                .groupBy(year_of_key("InvoiceDateKey").alias("Year"), F.col("StockItemID").alias("StockItemKey"))
+                .groupBy(year_of_key("InvoiceDateKey").alias("Year"), "StockItemKey")
                 .agg(F.sum("SalesAmount").alias("_amt"))
                 .where(F.col("_amt").isNotNull()))
     order = [F.round("_amt", 6).desc(), F.col("StockItemKey").asc()]  # sums that differ in the last bits tie
@@ -500,3 +434,29 @@ def stock_item_abc_classes(headers: DataFrame, lines: DataFrame, ranges: int = 6
         F.col("_amt").alias("SalesAmount"),
         share.alias("prior_share"),
         F.when(share < 0.80, "A").when(share < 0.95, "B").otherwise("C").alias("abc_class"))
+
+
+def stock_items_bought_together(fact: DataFrame, block: int = 1000) -> DataFrame:
+    """Every pair of stock items that share an invoice: the invoices with both, and the pair's lift.
+
+    Lift is how much more often the two meet than if items were spread over invoices by
+    chance.  Credit notes don't count, and an item counts once per invoice.  Pairs are counted
+    where they are made, so only their counts are shuffled.  An invoice of more than ``block``
+    items is dealt into blocks, and each pair of blocks is compared on its own.
+    """
+    items = staged(fact.where("NOT IsCreditNote").select("InvoiceID", F.col("StockItemKey").alias("item")).distinct())
+    sizes = items.groupBy("InvoiceID").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n"))
+    own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
+    dealt = items.join(sizes.where("n > 1"), "InvoiceID").withColumn("own", own).select(
+        "InvoiceID", "item", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+            "InvoiceID", "item", "own", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"))
+    a, b = dealt.alias("a"), dealt.alias("b")
+    met = ["InvoiceID", "lo", "hi"]
+    # Two items of one block meet in all its pairs of blocks, but count in that with itself alone.
+    pairs = a.join(b, met).where("a.item < b.item AND least(a.own, b.own) = lo AND greatest(a.own, b.own) = hi") \
+        .groupBy(F.col("a.item").alias("StockItemA"), F.col("b.item").alias("StockItemB")).agg(F.count("*").alias("invoices"))
+    found = items.groupBy("item").agg(F.count("*").alias("n"))
+    invoices = sizes.agg(F.count("*")).scalar()
+    return (pairs.join(found.toDF("StockItemA", "n_a"), "StockItemA").join(found.toDF("StockItemB", "n_b"), "StockItemB")
+            .select("StockItemA", "StockItemB", "invoices",
+                    (F.col("invoices").cast("double") * invoices / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))

@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_key, strict_iso_date
 from martkit.operators.clean import stamp_curated
-from martkit.operators.current import current_invoice_headers, current_invoice_lines, current_customers
+from martkit.operators.current import CUSTOMER_RANK, current_customers, current_invoice_headers, current_invoice_lines, current_rows
 
 DIM_CUSTOMER = "DimCustomer"
+DIM_CUSTOMER_HISTORY = "DimCustomerHistory"
 DIM_DATE = "DimDate"
 DIM_DELIVERY_METHODS = "DimDeliveryMethods"
 DIM_SALES_PERSON = "DimSalesPerson"
@@ -57,25 +58,55 @@ def customer_geography(customers: DataFrame, cities: DataFrame, provinces: DataF
             .drop("_city_id", "_province_key", "_country_key"))
 
 
-def dim_customer(customers: DataFrame, categories: DataFrame, buying_groups: DataFrame,
-                 cities: DataFrame, provinces: DataFrame, countries: DataFrame,
-                 as_of: dt.date | None = None, current: bool = True) -> DataFrame:
-    """DimCustomer: every current customer with category, buying group and delivery geography.
+#: What DimCustomer tells of a customer.
+CUSTOMER_ATTRIBUTES = ("CustomerName", "CustomerCategoryName", "BuyingGroupName", *GEOGRAPHY_COLUMNS)
+#: The customer columns that these attributes come from.
+ATTRIBUTE_SOURCES = ("CustomerName", "CustomerCategoryID", "BuyingGroupID", "DeliveryCityID")
+
+
+def customer_attributes(customers: DataFrame, categories: DataFrame, buying_groups: DataFrame, cities: DataFrame,
+                        provinces: DataFrame, countries: DataFrame, *also: str) -> DataFrame:
+    """``CustomerKey``, the columns ``also`` and the ``CUSTOMER_ATTRIBUTES`` of every row of ``customers``.
 
-    No customer is dropped: every lookup is a left join on a unique id.
+    No row is dropped: every lookup is a left join on a unique id.
     """
-    keep = ("CustomerName", "CustomerCategoryID", "BuyingGroupID", "DeliveryCityID")
-    base = current_customers(customers, needed=keep) if current else customers
-    base = base.select("CustomerID", "CustomerName", "CustomerCategoryID", "BuyingGroupID", "DeliveryCityID")
     category = categories.select(F.col("CustomerCategoryID").alias("_cat_id"), "CustomerCategoryName")
     group = buying_groups.select(F.col("BuyingGroupID").alias("_group_id"), "BuyingGroupName")
-    joined = (base
+    joined = (customers.select("CustomerID", *ATTRIBUTE_SOURCES, *also)
               .join(category, F.col("CustomerCategoryID") == F.col("_cat_id"), "left")
               .join(group, F.col("BuyingGroupID") == F.col("_group_id"), "left"))
-    joined = customer_geography(joined, cities, provinces, countries)
-    out = joined.select(F.col("CustomerID").alias("CustomerKey"), "CustomerName", "CustomerCategoryName",
-                        "BuyingGroupName", *GEOGRAPHY_COLUMNS)
-    return stamp_curated(out, as_of)
+    return customer_geography(joined, cities, provinces, countries).select(
+        F.col("CustomerID").alias("CustomerKey"), *also, *CUSTOMER_ATTRIBUTES)
+
+
+def dim_customer(customers: DataFrame, categories: DataFrame, buying_groups: DataFrame,
+                 cities: DataFrame, provinces: DataFrame, countries: DataFrame,
+                 as_of: dt.date | None = None) -> DataFrame:
+    """DimCustomer: every current customer with category, buying group and delivery geography."""
+    base = current_customers(customers, needed=ATTRIBUTE_SOURCES)
+    return stamp_curated(customer_attributes(base, categories, buying_groups, cities, provinces, countries), as_of)
+
+
+#: End of a version that is still valid.
+FOREVER = "9999-12-31 23:59:59.999999"
+
+
+def dim_customer_history(customers: DataFrame, categories: DataFrame, buying_groups: DataFrame,
+                         cities: DataFrame, provinces: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row per version of a customer's attributes, with ``ValidFrom`` and ``ValidTo``.
+
+    A version begins with the edit that changed an attribute and ends where the next begins;
+    attributes that return later form a version of their own.  Of rows edited at the same
+    time the one in the latest file counts, so the last version equals the current customer.
+    """
+    edits = current_rows(customers, ("CustomerID", "LastEditedWhen"), order=("SourceFile",), rank=CUSTOMER_RANK,
+                         needed=ATTRIBUTE_SOURCES)
+    known = customer_attributes(edits, categories, buying_groups, cities, provinces, countries, "LastEditedWhen")
+    by_time = Window.partitionBy("CustomerKey").orderBy("LastEditedWhen")
+    attributes = F.struct(*CUSTOMER_ATTRIBUTES)
+    begins = known.withColumn("_before", F.lag(attributes).over(by_time)).where(~attributes.eqNullSafe(F.col("_before")))
+    ends = F.coalesce(F.lead("LastEditedWhen").over(by_time), F.lit(FOREVER).cast("timestamp_ntz"))
+    return begins.select("CustomerKey", *CUSTOMER_ATTRIBUTES, F.col("LastEditedWhen").alias("ValidFrom"), ends.alias("ValidTo"))
 
 
 def dim_date(calendar_dates: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -109,7 +140,7 @@ FACT_COLUMNS = ("CustomerKey", "BillToCustomerKey", "DeliveryMethodKey", "OrderI
 
 
 def sales_fact(headers: DataFrame, lines: DataFrame, current: bool = True) -> DataFrame:
-    """Invoice-line grain sales rows, without the curated stamp.
+    """Invoice-line grain sales rows with ``InvoiceDate`` as it was sent, without the curated stamp.
 
     Current lines are inner-joined to current headers on ``InvoiceID``: lines
     without a header and headers without lines drop out.  ``InvoiceDateKey``
@@ -141,10 +172,11 @@ def sales_fact(headers: DataFrame, lines: DataFrame, current: bool = True) -> Da
         "Quantity", "UnitPrice", "TaxRate", "TaxAmount", "LineProfit", "ExtendedPrice",
         date_key(strict_iso_date("InvoiceDate")).alias("InvoiceDateKey"),
         (F.col("Quantity") * F.col("UnitPrice")).alias("SalesAmount"),
+        "InvoiceDate",
     )
 
 
 def fact_sales(headers: DataFrame, lines: DataFrame, as_of: dt.date | None = None,
                current: bool = True) -> DataFrame:
-    """FactSales: :func:`sales_fact` with ``ETL_Curated`` appended."""
-    return stamp_curated(sales_fact(headers, lines, current), as_of)
+    """FactSales: the ``FACT_COLUMNS`` of :func:`sales_fact` with ``ETL_Curated`` appended."""
+    return stamp_curated(sales_fact(headers, lines, current).select(*FACT_COLUMNS), as_of)

@@ -80,3 +80,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def path_state(spark: SparkSession, path: str) -> str:
+    """Text that changes when files under ``path`` are added, removed or replaced.
+
+    Made of the file count, their length and the time ``path`` itself last changed.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    return f"{summary.getFileCount()}/{summary.getLength()}/{fs.getFileStatus(hadoop_path).getModificationTime()}"

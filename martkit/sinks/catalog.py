@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _q(name: str) -> str:
+def quoted(name: str) -> str:
+    """A table name with each of its parts quoted for SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if absent, optionally at a given storage location."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name)}{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{where}")
 
 
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
@@ -39,14 +40,14 @@ def materialize_table(spark: SparkSession, name: str, query: str | DataFrame, fm
     result.
     """
     df = spark.sql(query) if isinstance(query, str) else query
-    spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
     df.write.format(fmt).saveAsTable(name)
     return spark.table(name)
 
 
 def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Create or replace a stored view; reading it always reflects the current rows of its sources."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_q(name)} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")
     return spark.table(name)
 
 
@@ -62,8 +63,8 @@ def evolve_table(spark: SparkSession, name: str, schema: StructType, fmt: str =
     present = {f.name.lower() for f in spark.table(name).schema.fields}
     missing = [f for f in schema.fields if f.name.lower() not in present]
     if missing:
-        cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in missing)
-        spark.sql(f"ALTER TABLE {_q(name)} ADD COLUMNS ({cols})")
+        cols = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in missing)
+        spark.sql(f"ALTER TABLE {quoted(name)} ADD COLUMNS ({cols})")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -78,7 +79,7 @@ def catalog_snapshot(spark: SparkSession, database: str) -> DataFrame:
     for table in spark.catalog.listTables(database):
         if table.isTemporary:
             continue
-        fields = spark.table(f"{_q(database)}.{_q(table.name)}").schema.fields
+        fields = spark.table(f"{quoted(database)}.{quoted(table.name)}").schema.fields
         rows += [(database.lower(), table.name.lower(), f.name.lower(), f.dataType.simpleString(), i + 1)
                  for i, f in enumerate(fields)]
     return spark.createDataFrame(rows, "namespace string, table_name string, col_name string, "

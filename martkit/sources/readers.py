@@ -171,7 +171,8 @@ def read_zone_file(spark: SparkSession, path: str, label: str | None = None) ->
 CONTROL_COLUMNS = ("InputRawBlobFile", "OutputTrustedBlobFile", "OutputTrustedFileFormat",
                    "OutputTrustedFileWriteMode", "KeyColumns", "TargetName", "Workspace", "Raw_Lakehouse",
                    "Trusted_Lakehouse")
-CONTROL_OPTIONAL = ("ToDateColumns", "NullConversionColumns", "RenameColumns", "ColumnTypes", "MultiLine")
+CONTROL_OPTIONAL = ("ToDateColumns", "NullConversionColumns", "RenameColumns", "ColumnTypes", "MultiLine",
+                    "LatestBy")
 
 
 def read_control_table(spark: SparkSession, path: str) -> DataFrame:

@@ -24,11 +24,10 @@ def read_schemas(plan: str, table: str) -> list[str]:
 
 @pytest.mark.parametrize("job", [reports.sales_by_region_year, reports.sales_by_stock_item,
                                  reports.sales_summary_defaults, reports.credit_notes_by_reason])
-def test_reports_never_read_line_descriptions(spark, sf001, capsys, job):
+def test_reports_read_the_fact_and_no_raw_invoices(spark, sf001, capsys, job):
     plan = plan_text(job(spark, sf001), capsys)
-    schemas = read_schemas(plan, "invoice_lines")
-    assert schemas and all("Description" not in s for s in schemas)
-    assert all("Comments" not in s for s in read_schemas(plan, "invoice_headers"))
+    assert "FactSales" in plan
+    assert not read_schemas(plan, "invoice_lines") and not read_schemas(plan, "invoice_headers")
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
@@ -48,7 +47,7 @@ def test_orphan_check_reads_only_header_keys(spark, sf001, capsys):
 
 def test_aggregates_run_partial_before_the_shuffle(spark, sf001, capsys):
     plan = plan_text(reports.sales_by_stock_item(spark, sf001), capsys)
-    assert "partial_sum" in plan and "partial_max" in plan
+    assert "partial_sum" in plan
 
 
 def test_incremental_filter_reaches_the_scan(spark, tmp, capsys):

@@ -14,8 +14,8 @@ JOBS = [
     (reports, "date_hierarchy_rollup"), (reports, "sales_summary_defaults"), (reports, "top_customers_by_year"),
     (reports, "sales_year_over_year_by_territory"), (reports, "credit_note_rate_by_customer_category"),
     (reports, "customer_churn_by_quarter"), (reports, "stock_item_abc_classes"),
-    (reports, "salesperson_targets_vs_actuals"),
-    (star, "dim_customer"), (star, "dim_date"), (star, "dim_delivery_method"), (star, "dim_sales_person"),
+    (reports, "salesperson_targets_vs_actuals"), (reports, "stock_items_bought_together"),
+    (star, "dim_customer"), (star, "dim_customer_history"), (star, "refresh_fact_sales"), (star, "dim_date"), (star, "dim_delivery_method"), (star, "dim_sales_person"),
     (star, "fact_sales"), (star, "star_schema_refresh"),
     (semantic, "distinct_values"), (semantic, "date_attributes"), (semantic, "calendar"),
     (semantic, "join_on_date_part"), (semantic, "cast_columns"), (semantic, "rename_columns"),
@@ -24,6 +24,7 @@ JOBS = [
     (quality, "trusted_quality_report"), (quality, "orphan_invoice_lines"),
     (quality, "customers_missing_geography"), (quality, "invoice_date_quarantine"),
     (quality, "extract_row_counts"), (quality, "late_arriving_lines"),
+    (quality, "invoice_line_reconciliation"),
     (runlog, "batch_outcomes"), (runlog, "notebook_duration_stats"),
     (ingest, "raw_to_trusted_invoice_lines"), (ingest, "raw_to_trusted_invoice_headers"),
     (ingest, "raw_to_trusted_customers"), (ingest, "upsert_customer_extracts"),

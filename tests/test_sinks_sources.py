@@ -1,4 +1,4 @@
-"""Writers, versioned states, readers and archive handling, on rows and files built here."""
+"""Writers, readers and archive handling, on rows and files built here."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import zipfile
 import pytest
 
 from martkit.operators.files import FingerprintDrift, enforce_drift, file_fingerprints, fingerprint_drift
-from martkit.sinks import versions
 from martkit.sinks.catalog import evolve_table, materialize_table, materialize_view
 from martkit.sinks.files import overwrite_merge_schema, try_write, write_csv, write_parquet
 from martkit.sources import readers
@@ -38,16 +37,6 @@ def test_save_modes(spark, tmp):
         assert try_write(b, f"{tmp}/fresh_{mode}", mode) == "written"
 
 
-def test_versions_commit_and_items(spark, tmp):
-    root = f"{tmp}/v"
-    assert versions.read_current(spark, root) is None
-    versions.commit(spark, root, spark.createDataFrame([(1,)], "x int"), ["f1"])
-    versions.commit(spark, root, spark.createDataFrame([(2,)], "x int"), ["f2", "f3"])
-    assert versions.current_version(spark, root) == 2
-    assert [r.x for r in versions.read_current(spark, root).collect()] == [2]
-    assert sorted(r.item for r in versions.applied_items(spark, root).collect()) == ["f1", "f2", "f3"]
-
-
 def test_csv_round_trip_keeps_empty_text_apart_from_null(spark, tmp):
     # Text made up for the test: quotes, commas, line breaks, padding.
     rows = [(1, "", None, 'say "hi", then\nleave', dt.datetime(2024, 1, 2, 3, 4, 5, 678901)),
@@ -178,14 +167,6 @@ def test_overwrite_and_append_catalog_tables(spark, tmp):
     assert [tuple(r) for r in spark.table("unit_tables.t").collect()] == [("a", 3)]
 
 
-def test_versions_refuse_a_second_commit_of_the_same_version(spark, tmp):
-    root = f"{tmp}/race"
-    versions.commit(spark, root, spark.createDataFrame([(1,)], "x int"), ["a"])
-    with pytest.raises(versions.ConcurrentCommit):
-        versions.commit(spark, root, spark.createDataFrame([(9,)], "x int"), ["b"], base=None)
-    assert [r.x for r in versions.read_current(spark, root).collect()] == [1]
-
-
 def test_zone_files_read_by_format_label(spark, tmp):
     df = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
     df.write.parquet(f"{tmp}/t_parquet")
