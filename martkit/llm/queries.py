@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, quality, secret_scan, topk, urls
+from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, pieces, quality, secret_scan, topk, urls
 from martkit.llm.common import stored, words_of
 from martkit.sources.tables import read_table
 
@@ -97,3 +97,11 @@ def near_duplicates(spark: SparkSession, zone: str) -> DataFrame:
 def license_notices(spark: SparkSession, zone: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licenses.find_licenses(read_table(spark, zone, "documents"))
+
+
+def piece_ids(spark: SparkSession, zone: str) -> DataFrame:
+    """Number and digest of the SentencePiece ids of every document, and the digest of their decoded text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = pieces.encode(read_table(spark, zone, "documents"), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
