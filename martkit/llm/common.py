@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.session import work_area
+from martkit.session import delete_folder, work_area
 
 #: A character that is neither blank nor tab to carriage return: part of a word.
 WORD_CHAR = r"[^\x20\x09-\x0D]"
@@ -40,17 +40,41 @@ def total(values: Column, zero: Column) -> Column:
     return F.aggregate(values, zero, lambda a, x: a + x)
 
 
+#: Folders of work tables, for :func:`settled` to clear.
+_made: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work area and read it back.
 
-    Cuts the lineage: a lost executor costs only the files' rereading.
+    Cuts the lineage: a lost executor costs only the files' rereading.  The shuffle files of
+    the write are deleted once it is done.
     """
     spark: SparkSession = df.sparkSession
     path = work_area(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    _made.append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The result of ``compute`` stored, and the work tables that it made on the way deleted."""
+    earlier = len(_made)
+    result = stored(compute(), name)
+    for path in _made[earlier:-1]:
+        delete_folder(result.sparkSession, path)
+    del _made[earlier:-1]
+    return result
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """``docs`` stored as ``row_key`` (never null, its own for each row) and the struct ``row``.
 

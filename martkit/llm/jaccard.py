@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.common import id_filter, id_order, keyed_rows, may_be_in, stored
+from martkit.llm.common import id_filter, id_order, keyed_rows, may_be_in, settled, stored
 from martkit.llm.linking import linked_components, shared_keys
 
 
@@ -102,8 +102,12 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     Documents link when their shingle sets share at least ``percent`` of their union;
     ``component_id`` is the smallest ``doc_id`` that links reach, its own included.  A
     document without words links with nothing.  Rows with equal ids are told apart by
-    their text.
+    their text.  Ids must not be null: a text that only a null id has is not compared.
     """
+    return settled(lambda: _near_duplicates(docs, like), "near-duplicates")
+
+
+def _near_duplicates(docs: DataFrame, like: Similarity) -> DataFrame:
     described = stored(prefixes(docs, like), "shingle-prefixes")
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("group_id").alias("group_id"),

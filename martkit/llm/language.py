@@ -6,19 +6,20 @@ other word falls back to its longest character n-grams that the model knows.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.common import stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: A word: letters with their marks.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,8 @@ class LanguageModel:
 
     #: Documents per language that train the model, about: a share drawn by id hash.
     sample: int = 5_000
-    #: Words, and n-grams of each length, that the model keeps: the most frequent.
-    entries: int = 50_000
+    #: Words, and n-grams of each length, that the model keeps for each language: the most frequent.
+    entries: int = 25_000
     #: Longest character n-gram.
     longest: int = 4
     smoothing: float = 0.5
@@ -63,17 +64,12 @@ def train(docs: DataFrame, model: LanguageModel = LanguageModel()) -> pd.DataFra
                             found[n, g] += c
                 yield pd.DataFrame([(n, g, lang, c) for (n, g), c in found.items()], columns=["size", "gram", "lang", "n"])
 
-    counts = known.join(rates, "lang").where(share < F.col("rate")).mapInPandas(
+    counts = known.join(F.broadcast(rates), "lang").where(share < F.col("rate")).mapInPandas(
         count, "size int, gram string, lang string, n long").groupBy("size", "gram", "lang").agg(F.sum("n").alias("n"))
-    each = counts.groupBy("size", "gram").agg(
-        F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("lang", "n"))).alias("langs"))
-    each = stored(each, "gram-counts")  # read once per length below
-    kept = [each.where(F.col("size") == n).orderBy(F.desc("n"), "gram").limit(model.entries)
-            for n in range(model.longest + 1)]
-    table = kept[0]
-    for more in kept[1:]:
-        table = table.unionAll(more)
-    return table.select("size", "gram", F.explode("langs").alias("x")).select("size", "gram", "x.*").toArrow().to_pandas()
+    counts = stored(counts, "gram-counts")
+    place = F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "gram"))
+    common = counts.withColumn("place", place).where(F.col("place") <= model.entries).select("size", "gram").distinct()
+    return counts.join(common, ["size", "gram"]).toArrow().to_pandas()
 
 
 class Scorer:

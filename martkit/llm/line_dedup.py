@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.common import WORD_CHAR, id_filter, id_order, keyed_rows, may_be_in, stored
+from martkit.llm.common import WORD_CHAR, id_filter, id_order, keyed_rows, may_be_in, settled, stored
 from martkit.llm.linking import linked_components, shared_keys
 
 #: Lines with fewer characters repeat only what equals them: a few edits make short ones another text.
@@ -104,6 +104,10 @@ def repeats(rows: DataFrame, edits: int, min_chars: int, shortest: int) -> DataF
     :func:`id_order`) and ``line_no``, and places are in this order.  Lines of fewer than
     ``min_chars`` characters repeat equal ones alone; those below ``shortest`` are left out.
     """
+    return settled(lambda: _repeats(rows, edits, min_chars, shortest), "line-repeats")
+
+
+def _repeats(rows: DataFrame, edits: int, min_chars: int, shortest: int) -> DataFrame:
     place = F.struct(id_order("doc_id", "row_key").alias("row"), "line_no").alias("place")
     places = lines_of(rows, shortest).where((F.length("line") >= min_chars) | F.col("line").rlike(WORD_CHAR))
     places = stored(places.select(place, "line_id"), "line-places")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.llm.common import keyed_rows
+
 #: Hash ranges per source, so that no task sums a large source alone.
 SLICES = 1024
 
@@ -90,9 +92,15 @@ def plan_mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float =
 
 
 def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5, max_repeats: int = 2) -> DataFrame:
-    """The mixed corpus: every copy of every taken document, sorted by training position."""
-    return plan_mix(docs, size, schedule, share, max_repeats) \
-        .select("row", F.explode("positions").alias("position")).orderBy("position").select("row.*")
+    """The mixed corpus: every copy of every taken document, sorted by training position.
+
+    Texts stay out of the planning and join the plan once it is made.
+    """
+    rows = keyed_rows(docs)
+    sized = rows.select("row.*", F.col("row_key").alias("_row_key")).select("_row_key", "doc_id", "source", size.alias("words"))
+    plan = plan_mix(sized, F.col("words"), schedule, share, max_repeats).select(
+        F.col("row._row_key").alias("row_key"), F.explode("positions").alias("position"))
+    return rows.join(plan, "row_key").orderBy("position", "row_key").select("row.*")
 
 
 def cycled_schedule(docs: DataFrame, ramps: tuple[tuple[float, float], ...]) -> DataFrame:

@@ -14,12 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.llm.common import stored
+
 #: Hash ranges per length, so that no task ranks a common length alone.
 SLICES = 256
-#: Chunks of text whose ids a worker remembers.
+#: Chunks of text whose ids a worker remembers, twice: those met of late and those before them.
 REMEMBERED = 400_000
 
 _encoders: dict[str, "ChunkEncoder"] = {}
@@ -28,7 +31,8 @@ _encoders: dict[str, "ChunkEncoder"] = {}
 class ChunkEncoder:
     """Token ids of a text, remembered for each chunk between blanks and line ends.
 
-    Right for tokenizers that drop white space and never join what it separates.
+    Right for tokenizers that drop white space, never join what it separates and don't tell
+    upper from lower case.
     """
 
     def __init__(self, model: str):
@@ -37,15 +41,18 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        chunks = text.replace("\n", " ").split(" ")
+        chunks = text.encode().lower().replace(b"\n", b" ").decode().split(" ")  # bytes: A-Z alone become lower case
         known = self.known
-        if new := [c for c in set(chunks) if c not in known]:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(chunks))
+        if new := set(chunks).difference(known):
+            if len(known) > REMEMBERED:  # what isn't met again before the next time is forgotten then
+                self.earlier, self.known = known, {}
+                known, new = self.known, set(chunks)
+            known.update((c, self.earlier[c]) for c in new if c in self.earlier)
+            new = [c for c in new if c not in known]
             for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 known[chunk] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(known.__getitem__, chunks))
@@ -58,13 +65,28 @@ def _encoder(model: str) -> ChunkEncoder:
     return _encoders[model]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_tokens: int = 4096) -> DataFrame:
+def row_position(docs: DataFrame) -> Column:
+    """A number that grows from row to row in the order in which ``docs`` was written or is computed.
+
+    Whole numbers stand for files or partitions, fractions for the rows in them.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:  # not read from files
+        return F.monotonically_increasing_id() / float(1 << 33)
+    part = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1)
+    return F.coalesce(part.try_cast("double"), F.lit(0.0)) + F.col("_metadata.row_index") / 1e9
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_tokens: int = 4096,
+                 position: Column | None = None) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of at most ``max_tokens``.
 
     ``docs`` has ``doc_id`` and ``text``; a null text is empty, and an empty one gives a
     piece that holds ``end_id`` alone.  Returns ``doc_id``, ``piece`` (from 0), ``start``
     (ids of the document before the piece), ``length`` and ``ids`` (binary, unsigned
-    32-bit little-endian numbers).  Only documents above ``max_tokens`` are cut.
+    32-bit little-endian numbers), and the document's ``position`` if one is given.  Only
+    documents above ``max_tokens`` are cut.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
@@ -74,9 +96,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_toke
         encoder = _encoder(model)
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text, *place in batch.itertuples(index=False):
                 ids = encoder.encode(text or "") + end
-                rows += [(doc_id, i // step, i // 4, min(step, len(ids) - i) // 4, ids[i : i + step])
+                rows += [(doc_id, *place, i // step, i // 4, min(step, len(ids) - i) // 4, ids[i : i + step])
                          for i in range(0, len(ids), step)]
                 held += len(ids)
                 if held > 16_000_000:
@@ -84,9 +106,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_toke
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=names)
 
-    names = ["doc_id", "piece", "start", "length", "ids"]
+    place = [] if position is None else [position.alias("position")]
+    names = ["doc_id", *["position"] * len(place), "piece", "start", "length", "ids"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text", *place).mapInPandas(
+        cut, f"doc_id {kind}, {'position double, ' * len(place)}piece int, start long, length long, ids binary")
 
 
 def fullest_bins(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -147,7 +171,9 @@ def pack(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: few sequences, filled gapless from 0.
 
     ``pieces`` must read the same rows each time (a stored table) and has ``doc_id``,
-    ``piece`` and a ``length`` of 1 to ``max_tokens``.
+    ``piece`` and a ``length`` of 1 to ``max_tokens``.  With a column ``position``, pieces of one
+    length fill sequences in its order, and sequences are numbered by the mean position of
+    their pieces, so training order is kept as far as packing allows.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(counts, max_tokens)
@@ -159,11 +185,18 @@ def pack(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
         _, first, each, first_bin, offset = places[np.searchsorted(starts, n * (1 << 48) + r, "right") - 1].T
         return pd.DataFrame({"sequence_id": first_bin + (r - first) // each, "offset": offset + (r - first) % each * n})
 
-    order = [c for c in pieces.columns if c != "length"]
-    sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES)))
+    ordered = "position" in pieces.columns
+    order = ["position"] * ordered + [c for c in pieces.columns if c not in ("length", "position")]
+    part = F.floor(F.col("position") * 20_000) if ordered else F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES))
+    sliced = pieces.withColumn("slice", part)
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     first = sliced.groupBy("length", "slice").count().select(
         "length", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     rank = F.row_number().over(Window.partitionBy("length", "slice").orderBy(*order)) - 1 + F.col("first")
-    return sliced.join(first, ["length", "slice"]).withColumn("rank", rank) \
+    placed = sliced.join(first, ["length", "slice"]).withColumn("rank", rank) \
         .select(*pieces.columns, place("length", "rank").alias("placed")).select(*pieces.columns, "placed.*")
+    if not ordered:
+        return placed
+    numbers = stored(placed.groupBy("sequence_id").agg(F.avg("position").alias("mean")).orderBy("mean", "sequence_id")
+                     .select("sequence_id", F.monotonically_increasing_id().alias("number")), "sequence-order")
+    return placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("number")).select(*placed.columns)

@@ -3,17 +3,15 @@
 No piece of the model reaches across the start of a run of white-space markers, nor across a
 line end.  So a text falls into chunks that are segmented on their own: a run of markers
 with the characters behind it, or a line end with those behind it.  Most texts repeat the same
-chunks.  Each distinct chunk is segmented once for the whole corpus, and its ids are joined
-back to the places where it stood.
-
-To keep places small, neighbouring documents form a block with a chunk list of its own, in
-which a place is a number of two bytes.
+chunks.  All chunks are counted, the commonest are segmented once for the whole corpus, and
+their ids are put where the chunks stand.  The table has a fixed length, so every task can hold
+it; chunks that didn't get in are rare and are segmented where they are found.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,12 +21,10 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.common import stored
-
 CHUNK = re.compile(r" +[^ \n]*|\n[^ \n]*")
 MARKER = "▁"
-#: A block ends with the document that brings its chunk list to this length.
-BLOCK_CHUNKS = 50_000
+#: Most chunks in the table, and characters in one of them: together they bound its size.
+TABLE_CHUNKS, TABLE_CHARS = 500_000, 32
 
 
 @lru_cache(maxsize=1)
@@ -54,47 +50,35 @@ def chunks_of(text: str) -> list[str]:
     return CHUNK.findall(" " + text.replace(MARKER, " ")) if text else []
 
 
-def _places(numbers: np.ndarray, listed: int) -> bytes:
-    return numbers.astype(np.uint16 if listed <= 1 << 16 else np.uint32).tobytes()
-
+def segment(known: sentencepiece.SentencePieceProcessor, chunks: list[str]) -> list[bytes]:
+    """The ids of each chunk as unsigned 32-bit little-endian numbers."""
+    # A line end in front keeps the chunk's own start; it and its marker are two ids.
+    return [np.array(ids[2:], "<u4").tobytes() for ids in known.encode(["\n" + c for c in chunks], num_threads=1)]
 
-def chunked(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``block`` and ``places`` of every document; the last row of a block has its ``chunks``."""
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, ids, places = {}, [], []
-
-        def block() -> pd.DataFrame:
-            lists = [None] * (len(ids) - 1) + [list(numbers)]
-            return pd.DataFrame({"doc_id": pd.Series(ids, dtype=object), "block": uuid.uuid4().hex,
-                                 "places": [_places(p, len(numbers)) for p in places], "chunks": lists})
 
+def chunk_table(docs: DataFrame, model: bytes) -> DataFrame:
+    """``chunk`` and ``ids`` of the commonest chunks of all texts, each segmented once."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"], strict=True):
-                found = chunks_of(text or "")
-                for chunk in found:
-                    numbers.setdefault(chunk, len(numbers))
-                ids.append(doc_id)
-                places.append(np.fromiter(map(numbers.__getitem__, found), np.uint32, len(found)))
-                if len(numbers) >= BLOCK_CHUNKS:
-                    yield block()
-                    numbers, ids, places = {}, [], []
-        if ids:
-            yield block()
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(split, f"doc_id {kind}, block string, places binary, chunks array<string>")
-
-
-def segmented(chunks: DataFrame, model: bytes) -> DataFrame:
-    """``chunk`` and ``ids`` (unsigned 32-bit little-endian numbers) of every row of ``chunks``."""
-    def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = processor(model)
+            for text in batch["text"]:
+                counts.update(chunks_of(text or ""))
+                if len(counts) > TABLE_CHUNKS:
+                    yield listed(counts)
+                    counts.clear()
+        yield listed(counts)
+
+    def listed(counts: Counter) -> pd.DataFrame:
+        short = [(c, n) for c, n in counts.items() if len(c) <= TABLE_CHARS]
+        return pd.DataFrame(short, columns=["chunk", "n"]).astype({"n": "int64"})
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # A line end in front keeps the chunk's own start; it and its marker are two ids.
-            found = known.encode(["\n" + c for c in batch["chunk"]], num_threads=1)
-            yield batch.assign(ids=[np.array(ids[2:], "<u4").tobytes() for ids in found])
+            yield batch.assign(ids=segment(processor(model), batch["chunk"].tolist()))
 
-    return chunks.mapInPandas(segment, "chunk string, ids binary")
+    found = docs.select("text").mapInPandas(count, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
+    common = found.where("n > 1").orderBy(F.desc("n"), "chunk").limit(TABLE_CHUNKS)
+    return common.select("chunk").mapInPandas(encoded, "chunk string, ids binary")
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -104,21 +88,19 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     repeated: rows are never matched by them.
     """
     model = read_model(model_file)
-    split = stored(chunked(docs), "chunked-texts")
-    listed = split.where("chunks IS NOT NULL").select("block", F.posexplode("chunks").alias("place", "chunk"))
-    table = segmented(listed.select("chunk").distinct(), model)
-    found = listed.join(table, "chunk").select("block", "place", "ids")
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model).toArrow())
 
-    def put_back(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        ids = np.empty(len(known), object)
-        ids[known["place"].to_numpy(np.int64)] = known["ids"].to_numpy()
-        width = np.uint16 if len(ids) <= 1 << 16 else np.uint32
-        joined = [np.frombuffer(b"".join(ids[np.frombuffer(p, width)]), "<i4") for p in texts["places"]]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": joined})
+    def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = dict(zip(*(shared.value[c].to_pylist() for c in ("chunk", "ids")), strict=True))
+        for batch in batches:
+            texts = [chunks_of(text or "") for text in batch["text"]]
+            rare = list({c for chunks in texts for c in chunks if c not in table})
+            here = dict(zip(rare, segment(processor(model), rare), strict=True))
+            ids = [b"".join([table.get(c) or here[c] for c in chunks]) for chunks in texts]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [np.frombuffer(i, "<i4") for i in ids]})
 
-    return split.select(F.col("block").alias("of_block"), "doc_id", "places").groupBy("of_block").cogroup(found.groupBy("block")).applyInPandas(
-        put_back, f"doc_id {kind}, ids array<int>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(put, f"doc_id {kind}, ids array<int>")
 
 
 def decode(ids: Column, model_file: str) -> Column:

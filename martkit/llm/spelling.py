@@ -137,7 +137,7 @@ def near_words(words: DataFrame) -> DataFrame:
         back = slice(None, None, -1 if rows["reversed"].iloc[0] else 1)
         return pd.DataFrame([(a[back], b[back]) for a, b in found], columns=["word", "near"], dtype=object)
 
-    return dealt.groupBy("index", "reversed").applyInPandas(search, "word string, near string").distinct()
+    return dealt.repartition(2 * indexes, "index", "reversed").groupBy("index", "reversed").applyInPandas(search, "word string, near string").distinct()
 
 
 def roots(forms: DataFrame) -> DataFrame:

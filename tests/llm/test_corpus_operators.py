@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, quality, queries, secret_scan, topk, urls
-from martkit.llm.common import words_of
+from martkit.llm.common import settled, stored, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "the quick brown fox jumps over the lazy dog while seven small birds sing near an old stone bridge at dawn and nobody"
@@ -220,3 +220,38 @@ def test_dedup_with_null_and_repeated_ids(spark):
     assert Counter(map(tuple, found)) == Counter([(7, PROSE), (None, other), texts[3], texts[5], (None, None)])
     cut = line_dedup.drop_repeated_lines(docs).collect()
     assert Counter(map(tuple, cut)) == Counter([(7, PROSE), texts[3], texts[4], texts[5], texts[6], (None, None)])
+
+
+def test_early_sequences_hold_early_documents(spark):
+    tokenizer_file = queries.tokenizer_file()
+    sizes = np.random.default_rng(3).integers(1, 400, 3_000)
+    docs = spark.createDataFrame([(i, "word " * int(n)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    written = stored(docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id"), "ordered-docs")
+    for given in (docs, written):
+        pieces = stored(packing.token_pieces(given, tokenizer_file, max_tokens=512, position=packing.row_position(given)), "pieces")
+        placed = packing.pack(pieces, 512).toPandas()
+        means = placed.groupby("sequence_id")["doc_id"].mean()
+        assert np.corrcoef(means, np.arange(len(means)))[0, 1] > 0.95
+        assert placed.groupby("sequence_id")["length"].sum().max() <= 512
+
+
+def test_work_tables_are_deleted_once_settled(spark):
+    made = []
+
+    def compute():
+        made.append(stored(spark.range(3), "work"))
+        return made[0].where("id > 0")
+
+    result = settled(compute, "result")
+    assert result.count() == 2
+    assert not os.path.exists(made[0].inputFiles()[0].removeprefix("file://"))
+
+
+def test_text_without_letters_has_no_language(spark):
+    docs = spark.createDataFrame([(i, f"{w} {w}", lang) for i, (w, lang) in enumerate([("und", "de"), ("the", "en"), ("für", "de")] * 5)],
+                                 "doc_id long, text string, lang string")
+    counts = language.train(docs)
+    odd = spark.createDataFrame([(1, "½ ² 12"), (2, None), (3, "für"), (4, "the")], "doc_id long, text string")
+    got = {r.doc_id: r.predicted.lang_pred for r in language.identify(odd, counts).collect()}
+    assert got == {1: "und", 2: "und", 3: "de", 4: "en"}
+    assert language.LETTERS.findall("für x²") == ["für", "x"]
