@@ -36,8 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' token pieces, ids included, in sequences of 4096 tokens."""
-    return packing.pack(stored(packing.token_pieces(docs, tokenizer_file()), "token-pieces"))
+    """Place the documents' token pieces, ids included, in sequences of 4096 tokens, early documents in early ones."""
+    pieces = packing.token_pieces(docs, tokenizer_file(), position=packing.row_position(docs))
+    return packing.pack(stored(pieces, "token-pieces"))
 
 
 STAGES = [

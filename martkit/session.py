@@ -91,3 +91,9 @@ def path_state(spark: SparkSession, path: str) -> str:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(hadoop_path)
     return f"{summary.getFileCount()}/{summary.getLength()}/{fs.getFileStatus(hadoop_path).getModificationTime()}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller got from :func:`work_area` in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
