@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 CHUNK = re.compile(r" +[^ \n]*|\n[^ \n]*")
 MARKER = "▁"
 #: Most chunks in the table, and characters in one of them: together they bound its size.
-TABLE_CHUNKS, TABLE_CHARS = 500_000, 32
+TABLE_CHUNKS, TABLE_CHARS = 200_000, 32
+#: Chunks whose ids a task gathers before it hands them on, about.
+HELD_CHUNKS = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -93,11 +95,17 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = dict(zip(*(shared.value[c].to_pylist() for c in ("chunk", "ids")), strict=True))
         for batch in batches:
-            texts = [chunks_of(text or "") for text in batch["text"]]
-            rare = list({c for chunks in texts for c in chunks if c not in table})
-            here = dict(zip(rare, segment(processor(model), rare), strict=True))
-            ids = [b"".join([table.get(c) or here[c] for c in chunks]) for chunks in texts]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [np.frombuffer(i, "<i4") for i in ids]})
+            here, rows, held = {}, [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                chunks = chunks_of(text or "")
+                rare = [c for c in set(chunks) if c not in table and c not in here]
+                here.update(zip(rare, segment(processor(model), rare), strict=True))
+                rows.append((doc_id, np.frombuffer(b"".join([table.get(c) or here[c] for c in chunks]), "<i4")))
+                held += len(chunks)
+                if held > HELD_CHUNKS:
+                    yield pd.DataFrame(rows, columns=["doc_id", "ids"])
+                    here, rows, held = {}, [], 0
+            yield pd.DataFrame(rows, columns=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(put, f"doc_id {kind}, ids array<int>")
