@@ -1,7 +1,8 @@
 """Preparing a training corpus: documents in, packed sequences out.
 
 Each stage takes (spark, docs, sf_dir) and returns the rows for the next one; all but
-the last keep the columns of ``documents``.
+the last keep the columns of ``documents``.  Stages that shuffle much store their result
+themselves, so that their work tables can go before the next one begins.
 """
 
 from __future__ import annotations
@@ -10,24 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import jaccard, line_dedup, mixing, packing, quality
-from martkit.llm.common import stored, words_of
+from martkit.llm.common import settled, stored, words_of
 from martkit.llm.queries import RAMPS, tokenizer_file
 from martkit.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.keep_good(docs, read_table(spark, sf_dir, "labels").where("quality = 1"))
+    good = read_table(spark, sf_dir, "labels").where("quality = 1")
+    return settled(lambda: quality.keep_good(docs, good), "good-documents")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier line within two edits."""
-    return line_dedup.drop_repeated_lines(docs)
+    return settled(lambda: line_dedup.drop_repeated_lines(docs), "deduplicated-lines")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return jaccard.keep_firsts(docs)
+    return settled(lambda: jaccard.keep_firsts(docs), "distinct-documents")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,24 +1,28 @@
 """Run one job from the command line and write its result.
 
     python -m martkit JOB ZONE OUTPUT [--format parquet|csv|json|orc] [--master URL]
+                            [--as-of yyyy-mm-dd]
 
 JOB is a job name from ``martkit.jobs`` (for example ``sales_by_region_year``
 or ``star_schema_refresh``); ZONE is the folder of raw Parquet tables; OUTPUT
-is where the result is written (overwritten).  On a cluster, submit this
+is where the result is written (overwritten).  Rows are stamped with the actual load time, and
+curated tables with today's date or ``--as-of``.  On a cluster, submit this
 module with ``spark-submit`` and leave ``--master`` out.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
-from martkit.jobs import files, ingest, models, quality, reports, runlog, semantic, star
+from martkit.jobs import customers, files, ingest, models, quality, reports, runlog, semantic, star
 from martkit.operators.quality import enforce
 from martkit.session import build_session
 from martkit.sinks.files import write_table
 
-JOB_MODULES = (reports, star, semantic, quality, runlog, ingest, files, models)
+JOB_MODULES = (reports, star, customers, semantic, quality, runlog, ingest, files, models)
 
 
 def find_job(name: str):
@@ -36,9 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
     parser.add_argument("--master", default=None)
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"martkit-{args.job}")
-    result = find_job(args.job)(spark, args.zone)
+    job = find_job(args.job)
+    now = dt.datetime.now(dt.timezone.utc)
+    stamps = {"as_of": args.as_of or now.date(), "load_instant": now}
+    result = job(spark, args.zone, **{k: v for k, v in stamps.items() if k in inspect.signature(job).parameters})
     write_table(result, args.output, args.format, "overwrite",
                 options={"header": "true"} if args.format == "csv" else None)
     if args.job == "check_report":
