@@ -3,8 +3,8 @@
 A logistic regression over hashed word n-grams tells the licence families and ordinary
 text apart.  It learns from the notice templates below, whole and in part, and from a
 bounded sample of the corpus as ordinary text.  A predicted family counts when the
-paragraph shares enough word pairs with one of its templates; a notice that no
-template confirms is ``unknown``.
+paragraph shares enough word pairs with one of its templates and names that family
+alone; any other notice is ``unknown``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from martkit.llm.common import let, stored
 
 #: Opening or short notices of common licences, by family.
 TEMPLATES = {
+    "agpl": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ),
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -37,10 +41,18 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ),
+    "lgpl": (
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -51,6 +63,20 @@ TEMPLATES = {
     ),
 }
 
+#: Words and word pairs that name a family, as its neighbours' notices are worded much alike.
+NAMES = {
+    "agpl": ("gnu affero",),
+    "apache-2.0": ("apache license",),
+    "bsd": ("bsd license", "binary forms"),
+    "cc-by": ("cc by", "commons attribution"),
+    "cc-by-nc": ("by-nc", "attribution-noncommercial"),
+    "cc-by-sa": ("by-sa", "attribution-sharealike"),
+    "gpl": ("gnu general",),
+    "lgpl": ("gnu lesser",),
+    "mit": ("mit license", "granted free"),
+    "mpl-2.0": ("mozilla public",),
+}
+
 #: Notices of no listed family, which teach the class ``unknown``.
 OTHER_NOTICES = (
     "All rights reserved.",
@@ -59,6 +85,22 @@ OTHER_NOTICES = (
     "Use of this document is subject to the publisher's licence terms.",
 )
 
+#: Ordinary sentences with the words of notices, which teach the class ``none``.
+ORDINARY_MENTIONS = (
+    "His driving licence expired in May and he had to take the bus.",
+    "You need a valid driver's license to rent a car at the airport.",
+    "The angler showed her fishing licence to the warden.",
+    "The council granted the restaurant a licence to sell alcohol.",
+    "The pub lost its license after complaints from the neighbours.",
+    "Every household with a television pays a licence fee.",
+    "The film takes some poetic licence with the facts.",
+    "She is a licensed nurse and works at the hospital.",
+    "The airline lost its operating licence last year.",
+    "The minister wants to change copyright law and the permission rules for museums.",
+    "He asked for permission to leave and was granted a free afternoon.",
+    "The firm renewed its mining licence for another ten years.",
+)
+
 
 @dataclass(frozen=True)
 class LicenseScan:
@@ -69,6 +111,8 @@ class LicenseScan:
     sample: int = 20_000
     #: Tasks that fit the model; each sends all coefficients once an iteration.
     fit_tasks: int = 4
+    #: Weight of a training sentence given here, against 1 for a paragraph of the sample.
+    given_weight: float = 20.0
     #: Least probability of being a notice, raised by the calibration.
     min_probability: float = 0.5
     #: Share of ordinary paragraphs that the calibration lets pass for notices.
@@ -130,10 +174,12 @@ def train(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> tuple[LogisticR
     # Notices are seen whole and without their first or last words, as documents quote them.
     parts = [(label, " ".join(words[a : len(words) - b])) for label, text in notices for words in [text.split()]
              for a in range(3) for b in range(3) if len(words) - a - b >= 3]
+    given = parts + [(0.0, text) for text in ORDINARY_MENTIONS]
     spark = docs.sparkSession
     count = max(1, docs.count())
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    like_notice = F.lower("paragraph").rlike("licen[cs]e|copyright|rights reserved|redistribut")
+    like_notice = F.lower("paragraph").rlike(
+        r"(licen[cs]ed|released|available|distributed) under|licen[cs]e (terms|agreement)|terms of|rights reserved|copyright (\(c\)|©|\d)|redistribut")
     rate = scan.sample / 10 / count
     templates = template_grams(spark)
 
@@ -141,11 +187,10 @@ def train(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> tuple[LogisticR
         chosen = docs.where((share >= first) & (share < first + rate))
         found = paragraphs_of(chosen).where(~like_notice).select("paragraph", tokens_of(F.col("paragraph")).alias("tokens"), templates.alias("templates"))
         quotes = F.exists("templates", lambda t: F.size(F.array_intersect(t["pairs"], "tokens")) >= scan.notice_pairs)
-        return found.where(~quotes).select(F.lit(0.0).alias("label"), "paragraph")
+        return found.where(~quotes).select(F.lit(0.0).alias("label"), "paragraph", F.lit(1.0).alias("weight"))
 
-    rows = spark.createDataFrame(parts, "label double, paragraph string").unionAll(ordinary(0.0)) \
-        .withColumn("tokens", tokens_of(F.col("paragraph"))) \
-        .select("label", F.when(F.col("label") > 0, 20.0).otherwise(1.0).alias("weight"), "tokens")
+    rows = spark.createDataFrame([(*row, scan.given_weight) for row in given], "label double, paragraph string, weight double") \
+        .unionAll(ordinary(0.0)).select("label", "weight", tokens_of(F.col("paragraph")).alias("tokens"))
     # The sample comes from every partition of the corpus, and the fit would visit them all each time.
     rows = stored(rows.repartition(scan.fit_tasks), "license-sample")
     fit = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=40)
@@ -170,7 +215,7 @@ def find_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
     """One row per licence notice in ``docs``.
 
     Returns ``doc_id``, ``paragraph_no`` (its first line), ``family`` (``unknown`` when no
-    template of the predicted family confirms it), ``probability`` (of being a notice),
+    template and name of the predicted family confirm it), ``probability`` (of being a notice),
     ``overlap`` (share of the closest template's words and word pairs) and ``paragraph``.
     Of paragraphs that share lines, the one that confirms most of a template counts, then
     the shortest.  Null and empty texts have no paragraphs.
@@ -180,7 +225,9 @@ def find_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
     best = F.array_max(F.transform("templates", lambda t: let(F.size(F.array_intersect(t["grams"], "tokens")), lambda n: F.struct(
         (n / F.size(t["grams"])).alias("overlap"), n.alias("shared"), t["family"].alias("family")))))
     likeliest = F.get(F.array(*map(F.lit, names)), (F.array_position("p", F.array_max(F.slice("p", 2, len(names) - 1))) - 1).cast("int"))
-    confirmed = (F.col("best.overlap") >= scan.min_overlap) & (F.col("best.family") == F.col("predicted"))
+    named = F.array_compact(F.array(*[F.when(F.arrays_overlap("tokens", F.array(*map(F.lit, names_of))), F.lit(family))
+                                      for family, names_of in NAMES.items()]))
+    confirmed = (F.col("best.overlap") >= scan.min_overlap) & (F.col("best.family") == F.col("predicted")) & (named == F.array("predicted"))
     found = odds.select("*", template_grams(docs.sparkSession).alias("templates"), likeliest.alias("predicted")).select("*", best.alias("best")).select(
         "row_key", "doc_id", F.struct(
             F.when(confirmed, F.col("best.shared")).otherwise(0).alias("confirmed"), (-F.col("n_lines")).alias("shortness"), "probability",

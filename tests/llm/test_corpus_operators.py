@@ -133,6 +133,22 @@ def test_wrapped_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(i, 2, list(headers)[i % 4]) for i in range(40)]
 
 
+def test_licence_families_and_ordinary_licences(spark):
+    notices = {  # wordings that the templates don't hold in full
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published": "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published": "gpl",
+        "All texts are licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "All texts are licensed under CC BY-NC-SA 4.0.": "unknown",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    }
+    ordinary = ["Her fishing licence was renewed for another year.", "A sentence on a driver's licence and its photograph.",
+                "The town gave the market a licence in spring."]
+    texts = [*notices, *ordinary] + [f"{PROSE} number {i}" for i in range(60)]
+    found = {r.doc_id: r.family for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_mix_meets_targets(spark):
     docs = documents(spark, ["w " * (i % 17) for i in range(900)] + [None])
     schedule = mixing.cycled_schedule(docs, ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0)))
