@@ -41,10 +41,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` (``id``, ``key``) whose key has several ids, stored."""
+    """The rows of ``keyed`` (``id``, ``key``) whose key has several ids, stored.
+
+    Keys with the same ids become one, so a passage that the same texts share counts once
+    and not with each of its words.  The new key is a hash of the ids; should two hashes be
+    equal, their ids are compared needlessly and no link is lost.
+    """
     same = Window.partitionBy("key")
-    return stored(keyed.withColumn("lo", F.min("id").over(same)).withColumn("hi", F.max("id").over(same))
-                  .where("lo < hi").select("id", "key"), "shared-keys")
+    found = keyed.select("id", F.min("id").over(same).alias("lo"), F.max("id").over(same).alias("hi"),
+                         F.bit_xor(F.xxhash64("id")).over(same).alias("key"))
+    return stored(found.where("lo < hi").select("id", "key").distinct(), "shared-keys")
 
 
 def _centres(members: DataFrame) -> DataFrame:
