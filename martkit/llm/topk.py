@@ -85,10 +85,8 @@ class BitSlices:
         return np.concatenate([certain, rows(tied)[: k - len(certain)]])
 
 
-def _blocks(vectors: DataFrame, rows: int, names: str) -> DataFrame:
-    """Vectors of equal length as blocks of about ``rows``: ``dims``, ``{names}_block``, ids and values."""
-    count = max(1, -(-vectors.count() // rows))
-
+def _blocks(vectors: DataFrame, count: int, names: str) -> DataFrame:
+    """Vectors of equal length as ``count`` blocks at most: ``dims``, ``{names}_block`` (from 0), ids and values."""
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id", kind="stable")
         values = np.array(group["vector"].tolist(), np.int64)
@@ -111,8 +109,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     usable = "vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0"
     asked = queries.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    left = _blocks(vectors.where(usable).select("vec_id", "vector"), BLOCK_ROWS, "row")
-    right = _blocks(asked, BLOCK_QUERIES, "query")
+    rows = vectors.where(usable).select("vec_id", "vector")
+    row_blocks, query_blocks = (max(1, -(-table.count() // size)) for table, size in ((rows, BLOCK_ROWS), (asked, BLOCK_QUERIES)))
+    # The queries, far fewer than the rows, go to every block of rows.
+    sent = _blocks(asked, query_blocks, "query").withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, index = None, None
@@ -131,7 +131,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 yield pd.concat(found)
 
     names = ["dims", "row_block", "row_ids", "row_values", "query_ids", "query_values"]
-    pairs = left.join(right, "dims").select(*names).repartition("row_block", "query_ids")
+    # A merge join keeps the queries of a row block together, so each task builds a block's index once.
+    pairs = _blocks(rows, row_blocks, "row").join(sent.hint("merge"), ["dims", "row_block"]).select(*names)
     found = pairs.mapInPandas(compare, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \

@@ -161,7 +161,10 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs.where("false"), F.lit(1), schedule).columns == docs.columns
 
 
-def test_exact_top_k(spark):
+@pytest.mark.parametrize("rows, queries", [(16_384, 256), (30, 3)])
+def test_exact_top_k(spark, monkeypatch, rows, queries):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", rows)
+    monkeypatch.setattr(topk, "BLOCK_QUERIES", queries)
     random = np.random.default_rng(3)
     values = random.normal(size=(200, 6)).round(1)
     values[50:60] = values[0]
