@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.clean import quote
@@ -79,3 +79,18 @@ def current_invoice_headers(headers: DataFrame, needed: Sequence[str] | None = N
 def current_customers(customers: DataFrame, needed: Sequence[str] | None = None) -> DataFrame:
     """Current version of every customer account (per ``CustomerID``)."""
     return current_rows(customers, "CustomerID", rank=CUSTOMER_RANK, needed=needed)
+
+
+def current_over_time(df: DataFrame, key: str, since: str, rank: Sequence[str], last: str) -> DataFrame:
+    """Which row of each ``key`` was current from when to when, as rows landed one after another.
+
+    Column ``since`` says when a row landed.  Returns ``key``, ``since``, ``until`` (excluded, null
+    while a row is still current) and the columns of ``rank`` up to ``last``; a landing that
+    changed none of these, and made no other row current, gives no row.  At most one row per key
+    and landing time reaches the window, however often a row was sent.
+    """
+    ranked = (EDIT_TIME, SOURCE_FILE, *rank[:list(rank).index(last) + 1])
+    by_time = Window.partitionBy(key).orderBy(since)
+    known = current_rows(df, (key, since), rank=rank, needed=ranked).withColumn("_row", F.max(F.struct(*ranked)).over(by_time))
+    begins = known.withColumn("_before", F.lag("_row").over(by_time)).where(~F.col("_row").eqNullSafe(F.col("_before")))
+    return begins.select(key, since, F.lead(since).over(by_time).alias("until"), *[F.col(f"_row.{c}") for c in ranked[2:]])

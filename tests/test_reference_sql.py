@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from duck_compare import assert_same_rows
-from martkit.jobs import customers, files, ingest, models, quality, reports, runlog, semantic, star
+from martkit.jobs import customers, files, ingest, models, quality, reports, runlog, semantic, star, trends
 
 JOBS = [
     (reports, "sales_by_region_year"), (reports, "sales_by_buying_group_month"),
@@ -16,6 +16,7 @@ JOBS = [
     (reports, "customer_churn_by_quarter"), (reports, "stock_item_abc_classes"),
     (reports, "salesperson_targets_vs_actuals"), (reports, "stock_items_bought_together"),
     (customers, "sales_by_territory_as_sold"), (customers, "sales_by_head_office"),
+    (trends, "sales_restatement_history"),
     (star, "dim_customer"), (star, "dim_customer_history"), (star, "refresh_fact_sales"), (star, "dim_date"), (star, "dim_delivery_method"), (star, "dim_sales_person"),
     (star, "fact_sales"), (star, "star_schema_refresh"),
     (semantic, "distinct_values"), (semantic, "date_attributes"), (semantic, "calendar"),
