@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +53,22 @@ def chunks_of(text: str) -> list[str]:
     return CHUNK.findall(" " + text.replace(MARKER, " ")) if text else []
 
 
-def segment(known: sentencepiece.SentencePieceProcessor, chunks: list[str]) -> list[bytes]:
-    """The ids of each chunk as unsigned 32-bit little-endian numbers."""
+def segment(known: sentencepiece.SentencePieceProcessor, chunk: str) -> bytes:
+    """The ids of a chunk as unsigned 32-bit little-endian numbers."""
     # A line end in front keeps the chunk's own start; it and its marker are two ids.
-    return [np.array(ids[2:], "<u4").tobytes() for ids in known.encode(["\n" + c for c in chunks], num_threads=1)]
+    return np.array(known.encode("\n" + chunk)[2:], "<u4").tobytes()
+
+
+class ChunkIds(dict):
+    """The ids of chunks: those of a table, and of others from their first use on."""
+
+    def __init__(self, model: bytes, table: pa.Table):
+        super().__init__(zip(*(table[c].to_pylist() for c in ("chunk", "ids")), strict=True))
+        self.known = processor(model)
+
+    def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = ids = segment(self.known, chunk)
+        return ids
 
 
 def chunk_table(docs: DataFrame, model: bytes) -> DataFrame:
@@ -75,8 +88,9 @@ def chunk_table(docs: DataFrame, model: bytes) -> DataFrame:
         return pd.DataFrame(short, columns=["chunk", "n"]).astype({"n": "int64"})
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = processor(model)
         for batch in batches:
-            yield batch.assign(ids=segment(processor(model), batch["chunk"].tolist()))
+            yield batch.assign(ids=[segment(known, c) for c in batch["chunk"]])
 
     found = docs.select("text").mapInPandas(count, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
     common = found.where("n > 1").orderBy(F.desc("n"), "chunk").limit(TABLE_CHUNKS)
@@ -93,18 +107,18 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model).toArrow())
 
     def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = dict(zip(*(shared.value[c].to_pylist() for c in ("chunk", "ids")), strict=True))
+        known = ChunkIds(model, shared.value)
         for batch in batches:
-            here, rows, held = {}, [], 0
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 chunks = chunks_of(text or "")
-                rare = [c for c in set(chunks) if c not in table and c not in here]
-                here.update(zip(rare, segment(processor(model), rare), strict=True))
-                rows.append((doc_id, np.frombuffer(b"".join([table.get(c) or here[c] for c in chunks]), "<i4")))
+                rows.append((doc_id, np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<i4")))
                 held += len(chunks)
                 if held > HELD_CHUNKS:
                     yield pd.DataFrame(rows, columns=["doc_id", "ids"])
-                    here, rows, held = {}, [], 0
+                    rows, held = [], 0
+                if len(known) > 2 * TABLE_CHUNKS:
+                    known = ChunkIds(model, shared.value)
             yield pd.DataFrame(rows, columns=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
