@@ -97,32 +97,43 @@ def chunk_table(docs: DataFrame, model: bytes) -> DataFrame:
     return common.select("chunk").mapInPandas(encoded, "chunk string, ids binary")
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row of ``docs``, as the library's ``encode`` gives them.
 
+    With ``decoded`` also ``decoded``, the text that its ``decode`` makes of the ids.  The same Python
+    workers do both, so fewer of them hold the model than with :func:`decode` on the result.
+
     ``docs`` has ``doc_id`` and ``text``.  A null or empty text has no ids.  Ids may be null or
     repeated: rows are never matched by them.
     """
     model = read_model(model_file)
     shared = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model).toArrow())
 
+    columns = ["doc_id", "ids", "decoded"] if decoded else ["doc_id", "ids"]
+
     def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = ChunkIds(model, shared.value)
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 chunks = chunks_of(text or "")
-                rows.append((doc_id, np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<i4")))
+                ids = np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<i4")
+                rows.append((doc_id, ids, text_of(known.known, ids)) if decoded else (doc_id, ids))
                 held += len(chunks)
                 if held > HELD_CHUNKS:
-                    yield pd.DataFrame(rows, columns=["doc_id", "ids"])
+                    yield pd.DataFrame(rows, columns=columns)
                     rows, held = [], 0
                 if len(known) > 2 * TABLE_CHUNKS:
                     known = ChunkIds(model, shared.value)
-            yield pd.DataFrame(rows, columns=["doc_id", "ids"])
+            yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(put, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInPandas(put, f"doc_id {kind}, ids array<int>" + ", decoded string" * decoded)
+
+
+def text_of(known: sentencepiece.SentencePieceProcessor, ids: np.ndarray | None) -> str:
+    """The text of ids; empty for none."""
+    return known.decode(ids.tolist()) if ids is not None and len(ids) else ""
 
 
 def decode(ids: Column, model_file: str) -> Column:
@@ -132,6 +143,6 @@ def decode(ids: Column, model_file: str) -> Column:
     @F.pandas_udf("string")
     def texts(lists: pd.Series) -> pd.Series:
         known = processor(model)
-        return pd.Series([known.decode(found.tolist()) if found is not None and len(found) else "" for found in lists], dtype=object)
+        return pd.Series([text_of(known, found) for found in lists], dtype=object)
 
     return texts(ids)

@@ -102,6 +102,6 @@ def license_notices(spark: SparkSession, zone: str) -> DataFrame:
 def piece_ids(spark: SparkSession, zone: str) -> DataFrame:
     """Number and digest of the SentencePiece ids of every document, and the digest of their decoded text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = pieces.encode(read_table(spark, zone, "documents"), model)
+    found = pieces.encode(read_table(spark, zone, "documents"), model, decoded=True)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

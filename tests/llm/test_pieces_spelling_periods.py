@@ -37,6 +37,8 @@ def test_ids_equal_the_library_and_decode_back(spark, model, monkeypatch, table_
     want = [(i // 2 or None, known.encode(t or ""), known.decode(known.encode(t or "")) if t else "") for i, t in enumerate(TEXTS)]
     assert sorted(((r.doc_id, r.ids, r.text) for r in found), key=str) == sorted(want, key=str)
     assert pieces.encode(frame(spark, TEXTS).limit(0), model).count() == 0
+    at_once = pieces.encode(frame(spark, TEXTS), model, decoded=True).collect()
+    assert [(r.ids, r.decoded) for r in at_once] == [(r.ids, r.text) for r in found]
 
 
 @settings(max_examples=200, deadline=None)
