@@ -59,3 +59,16 @@ def test_incremental_filter_reaches_the_scan(spark, tmp, capsys):
     plan = plan_text(src.where(F.col("LastEditedWhen") > F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz")),
                      capsys)
     assert "PushedFilters: [IsNotNull(LastEditedWhen), GreaterThan(LastEditedWhen" in plan
+
+
+def reading_steps(df) -> str:
+    """The steps of the plan of ``df`` before its first shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange ")[-1]
+
+
+def test_rows_of_rarely_repeated_keys_are_folded_after_the_shuffle(spark, sf001):
+    from martkit.operators.current import current_invoice_lines
+    from martkit.sources.tables import read_table
+    lines = read_table(spark, sf001, "invoice_lines")
+    for df in (current_invoice_lines(lines),):
+        assert "Aggregate" not in reading_steps(df) and "Scan parquet" in reading_steps(df)
