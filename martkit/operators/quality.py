@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.clean import quote
+from martkit.operators.clean import gathered, quote
 
 
 class DataTestFailure(Exception):
@@ -101,12 +101,11 @@ def enforce(report: DataFrame, report_path: str | None = None) -> None:
 def table_quality(df: DataFrame, table_name: str, key: str | None = None) -> DataFrame:
     """One quality line: row_count, distinct_rows, null_keys and duplicate_keys of ``key``.
 
-    The whole-row grouping is the only wide shuffle; its partial aggregation
-    folds exact repeats map-side, and the key-level step runs on the
+    The whole-row grouping is the only wide shuffle; the key-level step runs on the
     already-grouped rows.
     """
     key = key or df.columns[0]
-    rows = df.groupBy(*[F.col(quote(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    rows = gathered(df, df.columns).groupBy(*[F.col(quote(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     per_key = rows.groupBy(F.col(quote(key)).alias("_k")).agg(F.sum("_n").alias("_rows"),
                                                               F.count(F.lit(1)).alias("_distinct"))
     return per_key.agg(
@@ -137,6 +136,6 @@ def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFra
 
 def rows_per_group(df: DataFrame, group: str) -> DataFrame:
     """Per value of ``group``: rows, and distinct rows within the group."""
-    whole = df.groupBy(*[F.col(quote(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    whole = gathered(df, df.columns).groupBy(*[F.col(quote(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return whole.groupBy(quote(group)).agg(F.sum("_n").cast("bigint").alias("rows"),
                                            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))

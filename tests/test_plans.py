@@ -69,7 +69,8 @@ def reading_steps(df) -> str:
 def test_rows_of_rarely_repeated_keys_are_folded_after_the_shuffle(spark, sf001):
     from martkit.operators.clean import drop_duplicates
     from martkit.operators.current import current_invoice_lines
+    from martkit.operators.quality import rows_per_group
     from martkit.sources.tables import read_table
     lines = read_table(spark, sf001, "invoice_lines")
-    for df in (current_invoice_lines(lines), drop_duplicates(lines)):
+    for df in (current_invoice_lines(lines), drop_duplicates(lines), rows_per_group(lines, "SourceFile")):
         assert "Aggregate" not in reading_steps(df) and "Scan parquet" in reading_steps(df)
