@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import strict_iso_date
+from martkit.operators.clean import drop_duplicates, gathered
 from martkit.operators.current import LINE_RANK, current_customers, current_invoice_headers, current_invoice_lines
 from martkit.plans.ingest import landed_date
 from martkit.plans.star import customer_geography
@@ -49,7 +50,7 @@ def split_invoice_dates(headers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Quarantined plus loadable rows are exactly the distinct input rows.
     """
-    distinct = headers.dropDuplicates().withColumn("_reason", quarantine_reason())
+    distinct = drop_duplicates(headers).withColumn("_reason", quarantine_reason())
     good = distinct.where(F.col("_reason").isNull()).drop("_reason")
     bad = distinct.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return good, bad
@@ -79,18 +80,20 @@ def invoice_line_reconciliation(lines: DataFrame, headers: DataFrame) -> DataFra
 
     Of equal rows one goes on and the others are ``repeated``.  Of the rows of a line that go
     on, the current one is ``loaded`` into the sales fact, or has ``no_header`` there; the
-    others are ``superseded``.  So outcomes add up to all raw rows.
+    others are ``superseded``.  So outcomes add up to all raw rows.  Whole rows move once, to
+    the other rows of their line; only what the outcome needs moves on to the headers.
     """
-    rows = lines.groupBy(*lines.columns).agg(F.count("*").alias("_copies"))
+    rows = gathered(lines, ["InvoiceLineID"]).groupBy(*lines.columns).agg(F.count("*").alias("_copies"))
     rank = F.struct("LastEditedWhen", "SourceFile", *LINE_RANK)
-    current = rows.groupBy(F.col("InvoiceLineID").alias("_line")).agg(F.max(rank).alias("_current"))
-    invoices = headers.select(F.col("InvoiceID").alias("_invoice")).distinct()
-    outcome = F.when(rank != F.col("_current"), "superseded").when(F.col("_invoice").isNull(), "no_header").otherwise("loaded")
-    told = (rows.join(current, F.col("InvoiceLineID").eqNullSafe(F.col("_line")))
-            .join(invoices, F.col("InvoiceID") == F.col("_invoice"), "left"))
+    current = F.max(rank).over(Window.partitionBy("InvoiceLineID"))
     price = F.when(~F.isnan("ExtendedPrice"), F.col("ExtendedPrice"))
+    ranked = rows.withColumn("_superseded", rank != current).select(
+        "InvoiceID", "SourceFile", price.alias("price"), "_copies", "_superseded")
+    invoices = headers.select(F.col("InvoiceID").alias("_invoice")).distinct()
+    outcome = F.when(F.col("_superseded"), "superseded").when(F.col("_invoice").isNull(), "no_header").otherwise("loaded")
+    told = ranked.join(invoices, F.col("InvoiceID") == F.col("_invoice"), "left")
     share = lambda name, count: F.struct(name.alias("outcome"), count.alias("rows"))
-    return (told.select("SourceFile", price.alias("price"), F.explode(F.array(
+    return (told.select("SourceFile", "price", F.explode(F.array(
                 share(outcome, F.lit(1).cast("bigint")), share(F.lit("repeated"), F.col("_copies") - 1))).alias("part"))
             .where("part.rows > 0").groupBy("SourceFile", "part.outcome")
             .agg(F.sum("part.rows").alias("rows"), F.sum(F.col("price") * F.col("part.rows")).alias("ExtendedPrice")))

@@ -74,3 +74,11 @@ def test_rows_of_rarely_repeated_keys_are_folded_after_the_shuffle(spark, sf001)
     lines = read_table(spark, sf001, "invoice_lines")
     for df in (current_invoice_lines(lines), drop_duplicates(lines), rows_per_group(lines, "SourceFile")):
         assert "Aggregate" not in reading_steps(df) and "Scan parquet" in reading_steps(df)
+
+
+def test_reconciliation_moves_whole_lines_once(spark, sf001):
+    from martkit.plans.checks import invoice_line_reconciliation
+    from martkit.sources.tables import read_table
+    plan = invoice_line_reconciliation(read_table(spark, sf001, "invoice_lines"), read_table(spark, sf001, "invoice_headers")) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*Description", plan)) == 1
