@@ -364,20 +364,18 @@ def customer_churn_by_quarter(fact: DataFrame, customers: DataFrame,
     the following calendar quarter, ``churned`` the others, and
     ``churn_rate`` their share; all three are null for the last quarter of
     the data, whose following quarter is not known yet (one scalar read
-    before the main job).  The next-quarter test is an equi-join of
-    (customer, quarter) pairs shifted by one quarter.
+    before the main job).  Each customer's quarters are compared in order, so
+    the fact is grouped once.
     """
-    inv = line_sales(fact, ["CustomerKey"])
     month = F.floor((F.col("InvoiceDateKey") % 10000) / 100)
-    active = (inv.where(F.col("InvoiceDateKey").isNotNull())
-                 .select("CustomerKey", year_of_key("InvoiceDateKey").alias("Year"), quarter_no(month).alias("QuarterNo"))
-                 .distinct()
-                 .withColumn("_q", F.col("Year") * 4 + F.col("QuarterNo") - 1))
-    following = active.select(F.col("CustomerKey").alias("_c"), (F.col("_q") - 1).alias("_prev"))
-    last = active.agg(F.max("_q")).first()[0]
-    flagged = (active.join(following, (F.col("CustomerKey") == F.col("_c")) & (F.col("_q") == F.col("_prev")), "left")
-                     .withColumn("_again", F.col("_c").isNotNull())
-                     .withColumn("_last", F.lit(last)))
+    quarter = year_of_key("InvoiceDateKey") * 4 + quarter_no(month) - 1
+    active = (fact.where(F.col("InvoiceDateKey").isNotNull())
+                  .select("CustomerKey", year_of_key("InvoiceDateKey").alias("Year"), quarter_no(month).alias("QuarterNo"),
+                          quarter.alias("_q"))
+                  .distinct())
+    following = F.lead("_q").over(Window.partitionBy("CustomerKey").orderBy("_q"))
+    flagged = (active.withColumn("_again", F.col("CustomerKey").isNotNull() & F.coalesce(following == F.col("_q") + 1, F.lit(False)))
+                     .withColumn("_last", F.lit(fact.agg(F.max(quarter)).first()[0])))
     groups = (current_customers(customers, needed=("BuyingGroupID",))
               .join(buying_groups.select(F.col("BuyingGroupID").alias("_bg"), "BuyingGroupName"),
                     F.col("BuyingGroupID") == F.col("_bg"), "left")

@@ -82,3 +82,8 @@ def test_reconciliation_moves_whole_lines_once(spark, sf001):
     plan = invoice_line_reconciliation(read_table(spark, sf001, "invoice_lines"), read_table(spark, sf001, "invoice_headers")) \
         ._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"FileScan parquet \[[^]]*Description", plan)) == 1
+
+
+def test_churn_groups_the_fact_once(spark, sf001):
+    plan = reports.customer_churn_by_quarter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet [^ ]*factsales", plan)) == 1
