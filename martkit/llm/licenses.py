@@ -1,8 +1,8 @@
 """Finding licence notices in documents, on one line or wrapped over several.
 
 A logistic regression over hashed word n-grams tells the licence families and ordinary
-text apart.  It learns from the notice templates below, whole and in part, and from a
-bounded sample of the corpus as ordinary text.  A predicted family counts when the
+text apart.  It learns from the notice templates below, whole and in part, and from every
+ordinary paragraph of the corpus with a word on rights, which any notice has.  A predicted family counts when the
 paragraph shares enough word pairs with one of its templates and names that family
 alone; any other notice is ``unknown``.
 """
@@ -107,22 +107,24 @@ class LicenseScan:
     """Settings of the classifier."""
 
     features: int = 1 << 14
-    #: Paragraphs of ordinary text that train the model, about.
-    sample: int = 20_000
-    #: Tasks that fit the model; each sends all coefficients once an iteration.
-    fit_tasks: int = 4
-    #: Weight of a training sentence given here, against 1 for a paragraph of the sample.
+    #: Weight of a notice given here, against 1 at most for a paragraph of the corpus.  Ordinary sentences given here, and
+    #: all paragraphs of the corpus together, weigh no more than these notices do.
     given_weight: float = 20.0
     #: Least probability of being a notice, raised by the calibration.
     min_probability: float = 0.5
-    #: Share of ordinary paragraphs that the calibration lets pass for notices.
-    false_rate: float = 1e-4
+    #: Greatest value that the calibration gives it: unlisted notices may hide among the ordinary paragraphs.
+    max_probability: float = 0.9
+    #: Share of ordinary paragraphs on rights that the calibration lets pass for notices.
+    false_rate: float = 0.01
     #: Word pairs of one template that keep a paragraph from counting as ordinary text.
     notice_pairs: int = 3
     #: Least share of a template's word pairs that a paragraph must hold to confirm it.
     min_overlap: float = 0.6
 
 
+#: Lower-case wording on rights, found in every notice.
+ON_RIGHTS = r"licen[cs]|permi(ssion|tted)|redistribut|rights reserved|copyright|©|cc by|creative commons|public domain"
+
 #: Lines and characters of the longest paragraph joined from several lines; it holds any template wrapped at 30 columns or more.
 JOINED_LINES = 6
 JOINED_CHARS = 320
@@ -155,6 +157,11 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
         "row_key", "doc_id", "paragraph_no", "found.*")
 
 
+def paragraphs_on_rights(docs: DataFrame) -> DataFrame:
+    """The :func:`paragraphs_of` all ``docs`` that hold wording on rights; no other text is cut into paragraphs."""
+    return paragraphs_of(docs.where(F.lower("text").rlike(ON_RIGHTS))).where(F.lower("paragraph").rlike(ON_RIGHTS))
+
+
 def template_grams(spark: SparkSession) -> Column:
     """The templates as an array of ``family``, ``grams`` (words and word pairs) and ``pairs``."""
     rows = spark.createDataFrame([(family, t) for family, ts in TEMPLATES.items() for t in ts], "family string, template string")
@@ -165,46 +172,41 @@ def template_grams(spark: SparkSession) -> Column:
 def train(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> tuple[LogisticRegressionModel, list[str], float]:
     """The fitted model, its class names, and the least probability of a notice.
 
-    The classes start with ``none`` (ordinary text) and ``unknown``.  The probability is
-    calibrated so that at most ``false_rate`` of the ordinary paragraphs in a second sample
-    exceed it.  Paragraphs that share word pairs with a template are not ordinary text.
+    The classes start with ``none`` (ordinary text) and ``unknown``.  All ordinary paragraphs of
+    ``docs`` on rights train the model, equal ones as one row of their joint weight.  At most
+    ``false_rate`` of them exceed the probability, up to ``max_probability``.  Paragraphs that
+    share word pairs with a template are not ordinary text.
     """
     names = ["none", "unknown", *TEMPLATES]
     notices = [(1.0, t) for t in OTHER_NOTICES] + [(float(i + 2), t) for i, ts in enumerate(TEMPLATES.values()) for t in ts]
     # Notices are seen whole and without their first or last words, as documents quote them.
     parts = [(label, " ".join(words[a : len(words) - b])) for label, text in notices for words in [text.split()]
              for a in range(3) for b in range(3) if len(words) - a - b >= 3]
-    given = parts + [(0.0, text) for text in ORDINARY_MENTIONS]
     spark = docs.sparkSession
-    count = max(1, docs.count())
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    weight = scan.given_weight * len(parts)
+    given = [(label, text, scan.given_weight) for label, text in parts] + [(0.0, text, weight / len(ORDINARY_MENTIONS)) for text in ORDINARY_MENTIONS]
     like_notice = F.lower("paragraph").rlike(
         r"(licen[cs]ed|released|available|distributed) under|licen[cs]e (terms|agreement)|terms of|rights reserved|copyright (\(c\)|©|\d)|redistribut")
-    rate = scan.sample / 10 / count
-    templates = template_grams(spark)
-
-    def ordinary(first: float) -> DataFrame:
-        chosen = docs.where((share >= first) & (share < first + rate))
-        found = paragraphs_of(chosen).where(~like_notice).select("paragraph", tokens_of(F.col("paragraph")).alias("tokens"), templates.alias("templates"))
-        quotes = F.exists("templates", lambda t: F.size(F.array_intersect(t["pairs"], "tokens")) >= scan.notice_pairs)
-        return found.where(~quotes).select(F.lit(0.0).alias("label"), "paragraph", F.lit(1.0).alias("weight"))
-
-    rows = spark.createDataFrame([(*row, scan.given_weight) for row in given], "label double, paragraph string, weight double") \
-        .unionAll(ordinary(0.0)).select("label", "weight", tokens_of(F.col("paragraph")).alias("tokens"))
-    # The sample comes from every partition of the corpus, and the fit would visit them all each time.
-    rows = stored(rows.repartition(scan.fit_tasks), "license-sample")
+    quotes = F.exists("templates", lambda t: F.size(F.array_intersect(t["pairs"], "tokens")) >= scan.notice_pairs)
+    found = paragraphs_on_rights(docs).where(~like_notice).groupBy("paragraph").agg(F.count("*").alias("copies")).select(
+        "copies", tokens_of(F.col("paragraph")).alias("tokens"), template_grams(spark).alias("templates"))
+    ordinary = stored(found.where(~quotes).select("copies", "tokens"), "license-ordinary")
+    copies = ordinary.agg(F.sum("copies")).first()[0] or 1
+    rows = spark.createDataFrame(given, "label double, paragraph string, weight double") \
+        .select("label", "weight", tokens_of(F.col("paragraph")).alias("tokens")).coalesce(1) \
+        .unionAll(ordinary.select(F.lit(0.0), F.col("copies") * min(1.0, weight / copies), "tokens"))
     fit = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=40)
     model = fit.fit(_features(scan).transform(rows))
-    others = with_probability(ordinary(rate), model, scan).agg(
-        F.expr(f"percentile_disc({1 - scan.false_rate}) WITHIN GROUP (ORDER BY probability)")).first()[0]
-    return model, names, max(scan.min_probability, others or 0.0)
+    # Rounded, so that however many paragraphs there are, few different values are ranked.
+    others = scored(ordinary, model, scan).select(F.round("probability", 4).alias("probability"), "copies").agg(
+        F.percentile("probability", 1 - scan.false_rate, F.col("copies"))).first()[0]
+    return model, names, max(scan.min_probability, min(others or 0.0, scan.max_probability))
 
 
-def with_probability(paragraphs: DataFrame, model: LogisticRegressionModel, scan: LicenseScan) -> DataFrame:
-    """``paragraphs`` with ``tokens``, the class probabilities ``p`` and the ``probability`` of a notice."""
-    scored = model.transform(_features(scan).transform(paragraphs.withColumn("tokens", tokens_of(F.col("paragraph")))))
-    return scored.select(*paragraphs.columns, "tokens", vector_to_array("probability").alias("p")) \
-        .withColumn("probability", 1 - F.get("p", F.lit(0)))
+def scored(tokens: DataFrame, model: LogisticRegressionModel, scan: LicenseScan) -> DataFrame:
+    """``tokens`` with the class probabilities ``p`` and the ``probability`` of a notice."""
+    found = model.transform(_features(scan).transform(tokens))
+    return found.select(*tokens.columns, vector_to_array("probability").alias("p")).withColumn("probability", 1 - F.get("p", F.lit(0)))
 
 
 def _features(scan: LicenseScan) -> HashingTF:
@@ -221,7 +223,7 @@ def find_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
     the shortest.  Null and empty texts have no paragraphs.
     """
     model, names, least = train(docs, scan)
-    odds = with_probability(paragraphs_of(docs), model, scan).where(F.col("probability") > least)
+    odds = scored(paragraphs_on_rights(docs).withColumn("tokens", tokens_of(F.col("paragraph"))), model, scan).where(F.col("probability") > least)
     best = F.array_max(F.transform("templates", lambda t: let(F.size(F.array_intersect(t["grams"], "tokens")), lambda n: F.struct(
         (n / F.size(t["grams"])).alias("overlap"), n.alias("shared"), t["family"].alias("family")))))
     likeliest = F.get(F.array(*map(F.lit, names)), (F.array_position("p", F.array_max(F.slice("p", 2, len(names) - 1))) - 1).cast("int"))

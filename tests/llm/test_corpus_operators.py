@@ -133,6 +133,16 @@ def test_wrapped_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(i, 2, list(headers)[i % 4]) for i in range(40)]
 
 
+def test_all_ordinary_text_teaches_the_licence_model(spark):
+    # Made-up sentences; more of them than any sample of documents would take.
+    docs = spark.range(4000).select("id", F.format_string("Harbour %d gave its boats a licence for the summer.", "id").alias("text"))
+    probabilities = []
+    for first_id in (0, 1_000_000):
+        model, _, _ = licenses.train(docs.select((F.col("id") + first_id).alias("doc_id"), "text"))
+        probabilities.append(model.interceptVector.toArray())
+    assert probabilities[0] == pytest.approx(probabilities[1], abs=1e-4)
+
+
 def test_licence_families_and_ordinary_licences(spark):
     notices = {  # wordings that the templates don't hold in full
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": "lgpl",
