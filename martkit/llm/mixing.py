@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.common import keyed_rows
+from martkit.llm.common import keyed_rows, settled
 
 #: Hash ranges per source, so that no task sums a large source alone.
 SLICES = 1024
@@ -96,11 +96,16 @@ def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5,
 
     Texts stay out of the planning and join the plan once it is made.
     """
+    return settled(lambda: _taken(docs, size, schedule, share, max_repeats), "taken-documents").orderBy("position", "row_key").select("row.*")
+
+
+def _taken(docs: DataFrame, size: Column, schedule: DataFrame, share: float, max_repeats: int) -> DataFrame:
+    """Every copy of every taken document: ``row_key``, ``row`` and ``position``."""
     rows = keyed_rows(docs)
     sized = rows.select("row.*", F.col("row_key").alias("_row_key")).select("_row_key", "doc_id", "source", size.alias("words"))
     plan = plan_mix(sized, F.col("words"), schedule, share, max_repeats).select(
         F.col("row._row_key").alias("row_key"), F.explode("positions").alias("position"))
-    return rows.join(plan, "row_key").orderBy("position", "row_key").select("row.*")
+    return rows.join(plan, "row_key")
 
 
 def cycled_schedule(docs: DataFrame, ramps: tuple[tuple[float, float], ...]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, quality, queries, secret_scan, topk, urls
-from martkit.llm.common import settled, stored, words_of
+from martkit.llm.common import settled, step, stored, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "the quick brown fox jumps over the lazy dog while seven small birds sing near an old stone bridge at dawn and nobody"
@@ -276,6 +276,15 @@ def test_work_tables_are_deleted_once_settled(spark):
     assert not os.path.exists(made[0].inputFiles()[0].removeprefix("file://"))
 
 
+def test_a_step_deletes_what_earlier_steps_left_behind(spark):
+    first = step(spark.range(1), lambda: stored(spark.range(3), "first"))
+    folder = os.path.dirname(first.inputFiles()[0].removeprefix("file://"))
+    second = step(first, lambda: first.where("id > 0"))
+    assert second.count() == 2
+    step(spark.range(1), lambda: spark.range(1))
+    assert not os.path.exists(folder)
+
+
 def test_text_without_letters_has_no_language(spark):
     docs = spark.createDataFrame([(i, f"{w} {w}", lang) for i, (w, lang) in enumerate([("und", "de"), ("the", "en"), ("für", "de")] * 5)],
                                  "doc_id long, text string, lang string")
