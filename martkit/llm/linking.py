@@ -53,6 +53,29 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
     return stored(found.where("lo < hi").select("id", "key").distinct(), "shared-keys")
 
 
+#: Earlier keys of its item that a row remembers, so that two items leave a join about once.
+REMEMBERED_KEYS = 8
+
+
+def with_earlier_keys(members: DataFrame) -> DataFrame:
+    """``members`` (``id``, ``key``, ...) with ``earlier``, the item's keys that come right before this one."""
+    before = Window.partitionBy("id").orderBy("key").rowsBetween(-REMEMBERED_KEYS, -1)
+    return members.withColumn("earlier", F.collect_list("key").over(before))
+
+
+def open_pairs(members: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs ``a``, ``b`` (a > b) of items with a common key in different components, unless ``may_link`` rules them out.
+
+    Long passages give two items many common keys.  Where their ``earlier`` keys overlap, the
+    items met before, so the pair is left out here; at their first common key none overlap.
+    """
+    one, other = members.alias("x"), members.alias("y")
+    return one.join(other, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id"))
+                    & (F.col("x.component") != F.col("y.component")) & ~F.arrays_overlap("x.earlier", "y.earlier")
+                    & may_link(F.col("x.sign"), F.col("y.sign"))) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def _centres(members: DataFrame) -> DataFrame:
     """The best connected item of each key: ``key``, ``centre``, ``centre_component``.
 
@@ -88,8 +111,5 @@ def linked_components(shared: DataFrame, signs: DataFrame, may_link: Callable[[C
         members = members.drop("component").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_keys = members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         members = stored(members.join(open_keys.select("key"), "key"), "open-keys")
-    one, other = members.alias("x"), members.alias("y")
-    rest = one.join(other, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id"))
-                    & (F.col("x.component") != F.col("y.component")) & may_link(F.col("x.sign"), F.col("y.sign"))) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    rest = open_pairs(stored(with_earlier_keys(members), "remembered-keys"), may_link).distinct()
     return components(links.unionAll(similar(rest)))

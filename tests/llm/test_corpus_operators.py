@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, quality, queries, secret_scan, topk, urls
 from martkit.llm.common import settled, step, stored, words_of
+from martkit.llm.linking import open_pairs, with_earlier_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "the quick brown fox jumps over the lazy dog while seven small birds sing near an old stone bridge at dawn and nobody"
@@ -285,6 +286,16 @@ def test_a_step_deletes_what_earlier_steps_left_behind(spark):
     assert not os.path.exists(folder)
 
 
+def test_items_with_many_common_keys_leave_the_join_about_once(spark):
+    rng = np.random.default_rng(5)
+    keys = {i: set(rng.choice(60, 45, replace=False).tolist()) for i in range(20)} | {20: {1}, 21: {1, 99}, 22: {99}}
+    rows = [(i, k, i, 0) for i, own in keys.items() for k in own]
+    members = with_earlier_keys(spark.createDataFrame(rows, "id long, key long, component long, sign long"))
+    met = [tuple(r) for r in open_pairs(members, lambda x, y: x == y).collect()]
+    assert set(met) == {(a, b) for a in keys for b in keys if a > b and keys[a] & keys[b]}
+    assert len(met) < 1.1 * len(set(met))
+
+
 def test_text_without_letters_has_no_language(spark):
     docs = spark.createDataFrame([(i, f"{w} {w}", lang) for i, (w, lang) in enumerate([("und", "de"), ("the", "en"), ("für", "de")] * 5)],
                                  "doc_id long, text string, lang string")
