@@ -28,6 +28,22 @@ REMEMBERED = 400_000
 _encoders: dict[str, "ChunkEncoder"] = {}
 
 
+class KnownChunks(dict):
+    """Token ids by chunk; looking up a new chunk gives an empty array, which is filled once it is tokenised.
+
+    So each chunk of a text is looked up once, and its new ones are tokenised together.
+    """
+
+    def __init__(self):
+        self.earlier: dict[str, bytes] = {}
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, chunk: str) -> bytes | bytearray:
+        if chunk in self.earlier:
+            return self.setdefault(chunk, self.earlier[chunk])
+        return self.new.setdefault(chunk, bytearray())
+
+
 class ChunkEncoder:
     """Token ids of a text, remembered for each chunk between blanks and line ends.
 
@@ -40,22 +56,22 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.known = KnownChunks()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         chunks = text.encode().lower().replace(b"\n", b" ").decode().split(" ")  # bytes: A-Z alone become lower case
         known = self.known
-        if new := set(chunks).difference(known):
+        parts = list(map(known.__getitem__, chunks))
+        if known.new:
             if len(known) > REMEMBERED:  # what isn't met again before the next time is forgotten then
-                self.earlier, self.known = known, {}
-                known, new = self.known, set(chunks)
-            known.update((c, self.earlier[c]) for c in new if c in self.earlier)
-            new = [c for c in new if c not in known]
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, chunks))
+                known.earlier = dict(known)
+                known.clear()
+            found = self.tokenizer.encode_batch_fast(list(known.new), add_special_tokens=False)
+            for (chunk, part), tokens in zip(known.new.items(), found, strict=True):
+                part[:] = known[chunk] = np.array(tokens.ids, "<u4").tobytes()
+            known.new = {}
+        return b"".join(parts)
 
 
 def _encoder(model: str) -> ChunkEncoder:

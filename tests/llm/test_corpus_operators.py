@@ -104,6 +104,15 @@ def test_packed_corpus_holds_token_ids(spark):
     assert sorted(packed) == sorted(pieces)
 
 
+def test_forgotten_chunks_are_tokenised_again(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 2)
+    with open(queries.tokenizer_file(), encoding="utf-8") as f:
+        encoder = packing.ChunkEncoder(f.read())
+    for text in ("one two two, three", "four five", "one six", "two  seven\none", "", "three One"):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+
+
 def test_source_mix_is_in_training_order(spark, sf001):
     first = [r.positions[0] if r.positions else 2.0 for r in queries.source_mix(spark, sf001).collect()]
     assert first == sorted(first) and len(set(first)) > 100
