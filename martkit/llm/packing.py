@@ -186,11 +186,24 @@ def _places(counts: dict[int, int], capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: few sequences, filled gapless from 0.
 
-    ``pieces`` must read the same rows each time (a stored table) and has ``doc_id``,
-    ``piece`` and a ``length`` of 1 to ``max_tokens``.  With a column ``position``, pieces of one
-    length fill sequences in its order, and sequences are numbered by the mean position of
-    their pieces, so training order is kept as far as packing allows.
+    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` of 1 to ``max_tokens``; it is stored
+    first.  With a column ``position``, pieces of one length fill sequences in its order, and
+    sequences are numbered by the mean position of their pieces, so training order is kept as far
+    as packing allows.  Places are then worked out from lengths and positions alone, and token
+    ids are shuffled only once, to meet their places.
     """
+    if "position" not in pieces.columns:
+        return _placed(stored(pieces, "token-pieces"), max_tokens)
+    rows = stored(pieces.withColumn("row_key", F.monotonically_increasing_id()), "token-pieces")
+    placed = stored(_placed(rows.select("row_key", "length", "position"), max_tokens), "places")
+    numbers = stored(placed.groupBy("sequence_id").agg(F.avg("position").alias("mean")).orderBy("mean", "sequence_id")
+                     .select("sequence_id", F.monotonically_increasing_id().alias("number")), "sequence-order")
+    places = placed.join(numbers, "sequence_id").select("row_key", F.col("number").alias("sequence_id"), "offset")
+    return rows.join(places, "row_key").drop("row_key")
+
+
+def _placed(pieces: DataFrame, max_tokens: int) -> DataFrame:
+    """The stored ``pieces`` with a sequence and an offset in it, ranked by ``position`` if they have one."""
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(counts, max_tokens)
     starts = places[:, 0] * (1 << 48) + places[:, 1]
@@ -209,10 +222,5 @@ def pack(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
     first = sliced.groupBy("length", "slice").count().select(
         "length", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     rank = F.row_number().over(Window.partitionBy("length", "slice").orderBy(*order)) - 1 + F.col("first")
-    placed = sliced.join(first, ["length", "slice"]).withColumn("rank", rank) \
+    return sliced.join(first, ["length", "slice"]).withColumn("rank", rank) \
         .select(*pieces.columns, place("length", "rank").alias("placed")).select(*pieces.columns, "placed.*")
-    if not ordered:
-        return placed
-    numbers = stored(placed.groupBy("sequence_id").agg(F.avg("position").alias("mean")).orderBy("mean", "sequence_id")
-                     .select("sequence_id", F.monotonically_increasing_id().alias("number")), "sequence-order")
-    return placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("number")).select(*placed.columns)

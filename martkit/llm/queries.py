@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import jaccard, language, licenses, line_dedup, mixing, packing, pieces, quality, secret_scan, topk, urls
-from martkit.llm.common import stored, words_of
+from martkit.llm.common import words_of
 from martkit.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def packed_sequences(spark: SparkSession, zone: str) -> DataFrame:
     """Place of every piece of every tokenised document in sequences of 4096 tokens."""
     pieces = packing.token_pieces(read_table(spark, zone, "documents"), tokenizer_file())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(stored(digests, "token-pieces"))
+    return packing.pack(digests)
 
 
 #: Verdicts on hosts (with their subdomains) and path prefixes.

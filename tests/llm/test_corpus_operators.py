@@ -104,6 +104,21 @@ def test_packed_corpus_holds_token_ids(spark):
     assert sorted(packed) == sorted(pieces)
 
 
+def test_packing_in_training_order_shuffles_token_ids_once(spark):
+    docs = documents(spark, ODD)
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "-1")
+    try:
+        packed = packing.pack(stored(packing.token_pieces(docs, queries.tokenizer_file(), position=packing.row_position(docs)), "pieces"))
+        plan = packed._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(conf, before)
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0] and " ids#" in part]
+    assert len(shuffled) == 1
+
+
 def test_forgotten_chunks_are_tokenised_again(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED", 2)
     with open(queries.tokenizer_file(), encoding="utf-8") as f:
