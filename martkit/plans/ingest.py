@@ -138,15 +138,18 @@ def apply_merge(source: DataFrame, name: str, keys: str | Sequence[str], how: st
     if latest_by:
         source = current_rows(source, keys, order=merge.key_list(latest_by))
     source = source.withColumn(KEY_PART, F.coalesce(part, F.lit(-1)).cast("int"))
-    if not spark.catalog.tableExists(name):
-        rows = clean.drop_duplicates(source) if how == "deleteinsert" else source
+    ranged = how == "deleteinsert" and not spark.catalog.tableExists(name)
+    if ranged:
+        rows = clean.drop_duplicates(source, ranges_from=KEY_PART)
+    elif not spark.catalog.tableExists(name):
+        rows = source
     else:
         source = staged(source)
         parts = [r[0] for r in source.select(KEY_PART).distinct().collect()]
         target = spark.table(name).where(F.col(KEY_PART).isin(parts))
         rows = merge.delete_insert(target, source, keys) if how == "deleteinsert" \
             else merge.upsert(target, source, keys, check=not latest_by)
-    replace_partitions(rows, name, KEY_PART, fmt=fmt)
+    replace_partitions(rows, name, KEY_PART, fmt=fmt, ranged=ranged)
 
 
 def control_specs(control: DataFrame, raw_root: str) -> list[LoadSpec]:

@@ -87,3 +87,21 @@ def test_reconciliation_moves_whole_lines_once(spark, sf001):
 def test_churn_groups_the_fact_once(spark, sf001):
     plan = reports.customer_churn_by_quarter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"FileScan parquet [^ ]*factsales", plan)) == 1
+
+
+def test_first_merge_moves_rows_once(spark, sf001, monkeypatch):
+    from martkit.plans import ingest
+    from martkit.sinks.tables import work_database
+    from martkit.sources.tables import read_table
+    lines, kept, plans = read_table(spark, sf001, "invoice_lines"), ingest.replace_partitions, []
+
+    def noted(rows, name, column, **how):
+        placed = rows if how.get("ranged") else rows.hint("rebalance", column)
+        plans.append(placed._jdf.queryExecution().executedPlan().toString())
+        kept(rows, name, column, **how)
+
+    monkeypatch.setattr(ingest, "replace_partitions", noted)
+    name = f"{work_database(spark, 'unit')}.invoice_lines"
+    ingest.apply_merge(lines.unionAll(lines), name, "InvoiceID", "deleteinsert")
+    assert plans[0].count("Exchange ") == 1
+    assert spark.table(name).count() == lines.distinct().count()
