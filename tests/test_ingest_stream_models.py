@@ -179,6 +179,17 @@ def test_refreshed_fact_equals_a_full_rebuild_also_after_a_stop(spark, monkeypat
     assert counts == {(2024, "unchanged"): 4, (None, "unchanged"): 1}
 
 
+def test_refresh_looks_up_whole_lines_only_in_their_months(spark, monkeypatch):
+    at = (dt.datetime(2024, 1, 1), "l/2024/01/01/x")
+    headers = spark.createDataFrame([(i, 7, 7, None, 1, None, f"2024-0{i}-01", None, False, None, None, *at) for i in (1, 2, 3)], HEADER)
+    lines = spark.createDataFrame([(i, i, 5, "d", 1, 2.0, 15.0, 0.3, 1.0, 2.3, *at) for i in (1, 2, 3)], LINE)
+    database, staged, read = work_database(spark, "unit"), refresh.staged, []
+    refresh.write_fact(headers, lines, database)
+    monkeypatch.setattr(refresh, "staged", lambda df: read.extend(df.inputFiles()) or staged(df))
+    refresh.refresh_fact(headers, lines, headers.limit(0), lines.where("InvoiceLineID = 2"), database)
+    assert {f.split("InvoiceMonth=")[1].split("/")[0] for f in read if "InvoiceMonth=" in f} == {"202402"}
+
+
 def _extracts(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [(1, "Ann", t, "l/2024/01/01/c.csv"), (2, "Bob", t, "l/2024/01/01/c.csv"),

@@ -89,11 +89,10 @@ def test_churn_groups_the_fact_once(spark, sf001):
     assert len(re.findall(r"FileScan parquet [^ ]*factsales", plan)) == 1
 
 
-def test_first_merge_moves_rows_once(spark, sf001, monkeypatch):
+def test_first_merge_moves_rows_once(spark, monkeypatch):
     from martkit.plans import ingest
     from martkit.sinks.tables import work_database
-    from martkit.sources.tables import read_table
-    lines, kept, plans = read_table(spark, sf001, "invoice_lines"), ingest.replace_partitions, []
+    lines, kept, plans = spark.range(500).selectExpr("id AS line", "id % 90 AS invoice"), ingest.replace_partitions, []
 
     def noted(rows, name, column, **how):
         placed = rows if how.get("ranged") else rows.hint("rebalance", column)
@@ -101,7 +100,7 @@ def test_first_merge_moves_rows_once(spark, sf001, monkeypatch):
         kept(rows, name, column, **how)
 
     monkeypatch.setattr(ingest, "replace_partitions", noted)
-    name = f"{work_database(spark, 'unit')}.invoice_lines"
-    ingest.apply_merge(lines.unionAll(lines), name, "InvoiceID", "deleteinsert")
+    name = f"{work_database(spark, 'unit')}.merged"
+    ingest.apply_merge(lines.unionAll(lines), name, "invoice", "deleteinsert")
     assert plans[0].count("Exchange ") == 1
-    assert spark.table(name).count() == lines.distinct().count()
+    assert spark.table(name).count() == 500
